@@ -41,11 +41,13 @@ def running_totals(
     tiebreak: Sequence[str] = (),
     buckets: int = DEFAULT_BUCKETS,
     prefix: str = "cum_",
+    total_name: str | None = None,
 ) -> DataFrame:
     """Inclusive running sums of ``sums`` in ``order`` (then ``tiebreak``) within ``by`` groups.
 
     Rows with NULL ``order`` are dropped. With ``sums`` of ones this is a row
     rank; over a table of distinct values with counts it is a cumulative count.
+    ``total_name`` adds the group total of the first sum column.
     """
     by = list(by)
     key = F.col(order).cast("double")
@@ -60,6 +62,7 @@ def running_totals(
         *by,
         "__bucket",
         *[F.coalesce(F.sum(f"__t_{s}").over(before), F.lit(0)).alias(f"__o_{s}") for s in sums],
+        *([F.sum(f"__t_{sums[0]}").over(Window.partitionBy(*by)).alias(total_name)] if total_name else []),
     )
     d = _join_small(d, offsets, [*by, "__bucket"])
     tie_cols = [F.col(t) if ascending else F.col(t) for t in tiebreak]
@@ -87,18 +90,28 @@ def exact_quantiles(
     by: Sequence[str] = (),
     names: Sequence[str] | None = None,
     buckets: int = DEFAULT_BUCKETS,
+    bounded_domain: bool = False,
 ) -> DataFrame:
     """Exact quantiles with linear interpolation at position p (n - 1), per group.
 
     Returns ``by`` columns, ``n`` and one column per probability. NULL values
     are ignored; a group with no values is absent.
+
+    ``bounded_domain`` declares that the value takes few distinct values (a
+    score on a fixed scale): Spark's exact ``percentile`` over distinct value
+    counts then keeps per-group state bounded by that domain, in one
+    aggregation. Otherwise the bucketed running totals are used, whose state
+    per task stays bounded however many distinct values there are.
     """
     by = list(by)
     names = list(names) if names is not None else [f"q{int(round(p * 100)):02d}" for p in probs]
     vc = value_counts(df, by, value)
-    vc = running_totals(vc, by, value, ["__n"], buckets=buckets)
-    totals = vc.groupBy(*by).agg(F.sum("__n").alias("__total"))
-    vc = _join_small(vc, totals, by)
+    if bounded_domain:
+        out = vc.groupBy(*by).agg(
+            F.sum("__n").alias("n"), F.percentile(F.col(value), list(probs), F.col("__n")).alias("__q")
+        )
+        return out.select(*by, "n", *[F.element_at("__q", i + 1).alias(n) for i, n in enumerate(names)])
+    vc = running_totals(vc, by, value, ["__n"], buckets=buckets, total_name="__total")
     aggs = [F.first("__total").alias("n")]
     for p, name in zip(probs, names):
         pos = (F.col("__total") - 1) * F.lit(float(p))

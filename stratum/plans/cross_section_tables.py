@@ -244,7 +244,8 @@ def box_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     cs = decoded_cross_section(spark, data_dir).where(
         F.col("ghq12_score").isNotNull() & F.col("pgsi_category").isNotNull()
     )
-    return box_summary_table(cs, "ghq12_score", ["pgsi_category"])
+    # Distress is a 0-12 score, so per-band quantile state is bounded by the scale.
+    return box_summary_table(cs, "ghq12_score", ["pgsi_category"], bounded_domain=True)
 
 
 BOX_SUMMARY_SQL = (
