@@ -76,10 +76,15 @@ def panel_income_edges(panel: DataFrame) -> DataFrame:
     return q.select(F.array("e1", "e2", "e3", "e4").alias("__edges"))
 
 
-def harmonise_panel(panel: DataFrame) -> DataFrame:
+def harmonise_panel(panel: DataFrame, with_income: bool = True) -> DataFrame:
+    """Harmonised panel rows; ``with_income=False`` skips the quintile edges for jobs that do not use income."""
     _check_constructs(panel, "UKHLS")
-    edges = panel_income_edges(panel)
-    with_edges = panel.crossJoin(edges)
+    if with_income:
+        with_edges = panel.crossJoin(panel_income_edges(panel))
+        quintile = quintile_from_edges("net_monthly_income", F.col("__edges"))
+    else:
+        with_edges = panel
+        quintile = F.lit(None).cast("string")
     return with_edges.select(
         F.lit("UKHLS").alias("dataset"),
         "participant_id",
@@ -88,7 +93,7 @@ def harmonise_panel(panel: DataFrame) -> DataFrame:
         F.col("interview_year").cast("int").alias("survey_year_harmonised"),
         harmonise_sex("sex").alias("sex_harmonised"),
         age_to_band("age_years").alias("age_group_harmonised"),
-        quintile_from_edges("net_monthly_income", F.col("__edges")).alias("income_quintile_harmonised"),
+        quintile.alias("income_quintile_harmonised"),
         F.col("mental_health_score").alias("outcome"),
         F.lit(None).cast("double").alias("ghq12_score"),
         F.lit(None).cast("double").alias("pgsi_score"),
@@ -105,10 +110,10 @@ def pool_sources(frames: list[DataFrame]) -> DataFrame:
     return out
 
 
-def harmonised_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+def harmonised_frame(spark: SparkSession, data_dir: str, with_income: bool = True) -> DataFrame:
     """Pooled harmonised rows with the outcome and source-specific analysis columns kept."""
     hse = harmonise_cross_section(decoded_cross_section(spark, data_dir))
-    ukhls = harmonise_panel(panel_frame(spark, data_dir))
+    ukhls = harmonise_panel(panel_frame(spark, data_dir), with_income=with_income)
     return pool_sources([hse, ukhls])
 
 
@@ -151,7 +156,7 @@ def zscore_within(df: DataFrame, x: str, by: list[str]) -> DataFrame:
 
 def distress_zscores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distress standardised within each source of the pooled table."""
-    h = harmonised_frame(spark, data_dir)
+    h = harmonised_frame(spark, data_dir, with_income=False)
     return zscore_within(h, "outcome", ["dataset"]).select("global_id", "wave", "dataset", "centred", "z")
 
 
