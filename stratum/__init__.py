@@ -14,3 +14,11 @@ Layout:
 """
 
 __all__ = ["sources", "functions", "operators", "plans", "streaming"]
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Python tasks (pandas UDFs, mapInPandas) receive this package's functions by
+# value, so executors need not have the package installed.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])
