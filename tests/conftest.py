@@ -78,6 +78,10 @@ def duckdb_rows(sql: str, directory: str):
 
 
 def _norm(v):
+    import datetime as _dt
+
+    if isinstance(v, _dt.datetime) and v.tzinfo is not None:
+        return v.astimezone(_dt.timezone.utc).replace(tzinfo=None)
     if isinstance(v, float):
         if math.isnan(v):
             return None
