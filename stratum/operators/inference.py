@@ -152,8 +152,13 @@ def interact_categorical(name: str, left: list[tuple[str, Column]], right: list[
 
 def present_levels(df: DataFrame, col: str, order: Sequence[str]) -> list[str]:
     """Declared levels that occur in the sample, in declared order (a bounded categorical domain)."""
-    seen = {r[0] for r in df.select(col).distinct().collect()}
-    return [lvl for lvl in order if lvl in seen]
+    return present_levels_many(df, {col: order})[col]
+
+
+def present_levels_many(df: DataFrame, orders: dict[str, Sequence[str]]) -> dict[str, list[str]]:
+    """Levels present for several categorical columns in one aggregation (sets bounded by the declared levels)."""
+    row = df.agg(*[F.collect_set(c).alias(c) for c in orders]).first()
+    return {c: [lvl for lvl in order if lvl in set(row[c] or [])] for c, order in orders.items()}
 
 
 # ---------------------------------------------------------------- least squares
@@ -260,6 +265,7 @@ def grouped_design(df: DataFrame, y: str, terms: list[Term]) -> tuple[DataFrame,
 def fit_least_squares(df: DataFrame, y: str, terms: list[Term], robust: bool = True) -> LinearFit:
     """Least squares on the aggregated cross-products; HC3 covariance when ``robust``."""
     grouped, names, term_columns = grouped_design(df, y, terms)
+    grouped = grouped.persist()
     p = len(names)
     parts = grouped.mapInPandas(
         lambda it: _partial_xtx(it, p), "xtx array<double>, xty array<double>, yy double, sy double, n double"
@@ -283,6 +289,7 @@ def fit_least_squares(df: DataFrame, y: str, terms: list[Term], robust: bool = T
         meat = sum(np.array(r["meat"]).reshape(p, p) for r in meat_parts)
         ss_res = float(sum(r["ssr"] for r in meat_parts))
         cov = a_inv @ meat @ a_inv
+    grouped.unpersist()
     return LinearFit(names, term_columns, b, xtx, xty, yy, sy, n, rank, ss_res, cov)
 
 
@@ -442,7 +449,7 @@ def fit_gee_exchangeable(df: DataFrame, y: str, cluster: str, terms: list[Term],
         F.array(*[F.sum(xs[i] * xs[j]) for i in range(p) for j in range(i, p)]).alias("xtx"),
         F.array(*[F.sum(x * yv) for x in xs]).alias("xty"),
         F.sum(yv * yv).alias("yy"),
-    )
+    ).persist()
     parts = clusters.mapInPandas(
         lambda it: _cluster_sums(it, p),
         "m int, xtx array<double>, sst array<double>, xty array<double>, sty array<double>, tyy double, k double, yy double",
@@ -489,5 +496,6 @@ def fit_gee_exchangeable(df: DataFrame, y: str, cluster: str, terms: list[Term],
     bread = sum(a["xtx"] - cs[m] * a["sst"] for m, a in by_m.items())
     meat_parts = clusters.mapInPandas(lambda it: _cluster_meat(it, b, cs, p), "meat array<double>").collect()
     meat = sum(np.array(r["meat"]).reshape(p, p) for r in meat_parts)
+    clusters.unpersist()
     bi = np.linalg.inv(bread)
     return GeeFit(names, b, bi @ meat @ bi, alpha)

@@ -19,6 +19,10 @@ from pyspark.sql import functions as F
 DEFAULT_BUCKETS = 64
 EDGE_ACCURACY = 10000
 
+# Most distinct values per group for which exact percentiles are computed in
+# one aggregation (per-group state of value -> count pairs, a few tens of MB).
+DISTINCT_LIMIT = 1_000_000
+
 
 def _join_small(df: DataFrame, small: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Join a per-group table on keys that may be NULL (NULL matches NULL)."""
@@ -90,7 +94,7 @@ def exact_quantiles(
     by: Sequence[str] = (),
     names: Sequence[str] | None = None,
     buckets: int = DEFAULT_BUCKETS,
-    bounded_domain: bool = False,
+    bounded_domain: bool | None = None,
 ) -> DataFrame:
     """Exact quantiles with linear interpolation at position p (n - 1), per group.
 
@@ -100,11 +104,17 @@ def exact_quantiles(
     ``bounded_domain`` declares that the value takes few distinct values (a
     score on a fixed scale): Spark's exact ``percentile`` over distinct value
     counts then keeps per-group state bounded by that domain, in one
-    aggregation. Otherwise the bucketed running totals are used, whose state
-    per task stays bounded however many distinct values there are.
+    aggregation. ``False`` forces the bucketed running totals, whose state
+    per task stays bounded however many distinct values there are. ``None``
+    measures the largest per-group distinct count first (a sketch, one pass)
+    and takes the one-aggregation path only below ``DISTINCT_LIMIT``.
     """
     by = list(by)
     names = list(names) if names is not None else [f"q{int(round(p * 100)):02d}" for p in probs]
+    if bounded_domain is None:
+        per_group = df.groupBy(*by).agg(F.approx_count_distinct(value, 0.05).alias("__d"))
+        largest = per_group.agg(F.max("__d")).first()[0] or 0
+        bounded_domain = largest * 1.2 <= DISTINCT_LIMIT
     vc = value_counts(df, by, value)
     if bounded_domain:
         out = vc.groupBy(*by).agg(

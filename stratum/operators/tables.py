@@ -145,7 +145,7 @@ def histogram_integer(df: DataFrame, x: str, lo: int, hi: int) -> DataFrame:
     ).orderBy("score")
 
 
-def box_summary(df: DataFrame, x: str, by: Sequence[str], bounded_domain: bool = False) -> DataFrame:
+def box_summary(df: DataFrame, x: str, by: Sequence[str], bounded_domain: bool | None = None) -> DataFrame:
     """Quartiles, whiskers at 1.5 IQR (most extreme values inside) and outlier counts."""
     d = df.where(F.col(x).isNotNull())
     q = exact_quantiles(d, x, [0.25, 0.5, 0.75], by=by, names=["q1", "median", "q3"], bounded_domain=bounded_domain)

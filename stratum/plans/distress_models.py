@@ -24,7 +24,7 @@ from ..operators.inference import (
     interact,
     kruskal_wallis,
     mann_whitney,
-    present_levels,
+    present_levels_many,
     rows_frame,
     treatment_columns,
     wald_terms,
@@ -69,9 +69,11 @@ def regression_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distress_terms(sample: DataFrame) -> list[Term]:
-    sexes = present_levels(sample, "sex_harmonised", ["female", "male"])
-    ages = present_levels(sample, "age_group_harmonised", AGE_BAND_LEVELS)
-    incomes = present_levels(sample, "income_quintile_harmonised", INCOME_LEVELS)
+    lv = present_levels_many(
+        sample,
+        {"sex_harmonised": ["female", "male"], "age_group_harmonised": AGE_BAND_LEVELS, "income_quintile_harmonised": INCOME_LEVELS},
+    )
+    sexes, ages, incomes = lv["sex_harmonised"], lv["age_group_harmonised"], lv["income_quintile_harmonised"]
     sex_cols = treatment_columns("sex_harmonised", sexes, "female", "sex")
     age_cols = treatment_columns("age_group_harmonised", ages, "18–24", "age")
     inc_cols = treatment_columns("income_quintile_harmonised", incomes, "1", "income")
@@ -181,9 +183,10 @@ def pooled_source_model(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("outcome").isNotNull() & F.col("sex_harmonised").isin("male", "female") & (F.col("age_group_harmonised") != MISSING)
     )
     z = zscore_within(h, "outcome", ["dataset"]).withColumnRenamed("z", "mh_z")
-    datasets = present_levels(z, "dataset", ["HSE", "UKHLS"])
-    sexes = present_levels(z, "sex_harmonised", ["male", "female"])
-    ages = present_levels(z, "age_group_harmonised", AGE_BAND_LEVELS)
+    lv = present_levels_many(
+        z, {"dataset": ["HSE", "UKHLS"], "sex_harmonised": ["male", "female"], "age_group_harmonised": AGE_BAND_LEVELS}
+    )
+    datasets, sexes, ages = lv["dataset"], lv["sex_harmonised"], lv["age_group_harmonised"]
     ds = treatment_columns("dataset", datasets, "HSE", "dataset")
     sx = treatment_columns("sex_harmonised", sexes, "male", "sex")
     ag = treatment_columns("age_group_harmonised", ages, "18–24", "age")
@@ -215,9 +218,10 @@ def panel_gee_distress(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     mean_age = h.agg(F.avg("age_years").alias("__mean_age"))
     h = h.crossJoin(mean_age).withColumn("age_c", F.col("age_years") - F.col("__mean_age"))
-    incomes = present_levels(h, "income_quintile_harmonised", QUINTILE_LEVELS)
-    jobs = present_levels(h, "employment", EMPLOYMENT_LEVELS)
-    sexes = present_levels(h, "sex_harmonised", ["female", "male"])
+    lv = present_levels_many(
+        h, {"income_quintile_harmonised": QUINTILE_LEVELS, "employment": EMPLOYMENT_LEVELS, "sex_harmonised": ["female", "male"]}
+    )
+    incomes, jobs, sexes = lv["income_quintile_harmonised"], lv["employment"], lv["sex_harmonised"]
     terms = [
         Term("Intercept", [("Intercept", F.lit(1.0))]),
         Term("income", treatment_columns("income_quintile_harmonised", incomes, "1", "income")),

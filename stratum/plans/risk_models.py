@@ -79,6 +79,12 @@ def balanced_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return md.class_weights(model_frame(spark, data_dir), LABEL)
 
 
+def training_levels(train: DataFrame) -> dict[str, list[str]]:
+    """Levels of each categorical feature among the training rows (one aggregation; bounded level sets)."""
+    row = train.agg(*[F.collect_set(c).alias(c) for c in CATEGORICAL]).first()
+    return {c: list(row[c]) for c in CATEGORICAL}
+
+
 class Prepared:
     """A split frame with its one-hot columns, fixed by the training rows' levels."""
 
@@ -87,7 +93,7 @@ class Prepared:
         self.data_dir = data_dir
         split = split_frame(spark, data_dir)
         train = split.where(F.col("split") == "train")
-        levels = {c: [r[0] for r in train.select(c).distinct().collect()] for c in CATEGORICAL}
+        levels = training_levels(train)
         self.columns = md.one_hot_columns(levels)
         self.features = [n for n, _ in self.columns]
         self.frame = split.withColumns({n: e for n, e in self.columns}).persist()
@@ -210,8 +216,7 @@ def cross_validate_risk_classifier(spark: SparkSession, data_dir: str, k: int =
     for fold in range(1, k + 1):
         train = folded.where(F.col("fold") != fold)
         test = folded.where(F.col("fold") == fold)
-        levels = {c: [r[0] for r in train.select(c).distinct().collect()] for c in CATEGORICAL}
-        cols = md.one_hot_columns(levels)
+        cols = md.one_hot_columns(training_levels(train))
         feats = [n for n, _ in cols]
         model = md.fit_logistic(train.withColumns(dict(cols)), feats, LABEL)
         scored = md.score(model, test.withColumns(dict(cols)), feats).withColumn("fold", F.lit(fold))
