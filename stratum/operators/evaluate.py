@@ -125,7 +125,7 @@ def average_precision(df: DataFrame, by: Sequence[str], label: str = "y_true", s
     """Sum over descending thresholds of recall increments times precision (no interpolation)."""
     sc = score_counts(df, by, label, score)
     precision = F.col("cum_pos") / (F.col("cum_pos") + F.col("cum_neg"))
-    step = F.col("pos") / F.col("P")
+    step = F.try_divide(F.col("pos"), F.col("P"))
     out = sc.groupBy(*by).agg(F.first("P").alias("P"), F.sum(step * precision).alias("__ap"))
     return out.select(*by, F.when(F.col("P") > 0, F.col("__ap")).alias("average_precision"))
 

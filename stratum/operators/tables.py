@@ -200,7 +200,9 @@ def gaussian_density(values: DataFrame, x: str, by: Sequence[str], grid: Sequenc
 def pairwise_correlations(df: DataFrame, variables: Sequence[str]) -> DataFrame:
     """Pearson r and n over pairwise-complete rows for every unordered pair, in one aggregation.
 
-    r is NULL when n < 2 or a variable is constant over the pair's rows.
+    r is NULL when n < 2 or a variable is constant over the pair's rows. It is
+    formed from Spark's stable central-moment aggregates (covariance and
+    variances), never from raw power sums.
     """
     aggs = []
     pairs = [(a, b) for i, a in enumerate(variables) for b in variables[i:]]
@@ -210,7 +212,9 @@ def pairwise_correlations(df: DataFrame, variables: Sequence[str]) -> DataFrame:
         xb = F.when(both, F.col(b).cast("double"))
         aggs += [
             F.count(xa).alias(f"n{i}"),
-            F.corr(xa, xb).alias(f"r{i}"),
+            F.covar_samp(xa, xb).alias(f"cov{i}"),
+            F.var_samp(xa).alias(f"va{i}"),
+            F.var_samp(xb).alias(f"vb{i}"),
             F.min(xa).alias(f"mina{i}"),
             F.max(xa).alias(f"maxa{i}"),
             F.min(xb).alias(f"minb{i}"),
@@ -220,7 +224,7 @@ def pairwise_correlations(df: DataFrame, variables: Sequence[str]) -> DataFrame:
     rows = []
     for i, (a, b) in enumerate(pairs):
         const = (F.col(f"mina{i}") == F.col(f"maxa{i}")) | (F.col(f"minb{i}") == F.col(f"maxb{i}"))
-        r = F.when((F.col(f"n{i}") >= 2) & ~const, F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.col(f"r{i}"))))
+        r = F.when((F.col(f"n{i}") >= 2) & ~const, F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.try_divide(F.col(f"cov{i}"), F.sqrt(F.col(f"va{i}") * F.col(f"vb{i}"))))))
         if a == b:
             r = F.when((F.col(f"n{i}") >= 2) & ~const, F.lit(1.0))
         rows.append(F.struct(F.lit(a).alias("var_a"), F.lit(b).alias("var_b"), r.alias("r"), F.col(f"n{i}").alias("n")))

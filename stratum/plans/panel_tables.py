@@ -353,7 +353,7 @@ def mad_outliers(spark: SparkSession, data_dir: str, cutoff: float = 3.5) -> Dat
     dev = _join_small(long, med, ["variable"]).withColumn("absdev", F.abs(F.col("value") - F.col("median")))
     mad = exact_quantiles(dev, "absdev", [0.5], by=["variable"], names=["mad"]).drop("n")
     scored = _join_small(dev, mad, ["variable"])
-    z = F.abs(F.lit(0.6745) * (F.col("value") - F.col("median")) / F.col("mad"))
+    z = F.abs(F.lit(0.6745) * F.try_divide(F.col("value") - F.col("median"), F.col("mad")))
     counts = scored.groupBy("variable").agg(
         F.first("median").alias("median"),
         F.first("mad").alias("mad"),
