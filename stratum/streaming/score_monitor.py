@@ -25,7 +25,7 @@ def score_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int
     schema = spark.read.parquet(f"{data_dir.rstrip('/')}/risk_scores.parquet").schema
     return (
         spark.readStream.schema(schema)
-        .option("pathGlobFilter", "risk_scores.parquet")
+        .option("pathGlobFilter", "risk_scores*.parquet")
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .parquet(data_dir)
     )
