@@ -24,6 +24,7 @@ EDGE_ACCURACY = 10000
 DISTINCT_LIMIT = 1_000_000
 
 
+
 def _join_small(df: DataFrame, small: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Join a per-group table on keys that may be NULL (NULL matches NULL)."""
     if not keys:
@@ -106,14 +107,14 @@ def exact_quantiles(
     counts then keeps per-group state bounded by that domain, in one
     aggregation. ``False`` forces the bucketed running totals, whose state
     per task stays bounded however many distinct values there are. ``None``
-    measures the largest per-group distinct count first (a sketch, one pass)
-    and takes the one-aggregation path only below ``DISTINCT_LIMIT``.
+    first measures the largest per-group distinct count with a sketch (one
+    pass) and takes the one-aggregation path only up to ``DISTINCT_LIMIT``.
     """
     by = list(by)
     names = list(names) if names is not None else [f"q{int(round(p * 100)):02d}" for p in probs]
     if bounded_domain is None:
-        per_group = df.groupBy(*by).agg(F.approx_count_distinct(value, 0.05).alias("__d"))
-        largest = per_group.agg(F.max("__d")).first()[0] or 0
+        sketch = df.groupBy(*by).agg(F.approx_count_distinct(value, 0.05).alias("__d"))
+        largest = sketch.agg(F.max("__d")).first()[0] or 0
         bounded_domain = largest * 1.2 <= DISTINCT_LIMIT
     vc = value_counts(df, by, value)
     if bounded_domain:

@@ -197,7 +197,7 @@ def gaussian_density(values: DataFrame, x: str, by: Sequence[str], grid: Sequenc
     return dens.withColumnRenamed("x_grid", "x")
 
 
-def pairwise_correlations(df: DataFrame, variables: Sequence[str]) -> DataFrame:
+def pairwise_correlations(df: DataFrame, variables: Sequence[str], both_orders: bool = False) -> DataFrame:
     """Pearson r and n over pairwise-complete rows for every unordered pair, in one aggregation.
 
     r is NULL when n < 2 or a variable is constant over the pair's rows. It is
@@ -228,4 +228,6 @@ def pairwise_correlations(df: DataFrame, variables: Sequence[str]) -> DataFrame:
         if a == b:
             r = F.when((F.col(f"n{i}") >= 2) & ~const, F.lit(1.0))
         rows.append(F.struct(F.lit(a).alias("var_a"), F.lit(b).alias("var_b"), r.alias("r"), F.col(f"n{i}").alias("n")))
+        if both_orders and a != b:
+            rows.append(F.struct(F.lit(b).alias("var_a"), F.lit(a).alias("var_b"), r.alias("r"), F.col(f"n{i}").alias("n")))
     return wide.select(F.explode(F.array(*rows)).alias("p")).select("p.*")

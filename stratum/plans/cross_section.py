@@ -92,32 +92,41 @@ def one_row_per_serial(raw: DataFrame) -> DataFrame:
 
 
 def decode_cross_section(raw: DataFrame) -> DataFrame:
-    """Model-ready layer: raw columns (as ``raw_<name>``), decoded columns and missing reasons."""
+    """Model-ready layer: raw columns (as ``raw_<name>``), decoded columns and missing reasons.
+
+    Decoding runs in two projections: the first cleans each raw value once
+    (NaN to NULL, codes and out-of-domain values to NULL), the second derives
+    labels, bands and flags from those columns, so each cleaned value is
+    computed once per row rather than inside every derived expression.
+    """
     require_columns(raw, RAW_COLUMNS, source=RAW_TABLE)
     codes = list(HSE_MISSING_CODES)
-    ghq = within(decode_codes("GHQ12Scr", codes), 0, 12)
-    pgsi = within(decode_codes("PGSIsc", codes), 0, 27)
-    band = band_score(pgsi, PGSI_BANDS)
-    bmi = nan_to_null("BMI")
-    return one_row_per_serial(raw).select(
+    cleaned = one_row_per_serial(raw).select(
         *[F.col(c).alias(f"raw_{c}") for c in RAW_COLUMNS],
-        F.col("Seriala").cast("bigint").alias("participant_id"),
-        nan_to_null("HSEYr").cast("int").alias("survey_year"),
-        recode("Sex", SEX_LABELS).alias("sex"),
-        recode("age16g5", HSE_AGE_CODES).alias("age_group"),
-        recode("origin2", ETHNICITY_LABELS).alias("ethnicity"),
-        recode("HHINC3", INCOME_LABELS).alias("income_group"),
-        ghq.alias("ghq12_score"),
-        pgsi.alias("pgsi_score"),
+        within(decode_codes("GHQ12Scr", codes), 0, 12).alias("ghq12_score"),
+        within(decode_codes("PGSIsc", codes), 0, 27).alias("pgsi_score"),
+        nan_to_null("BMI").alias("__bmi"),
+    )
+    band = band_score("pgsi_score", PGSI_BANDS)
+    return cleaned.select(
+        *[f"raw_{c}" for c in RAW_COLUMNS],
+        F.col("raw_Seriala").cast("bigint").alias("participant_id"),
+        nan_to_null("raw_HSEYr").cast("int").alias("survey_year"),
+        recode("raw_Sex", SEX_LABELS).alias("sex"),
+        recode("raw_age16g5", HSE_AGE_CODES).alias("age_group"),
+        recode("raw_origin2", ETHNICITY_LABELS).alias("ethnicity"),
+        recode("raw_HHINC3", INCOME_LABELS).alias("income_group"),
+        "ghq12_score",
+        "pgsi_score",
         band.alias("pgsi_category"),
         collapse_levels(band, PGSI_3CAT).alias("pgsi_3cat"),
-        threshold_flag(pgsi, 8).alias("problem_gambling"),
-        in_domain("onlinegam", [0, 1]).cast("int").alias("online_gambling"),
-        F.when(bmi > 0, bmi).alias("bmi"),
-        missing_reason("PGSIsc", HSE_MISSING_CODES).alias("pgsi_reason"),
-        missing_reason("GHQ12Scr", HSE_MISSING_CODES).alias("ghq12_reason"),
-        in_domain("probgam", [0, 1]).alias("probgam_flag"),
-        nan_to_null("wt_int").alias("weight"),
+        threshold_flag("pgsi_score", 8).alias("problem_gambling"),
+        in_domain("raw_onlinegam", [0, 1]).cast("int").alias("online_gambling"),
+        F.when(F.col("__bmi") > 0, F.col("__bmi")).alias("bmi"),
+        missing_reason("raw_PGSIsc", HSE_MISSING_CODES).alias("pgsi_reason"),
+        missing_reason("raw_GHQ12Scr", HSE_MISSING_CODES).alias("ghq12_reason"),
+        in_domain("raw_probgam", [0, 1]).alias("probgam_flag"),
+        nan_to_null("raw_wt_int").alias("weight"),
     )
 
 

@@ -30,7 +30,7 @@ from ..operators.inference import (
     wald_terms,
 )
 from ..functions.stats import norm_two_sided
-from ..sources.io import write_csv
+from ..sources.io import materialize, write_csv
 from .cross_section import decoded_cross_section
 from .harmonised import harmonised_frame, zscore_within
 
@@ -59,13 +59,14 @@ def kruskal_wallis_distress(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def regression_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distress regression's rows, materialised once: levels and both fit passes read them."""
     h = harmonised_frame(spark, data_dir).where(F.col("dataset") == "HSE")
-    return h.where(
+    return materialize(h.where(
         F.col("ghq12_score").isNotNull()
         & F.col("pgsi_score").isNotNull()
         & (F.col("sex_harmonised") != MISSING)
         & (F.col("age_group_harmonised") != MISSING)
-    ).select("ghq12_score", "pgsi_score", "sex_harmonised", "age_group_harmonised", "income_quintile_harmonised")
+    ).select("ghq12_score", "pgsi_score", "sex_harmonised", "age_group_harmonised", "income_quintile_harmonised"))
 
 
 def distress_terms(sample: DataFrame) -> list[Term]:
@@ -182,7 +183,7 @@ def pooled_source_model(spark: SparkSession, data_dir: str) -> DataFrame:
     h = harmonised_frame(spark, data_dir, with_income=False).where(
         F.col("outcome").isNotNull() & F.col("sex_harmonised").isin("male", "female") & (F.col("age_group_harmonised") != MISSING)
     )
-    z = zscore_within(h, "outcome", ["dataset"]).withColumnRenamed("z", "mh_z")
+    z = materialize(zscore_within(h, "outcome", ["dataset"]).withColumnRenamed("z", "mh_z"))
     lv = present_levels_many(
         z, {"dataset": ["HSE", "UKHLS"], "sex_harmonised": ["male", "female"], "age_group_harmonised": AGE_BAND_LEVELS}
     )
@@ -216,6 +217,7 @@ def panel_gee_distress(spark: SparkSession, data_dir: str) -> DataFrame:
         & (F.col("income_quintile_harmonised") != MISSING)
         & F.col("employment").isNotNull()
     )
+    h = materialize(h.select("participant_id", "outcome", "age_years", "sex_harmonised", "income_quintile_harmonised", "employment"))
     mean_age = h.agg(F.avg("age_years").alias("__mean_age"))
     h = h.crossJoin(mean_age).withColumn("age_c", F.col("age_years") - F.col("__mean_age"))
     lv = present_levels_many(

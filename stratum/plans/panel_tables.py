@@ -14,7 +14,7 @@ from pyspark.sql.types import DoubleType
 from ..functions.codes import PANEL_MISSING_CODES, nan_to_null
 from ..operators.ranking import _join_small, approx_quantiles, exact_quantiles
 from ..operators.tables import gaussian_density, long_values, pairwise_correlations, weighted_mean
-from ..sources.io import read_table, write_csv
+from ..sources.io import materialize, read_table, write_csv
 from .panel import PANEL_SQL, WAVES, build_panel, panel_frame
 
 HEALTH_VARIABLES = [
@@ -88,11 +88,7 @@ FROM long GROUP BY 1, 2
 
 def export_health_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson correlations of the six panel variables over pairwise-complete rows, as a full matrix."""
-    pairs = pairwise_correlations(build_panel(spark, data_dir), HEALTH_VARIABLES)
-    mirrored = pairs.where(F.col("var_a") != F.col("var_b")).select(
-        F.col("var_b").alias("var_a"), F.col("var_a").alias("var_b"), "r", "n"
-    )
-    return pairs.unionByName(mirrored)
+    return pairwise_correlations(build_panel(spark, data_dir), HEALTH_VARIABLES, both_orders=True)
 
 
 def run_health_correlations_export(spark: SparkSession, data_dir: str, out_path: str) -> str:
@@ -249,7 +245,7 @@ def income_edges(panel: DataFrame, x: str = "net_monthly_income") -> DataFrame:
 
 def income_quintiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quintile edges of panel net monthly income and rows per quintile, plus NULL income as 'missing'."""
-    panel = build_panel(spark, data_dir)
+    panel = build_panel(spark, data_dir).select("net_monthly_income")
     return quintile_table(panel, "net_monthly_income", income_edges(panel), with_missing=True)
 
 
@@ -313,7 +309,7 @@ def approx_distinct_participants(spark: SparkSession, data_dir: str, rsd: float
 
 def income_histogram_fd(spark: SparkSession, data_dir: str) -> DataFrame:
     """Equal-width income histogram whose bin count follows the Freedman-Diaconis rule, clamped to 10-40."""
-    panel = build_panel(spark, data_dir).where(F.col("net_monthly_income").isNotNull())
+    panel = materialize(build_panel(spark, data_dir).where(F.col("net_monthly_income").isNotNull()).select("net_monthly_income"))
     x = "net_monthly_income"
     q = exact_quantiles(panel, x, [0.25, 0.75], names=["q25", "q75"])
     mm = panel.agg(F.min(x).alias("lo"), F.max(x).alias("hi"))
@@ -346,11 +342,11 @@ MAD_VARIABLES = ["mental_health_score", "physical_health_score", "net_monthly_in
 
 def mad_outliers(spark: SparkSession, data_dir: str, cutoff: float = 3.5) -> DataFrame:
     """Modified z-score screen: abs(0.6745 (x - median) / MAD) above the cutoff, per variable."""
-    panel = build_panel(spark, data_dir)
+    panel = materialize(build_panel(spark, data_dir).select(*MAD_VARIABLES))
     total = panel.agg(F.count(F.lit(1)).alias("__rows"))
     long = long_values(panel, MAD_VARIABLES).where(F.col("value").isNotNull())
     med = exact_quantiles(long, "value", [0.5], by=["variable"], names=["median"]).drop("n")
-    dev = _join_small(long, med, ["variable"]).withColumn("absdev", F.abs(F.col("value") - F.col("median")))
+    dev = materialize(_join_small(long, med, ["variable"]).withColumn("absdev", F.abs(F.col("value") - F.col("median"))))
     mad = exact_quantiles(dev, "absdev", [0.5], by=["variable"], names=["mad"]).drop("n")
     scored = _join_small(dev, mad, ["variable"])
     z = F.abs(F.lit(0.6745) * F.try_divide(F.col("value") - F.col("median"), F.col("mad")))

@@ -14,7 +14,6 @@ rest of the session so that evaluation and explanation jobs reuse one fit.
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -24,7 +23,7 @@ from ..functions.harmonise import AGE_BAND_LEVELS, MISSING, QUINTILE_LEVELS
 from ..operators import evaluate as ev
 from ..operators import explain as ex
 from ..operators import models as md
-from ..sources.io import write_parquet
+from ..sources.io import shared_dir, write_parquet
 from .cross_section import decoded_cross_section
 from .harmonised import harmonise_cross_section
 
@@ -38,17 +37,6 @@ FOLD_SEED = 7
 _FITS: dict[tuple, object] = {}
 
 
-def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared folder (spark.checkpoint.dir); a local scratch folder is set only when none is configured."""
-    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if configured:
-        return configured.rstrip("/")
-    local = tempfile.mkdtemp(prefix="stratum-shared-")
-    spark.sparkContext.setCheckpointDir(local)
-    spark.conf.set("spark.checkpoint.dir", local)
-    return local
-
-
 def model_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eligible respondents with the label and the four categorical features."""
     h = harmonise_cross_section(decoded_cross_section(spark, data_dir)).where(F.col("pgsi_score").isNotNull())

@@ -9,6 +9,7 @@ An earlier output at the target is moved aside (never deleted) under a
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 from collections.abc import Sequence
 
@@ -106,3 +107,33 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> str:
 def write_by_wave(df: DataFrame, path: str, wave_col: str = "wave") -> str:
     """One Parquet partition folder per wave, so wave filters prune files."""
     return write_parquet(df, path, partition_by=[wave_col])
+
+
+def shared_dir(spark: SparkSession) -> str:
+    """The cluster's shared folder (``spark.checkpoint.dir``).
+
+    When the session has none (a local session), a local scratch folder is
+    created and set for the session; on a cluster the setting names shared storage.
+    """
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if configured:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(configured)
+        return configured.rstrip("/")
+    local = tempfile.mkdtemp(prefix="stratum-shared-")
+    spark.sparkContext.setCheckpointDir(local)
+    spark.conf.set("spark.checkpoint.dir", local)
+    return local
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write a derived table once to the shared folder and read it back.
+
+    Used where a job reads the same derived table in several passes: the
+    table is computed once, its lineage is cut, and the written copy
+    survives executor loss.
+    """
+    spark = df.sparkSession
+    path = f"{shared_dir(spark)}/materialized/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..plans.risk_models import shared_dir
+from ..sources.io import shared_dir
 from .tables import read_snapshot, upsert_snapshot
 
 RESULT_SCHEMA = "model string, day date, n_rows bigint, n_flagged bigint, mean_score double, pos_rate double"

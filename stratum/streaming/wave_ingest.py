@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ..functions.codes import PANEL_MISSING_CODES, decode_codes, nan_to_null
 from ..plans.panel import WAVES
-from ..plans.risk_models import shared_dir
+from ..sources.io import shared_dir
 from .tables import read_snapshot, upsert_snapshot
 
 RESULT_SCHEMA = (
