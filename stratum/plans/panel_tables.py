@@ -15,7 +15,7 @@ from ..functions.codes import PANEL_MISSING_CODES, nan_to_null
 from ..operators.ranking import _join_small, approx_quantiles, exact_quantiles
 from ..operators.tables import gaussian_density, long_values, pairwise_correlations, weighted_mean
 from ..sources.io import materialize, read_table, write_csv
-from .panel import PANEL_SQL, WAVES, build_panel, panel_frame
+from .panel import PANEL_SQL, WAVES, build_panel
 
 HEALTH_VARIABLES = [
     "mental_health_score",
@@ -454,5 +454,4 @@ __all__ = [
     "mad_outliers",
     "distress_density",
     "missing_reason_summary",
-    "panel_frame",
 ]
