@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 64
+MIN_BUCKETS = 64
 EDGE_ACCURACY = 10000
 
 # Most distinct values per group for which exact percentiles are computed in
@@ -37,6 +37,36 @@ def _join_small(df: DataFrame, small: DataFrame, keys: Sequence[str]) -> DataFra
     return df.join(renamed, cond, "inner").drop(*[f"__k_{k}" for k in keys])
 
 
+def default_buckets(df: DataFrame) -> int:
+    """Range buckets per group: at least 64, and twice the session's shuffle parallelism.
+
+    A cluster sized for large data sets a large ``spark.sql.shuffle.partitions``,
+    so the buckets (and with them the per-task window size) follow the cluster.
+    """
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(MIN_BUCKETS, 2 * parts)
+
+
+def bucket_of(edges: Column, key: Column, n_edges: int) -> Column:
+    """Number of sorted ``edges`` strictly below ``key``, by binary search (log2 steps per row)."""
+    steps = max(1, int(n_edges).bit_length() + 1)
+    size = F.size(edges)
+
+    def step(acc, _):
+        lo, hi = acc["lo"], acc["hi"]
+        active = lo < hi
+        mid = F.floor((lo + hi) / 2).cast("int")
+        probe = F.element_at(edges, F.least(mid, size - 1) + 1)
+        below = active & (probe < key)
+        return F.struct(
+            F.when(below, mid + 1).otherwise(lo).alias("lo"),
+            F.when(active & ~below, mid).otherwise(hi).alias("hi"),
+        )
+
+    start = F.struct(F.lit(0).alias("lo"), size.alias("hi"))
+    return F.aggregate(F.sequence(F.lit(1), F.lit(steps)), start, step, lambda acc: acc["lo"])
+
+
 def running_totals(
     df: DataFrame,
     by: Sequence[str],
@@ -44,7 +74,7 @@ def running_totals(
     sums: Sequence[str],
     ascending: bool = True,
     tiebreak: Sequence[str] = (),
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int | None = None,
     prefix: str = "cum_",
     total_name: str | None = None,
 ) -> DataFrame:
@@ -52,15 +82,18 @@ def running_totals(
 
     Rows with NULL ``order`` are dropped. With ``sums`` of ones this is a row
     rank; over a table of distinct values with counts it is a cumulative count.
-    ``total_name`` adds the group total of the first sum column.
+    ``total_name`` adds the group total of the first sum column. ``buckets``
+    defaults to ``default_buckets``.
     """
     by = list(by)
+    buckets = buckets or default_buckets(df)
     key = F.col(order).cast("double")
     d = df.where(F.col(order).isNotNull()).withColumn("__key", key if ascending else -key)
     probs = [i / buckets for i in range(1, buckets)]
-    edges = d.groupBy(*by).agg(F.percentile_approx("__key", probs, EDGE_ACCURACY).alias("__edges"))
+    accuracy = max(EDGE_ACCURACY, 20 * buckets)
+    edges = d.groupBy(*by).agg(F.percentile_approx("__key", probs, accuracy).alias("__edges"))
     d = _join_small(d, edges, by)
-    d = d.withColumn("__bucket", F.size(F.filter("__edges", lambda e: e < F.col("__key")))).drop("__edges")
+    d = d.withColumn("__bucket", bucket_of(F.col("__edges"), F.col("__key"), buckets - 1)).drop("__edges")
     totals = d.groupBy(*by, "__bucket").agg(*[F.sum(s).alias(f"__t_{s}") for s in sums])
     before = Window.partitionBy(*by).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
@@ -94,7 +127,7 @@ def exact_quantiles(
     probs: Sequence[float],
     by: Sequence[str] = (),
     names: Sequence[str] | None = None,
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int | None = None,
     bounded_domain: bool | None = None,
 ) -> DataFrame:
     """Exact quantiles with linear interpolation at position p (n - 1), per group.

@@ -140,3 +140,16 @@ def test_distribution_tails():
     assert t_two_sided(2.228139, 10) == pytest.approx(0.05, abs=1e-6)
     assert t_quantile(0.975, 10) == pytest.approx(2.228139, abs=1e-5)
     assert f_sf(3.325835, 5, 10) == pytest.approx(0.05, abs=1e-6)
+
+
+def test_bucket_search_matches_linear_count(spark):
+    from stratum.operators.ranking import bucket_of
+
+    rng = random.Random(17)
+    edges = sorted(rng.choice([0.5, 1.0, 1.0, 2.0, 3.5, 7.0, 7.0, 9.0]) for _ in range(15))
+    keys = [rng.uniform(-1, 10) for _ in range(200)] + edges
+    df = spark.createDataFrame([(k,) for k in keys], "k double").withColumn(
+        "e", F.array(*[F.lit(float(e)) for e in edges])
+    )
+    got = [r[0] for r in df.select(bucket_of(F.col("e"), F.col("k"), len(edges))).collect()]
+    assert got == [sum(1 for e in edges if e < k) for k in keys]
