@@ -103,8 +103,8 @@ def fit_logistic(train: DataFrame, features: list[str], label: str, c: float = 1
         regParam=1.0 / (c * n),
         elasticNetParam=0.0,
         standardization=False,
-        maxIter=200,
-        tol=1e-10,
+        maxIter=100,
+        tol=1e-7,
     )
     return lr.fit(assembled.persist())
 

@@ -79,12 +79,11 @@ class Prepared:
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir
-        split = split_frame(spark, data_dir)
-        train = split.where(F.col("split") == "train")
-        levels = training_levels(train)
+        split = split_frame(spark, data_dir).persist()
+        levels = training_levels(split.where(F.col("split") == "train"))
         self.columns = md.one_hot_columns(levels)
         self.features = [n for n, _ in self.columns]
-        self.frame = split.withColumns({n: e for n, e in self.columns}).persist()
+        self.frame = split.withColumns({n: e for n, e in self.columns})
         self.train = self.frame.where(F.col("split") == "train")
         self.test = self.frame.where(F.col("split") == "test")
 
