@@ -226,7 +226,7 @@ def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
         doubles = [c for c in raw.columns if _is_double(raw, c)]
         null_cells = sum((_null_cell(raw, c).cast("long") for c in raw.columns), F.lit(0))
         coded = sum(
-            ((F.col(c) < 0).cast("long") for c in doubles if not c.endswith("fimnnet_dv")),
+            (F.coalesce((F.col(c) < 0).cast("long"), F.lit(0)) for c in doubles if not c.endswith("fimnnet_dv")),
             F.lit(0),
         )
         year = F.col(year_col).cast("double")
