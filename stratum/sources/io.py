@@ -9,7 +9,6 @@ An earlier output at the target is moved aside (never deleted) under a
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from collections.abc import Sequence
 
@@ -112,18 +111,18 @@ def write_by_wave(df: DataFrame, path: str, wave_col: str = "wave") -> str:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder (``spark.checkpoint.dir``).
 
-    When the session has none (a local session), a local scratch folder is
-    created and set for the session; on a cluster the setting names shared storage.
+    When the session has none, a folder of this application on the default
+    Hadoop file system is used and set for the session, so that every executor
+    reads what any other one wrote.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if configured:
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(configured)
-        return configured.rstrip("/")
-    local = tempfile.mkdtemp(prefix="stratum-shared-")
-    spark.sparkContext.setCheckpointDir(local)
-    spark.conf.set("spark.checkpoint.dir", local)
-    return local
+    if not configured:
+        fs, path = _fs(spark, f"/tmp/stratum/{spark.sparkContext.applicationId}")
+        configured = fs.makeQualified(path).toString()
+        spark.conf.set("spark.checkpoint.dir", configured)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(configured)
+    return configured.rstrip("/")
 
 
 def materialize(df: DataFrame) -> DataFrame:
