@@ -54,28 +54,45 @@ def mixed(x: np.ndarray, seed: int = 0) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-class WordHashes(dict):
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= 1_000_000:
-            self.clear()
-        self[word] = value = int.from_bytes(blake2b(word, digest_size=8).digest(), "little")
-        return value
+BYTE_WEIGHTS = mixed(np.arange(1, 257, dtype=np.uint64))
+PLACE_WEIGHTS = mixed(np.arange(1, 4097, dtype=np.uint64), 1) | np.uint64(1)
+WHITE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 
 
-def shingle_set(text: bytes, size: int, words: WordHashes) -> np.ndarray:
+def word_hashes(text: bytes) -> np.ndarray:
+    """A 64-bit hash of each word, A-Z lower-cased, from its bytes and their places in the word."""
+    chars = np.frombuffer(text.lower(), dtype=np.uint8)
+    inside = ~WHITE[chars]
+    edges = np.flatnonzero(np.diff(inside, prepend=False, append=False))
+    if not len(edges):
+        return np.zeros(0, dtype=np.uint64)
+    lengths = edges[1::2] - edges[::2]
+    starts = np.cumsum(lengths) - lengths
+    places = np.arange(lengths.sum()) - np.repeat(starts, lengths)
+    longest = int(lengths.max())
+    weights = PLACE_WEIGHTS if longest <= len(PLACE_WEIGHTS) else mixed(np.arange(1, longest + 1, dtype=np.uint64), 1) | np.uint64(1)
+    return mixed(np.add.reduceat(BYTE_WEIGHTS[chars[inside]] * weights[places], starts))
+
+
+def distinct(values: np.ndarray) -> np.ndarray:
+    values = np.sort(values)
+    return values[np.r_[True, values[1:] != values[:-1]]]
+
+
+def shingle_set(text: bytes, size: int) -> np.ndarray:
     """Sorted 64-bit hashes of the distinct runs of ``size`` words, A-Z lower-cased.
 
     A text of fewer words is one shingle; a text without words has none.
     """
-    found = text.lower().split()
-    if not found:
-        return np.zeros(0, dtype=np.uint64)
-    h = np.fromiter(map(words.__getitem__, found), dtype=np.uint64, count=len(found))
+    h = word_hashes(text)
+    if not len(h):
+        return h
     size = min(size, len(h))
     runs = np.full(len(h) - size + 1, size, dtype=np.uint64)
     for i in range(size):
-        runs = mixed(runs ^ h[i : len(h) - size + 1 + i])
-    return np.unique(runs)
+        runs *= MULTIPLIERS[0]
+        runs += h[i : len(h) - size + 1 + i]
+    return distinct(mixed(runs))
 
 
 def allowed_difference(sizes: int, percent: int) -> int:
@@ -143,11 +160,14 @@ def schemes(size: int, percent: int) -> tuple[Scheme, ...]:
     return tuple(s for s in found if s.segments)
 
 
-def signatures(shingles: np.ndarray, scheme: Scheme) -> np.ndarray:
-    """The entries under which a set is filed; the low byte is the scheme's number."""
-    segment = (mixed(shingles, 1) >> np.uint64(16)) % np.uint64(scheme.segments)
-    order = np.argsort(segment, kind="stable")
-    segment, parts = segment[order], mixed(shingles, 2)[order]
+def signatures(shingles: np.ndarray, parts: np.ndarray, scheme: Scheme) -> np.ndarray:
+    """The entries under which a set is filed; the low byte is the scheme's number.
+
+    ``shingles`` are sorted hashes, so the segments are stretches of them.
+    ``parts`` are second hashes of the same shingles, whose sum stands for a
+    segment's contents.
+    """
+    segment = ((shingles >> np.uint64(32)) * np.uint64(scheme.segments)) >> np.uint64(32)
     starts = np.flatnonzero(np.r_[True, segment[1:] != segment[:-1]])
     sizes = np.diff(np.r_[starts, len(segment)])
     sums, numbers = np.add.reduceat(parts, starts), segment[starts]
@@ -160,8 +180,9 @@ def signatures(shingles: np.ndarray, scheme: Scheme) -> np.ndarray:
     if weak > scheme.spare:
         empty = np.setdiff1d(np.arange(scheme.segments, dtype=np.uint64), numbers)
         contents, places = [*contents, np.zeros(len(empty), np.uint64)], [*places, empty]
-    entries = mixed(np.concatenate(contents) + mixed(np.concatenate(places) + np.uint64(scheme.number << 32), 3))
-    return np.unique((entries & ~np.uint64(SCHEME_BITS)) | np.uint64(scheme.number & SCHEME_BITS))
+    offsets = (np.concatenate(places) + np.uint64((scheme.number + 1) << 32)) * MULTIPLIERS[2]
+    entries = mixed(np.concatenate(contents) + offsets, 3)
+    return (entries & ~np.uint64(SCHEME_BITS)) | np.uint64(scheme.number & SCHEME_BITS)
 
 
 def sketch_bits(size: int) -> int:
@@ -171,7 +192,7 @@ def sketch_bits(size: int) -> int:
 def parity_sketch(shingles: np.ndarray) -> bytes:
     """For each cell of the universe, whether the set has an odd number of shingles in it."""
     bits = sketch_bits(len(shingles))
-    cells = mixed(shingles, 3) >> np.uint64(64 - bits.bit_length() + 1)
+    cells = shingles >> np.uint64(64 - bits.bit_length() + 1)
     odd = np.bincount(cells.astype(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(np.uint8)).tobytes()
 
@@ -192,14 +213,14 @@ def set_table(docs: DataFrame, size: int) -> DataFrame:
     """``doc_id``, hash of the text, number of shingles, id of the set, and a sketch with a set's first row of a task."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, seen = WordHashes(), set()
+        seen = set()
         schema = pa.schema(
             [("doc_id", pa.int64()), ("text_hash", pa.int64()), ("n", pa.int64()), ("node", pa.int64()), ("sketch", pa.binary())]
         )
         for batch in batches:
             rows = []
             for doc_id, text_hash, text in zip(batch.column(0).to_pylist(), batch.column(2).to_pylist(), utf8(batch)):
-                shingles = shingle_set(text, size, words)
+                shingles = shingle_set(text, size)
                 node = _set_id(shingles) if len(shingles) else None
                 new = node is not None and node not in seen
                 seen.add(node)
@@ -214,16 +235,17 @@ def entry_table(docs: DataFrame, size: int, percent: int) -> DataFrame:
     """``entry`` and ``node`` for every segment under which a set is filed; copies within a task count once."""
 
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, seen = WordHashes(), set()
+        seen = set()
         for batch in batches:
             entries, nodes = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
             for text in utf8(batch):
-                shingles = shingle_set(text, size, words)
+                shingles = shingle_set(text, size)
                 if not len(shingles) or (node := _set_id(shingles)) in seen:
                     continue
                 seen.add(node)
+                parts = mixed(shingles, 2)
                 for scheme in schemes(len(shingles), percent):
-                    entries.append(signatures(shingles, scheme))
+                    entries.append(signatures(shingles, parts, scheme))
                     nodes.append(np.full(len(entries[-1]), node))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.concatenate(entries).view(np.int64)), pa.array(np.concatenate(nodes))], names=["entry", "node"]
@@ -384,9 +406,8 @@ def shingles_of(docs: DataFrame, sets: DataFrame, nodes: DataFrame, size: int) -
     """``node`` and ``shingles`` for the given sets, each from one document that has it."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordHashes()
         for batch in batches:
-            found = [shingle_set(text, size, words).tobytes() for text in utf8(batch)]
+            found = [shingle_set(text, size).tobytes() for text in utf8(batch)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], names=["node", "shingles"])
 
     source = sets.join(nodes.select("node"), "node").groupBy("node").agg(F.max(F.struct("doc_id", "text_hash")).alias("s"))

@@ -24,7 +24,7 @@ BUCKETS = 1 << 14
 #: Ids of good documents that the trusted multinomial is estimated from, at most.
 TRUSTED_SAMPLE = 20_000
 #: Mean log ratio below which a text is unlike the trusted ones.
-THRESHOLD = -0.15
+THRESHOLD = -0.6
 SYMBOLS = b"#*$%&|<>"
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
