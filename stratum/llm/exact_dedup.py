@@ -21,8 +21,11 @@ from pyspark.sql import functions as F
 from stratum.llm.frames import free_name
 from stratum.sources.io import materialize, shared_dir, table_path
 
-STATE_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
+#: State on disk; its files take the room they need instead of being allocated ahead, as there are many small ones.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 PLACE = ("file_path", "row_index")
 
 
@@ -54,8 +57,9 @@ def update_state(spark: SparkSession, log_dir: str, state_dir: str) -> DataFrame
     One row for each digest: ``keeper`` (id and place of the row with the
     largest id) and ``group_size``.
     """
-    before = spark.conf.get(PROVIDER_KEY, None)
-    spark.conf.set(PROVIDER_KEY, STATE_PROVIDER)
+    before = {key: spark.conf.get(key, None) for key in STATE_SETTINGS}
+    for key, value in STATE_SETTINGS.items():
+        spark.conf.set(key, value)
     try:
         log = spark.readStream.schema(spark.read.parquet(log_dir).schema).parquet(log_dir)
         state = log.groupBy("digest").agg(
@@ -68,10 +72,11 @@ def update_state(spark: SparkSession, log_dir: str, state_dir: str) -> DataFrame
         query.awaitTermination()
         stored = spark.read.format("statestore").load(state_dir)
     finally:
-        if before is None:
-            spark.conf.unset(PROVIDER_KEY)
-        else:
-            spark.conf.set(PROVIDER_KEY, before)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
     return stored.select("key.digest", F.col("value.max").alias("keeper"), F.col("value.count").alias("group_size"))
 
 
