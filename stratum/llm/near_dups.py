@@ -36,8 +36,8 @@ from stratum.llm.frames import free_name, keyed_texts, rows_to_batch, utf8
 from stratum.sources.io import materialize, read_table
 
 BAND_GROWTH = 1.2
-#: Sets of one group that a block holds.
-BLOCK = 256
+#: Sets of one group that a block holds: sketches are small, shingles are not.
+SKETCH_BLOCK, EXACT_BLOCK = 1024, 256
 #: Sketches have two to four bits a shingle, up to this many.
 MAX_SKETCH_BITS = 1 << 14
 #: How many times the allowed difference a set may lie from the first of its entry to be grouped with it.
@@ -272,9 +272,9 @@ def _forest(linked: np.ndarray, left: list[int], right: list[int]) -> list[tuple
     return found
 
 
-def _in_blocks(groups: DataFrame) -> DataFrame:
+def _in_blocks(groups: DataFrame, block: int) -> DataFrame:
     """Rows of ``grp`` and ``node`` dealt to pairs of blocks, so that each two nodes of a group meet in one of them."""
-    sizes = groups.groupBy("grp").agg(F.ceil(F.count("*") / BLOCK).alias("blocks")).filter("blocks > 1")
+    sizes = groups.groupBy("grp").agg(F.ceil(F.count("*") / block).alias("blocks")).filter("blocks > 1")
     dealt = groups.join(sizes, "grp", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1).cast("long")))
     own = F.pmod(F.xxhash64("node"), "blocks")
     dealt = dealt.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
@@ -316,7 +316,7 @@ def sketch_links(groups: DataFrame, sketches: DataFrame, percent: int) -> DataFr
                 edges = []
         yield rows_to_batch(edges, EDGES)
 
-    cells = _in_blocks(groups).join(sketches, "node").select("grp", "i", "j", "own", "node", "n", "sketch")
+    cells = _in_blocks(groups, SKETCH_BLOCK).join(sketches, "node").select("grp", "i", "j", "own", "node", "n", "sketch")
     return cells.repartition("grp", "i", "j").sortWithinPartitions("grp", "i", "j").mapInArrow(compare, "a long, b long")
 
 
@@ -333,7 +333,7 @@ def exact_links(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 edges = _forest(100 * common >= percent * union, [r[4] for r in left], [r[4] for r in right])
                 yield rows_to_batch(edges, EDGES)
 
-    cells = _in_blocks(groups).join(sets, "node").select("grp", "i", "j", "own", "node", "shingles")
+    cells = _in_blocks(groups, EXACT_BLOCK).join(sets, "node").select("grp", "i", "j", "own", "node", "shingles")
     return cells.repartition("grp", "i", "j").sortWithinPartitions("grp", "i", "j").mapInArrow(verify, "a long, b long")
 
 
