@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import os
+from struct import pack
 
 WORD_VOCABULARY = "word_bpe_49k.json"
+#: The first character after the Latin letters whose composed form is their only one.
+LATIN_END = "\u0250"
 
 
 def vocabulary_path(folder: str | None = None, name: str = WORD_VOCABULARY) -> str:
@@ -27,7 +30,8 @@ class WordTokens(dict):
 
         super().__init__()
         self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.letters = ByteLevel(add_prefix_space=False, use_regex=False)
+        spelling = ByteLevel(add_prefix_space=False, use_regex=False)
+        self.spelt = {c: spelling.pre_tokenize_str(chr(c))[0][0] for c in range(0x80, ord(LATIN_END)) if chr(c).isalpha()}
         self.limit = limit
         apart, whole = self._full("ab") + self._full("cd,"), self._full(" ab \n\t cd, ")
         if apart != whole:
@@ -40,12 +44,11 @@ class WordTokens(dict):
         if len(self) >= self.limit:
             self.clear()
         word = piece.lower()
-        if word.isalpha() and max(word) < "ɐ":
-            if not word.isascii():
-                word = self.letters.pre_tokenize_str(word)[0][0]
+        if word.isalpha() and (word.isascii() or max(word) < LATIN_END):
+            word = word if word.isascii() else word.translate(self.spelt)
             ids = _packed([t.id for t in self.tokenizer.model.tokenize(word)])
-        elif piece[-1:] in (".", ",") and piece[:-1].isalpha() and max(piece) < "ɐ":
-            ids = self[piece[:-1]] + self._full(piece[-1])
+        elif piece[-1:] in (".", ",") and piece[:-1].isalpha():
+            ids = self[piece[:-1]] + self[piece[-1]]
         else:
             ids = self._full(piece)
         self[piece] = ids
@@ -57,7 +60,7 @@ class WordTokens(dict):
 
 
 def _packed(ids: list[int]) -> bytes:
-    return b"".join(i.to_bytes(4, "little") for i in ids)
+    return pack(f"<{len(ids)}I", *ids)
 
 
 def read_vocabulary(path: str) -> str:
