@@ -141,7 +141,7 @@ def expected_value(tree: dict) -> float:
 
 
 def tree_shap(
-    spark: SparkSession, trees: list[dict], rows: DataFrame, key: str, features: list[str], tasks: int = 16
+    spark: SparkSession, trees: list[dict], rows: DataFrame, key: str, features: list[str]
 ) -> DataFrame:
     """Mean over trees of Tree SHAP values for each distinct row of ``rows``: (key, feature, shap)."""
     pdf = rows.select(key, *features).toPandas()
@@ -161,7 +161,7 @@ def tree_shap(
                     }
                 )
 
-    ids = spark.range(n_trees).select(F.col("id").cast("int").alias("tree")).repartition(min(tasks, n_trees))
+    ids = spark.range(n_trees).select(F.col("id").cast("int").alias("tree")).repartition(n_trees)
     schema = f"{key} {rows.schema[key].dataType.simpleString()}, feature string, shap double"
     parts = ids.mapInPandas(run, schema)
     return parts.groupBy(key, "feature").agg((F.sum("shap") / F.lit(float(n_trees))).alias("shap"))

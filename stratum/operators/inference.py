@@ -492,6 +492,9 @@ def fit_gee_exchangeable(df: DataFrame, y: str, cluster: str, terms: list[Term],
         b, alpha = new_b, new_alpha
         if done:
             break
+    else:
+        clusters.unpersist()
+        raise ArithmeticError(f"the GEE fit did not converge in {max_iter} iterations")
     cs = c_of(alpha)
     bread = sum(a["xtx"] - cs[m] * a["sst"] for m, a in by_m.items())
     meat_parts = clusters.mapInPandas(lambda it: _cluster_meat(it, b, cs, p), "meat array<double>").collect()

@@ -2,8 +2,8 @@
 
 Splits and folds are exact per class and independent of partitioning: each
 row gets a seeded 64-bit hash of its id, rows are ranked by that hash
-within their class (bucketed running totals, no single-task window), and
-the first round(share x n_class) ranks are held out.
+within their class (in cells of the hash's high bits, so no window holds a
+whole class), and the first round(share x n_class) ranks are held out.
 """
 
 from __future__ import annotations
@@ -13,10 +13,13 @@ from collections.abc import Sequence
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .ranking import _join_small, running_totals
+from .ranking import _join_small
+
+# A hash is uniform, so its high bits cut any class into even cells.
+HASH_CELL_BITS = 12
 
 
 def one_hot_columns(levels: dict[str, list[str]]) -> list[tuple[str, Column]]:
@@ -36,9 +39,14 @@ def with_features(df: DataFrame, columns: list[tuple[str, Column]], vector: str
 
 def hash_rank(df: DataFrame, by: Sequence[str], id_col: str, seed: int) -> DataFrame:
     """1-based rank of each row within ``by`` by a seeded hash of its id (ties by id)."""
-    d = df.withColumn("__h", F.xxhash64(F.lit(seed), F.col(id_col))).withColumn("__one", F.lit(1))
-    ranked = running_totals(d, list(by), "__h", ["__one"], tiebreak=[id_col, "__h"])
-    return ranked.withColumnRenamed("cum___one", "__rank").drop("__one")
+    hashed = F.xxhash64(F.lit(seed), F.col(id_col))
+    d = df.withColumns({"__h": hashed, "__cell": F.shiftright(hashed, 64 - HASH_CELL_BITS)})
+    earlier = Window.partitionBy(*by).orderBy("__cell").rowsBetween(Window.unboundedPreceding, -1)
+    cells = d.groupBy(*by, "__cell").agg(F.count(F.lit(1)).alias("__n"))
+    before = cells.select(*by, "__cell", F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__before"))
+    ranked = d.withColumn("__rank", F.row_number().over(Window.partitionBy(*by, "__cell").orderBy("__h", id_col)))
+    placed = _join_small(ranked, F.broadcast(before), [*by, "__cell"])  # a row for each class and cell at most
+    return placed.withColumn("__rank", F.col("__rank") + F.col("__before")).drop("__before", "__cell")
 
 
 def stratified_split(df: DataFrame, label: str, id_col: str, test_share: float, seed: int) -> DataFrame:
@@ -126,19 +134,18 @@ def fit_random_forest(train: DataFrame, features: list[str], label: str, seed: i
     return rf.fit(d)
 
 
-# Boosting presets: trees, depth, learning rate, row and feature sampling, positive weighting.
+# Boosting presets: trees, depth, learning rate, row and feature sampling.
 BOOSTING_PRESETS = {
-    "boosted_depth4": {"maxIter": 300, "maxDepth": 4, "stepSize": 0.05, "subsamplingRate": 0.8, "featureSubsetStrategy": "0.8", "weighted": False},
-    "boosted_leaves31": {"maxIter": 400, "maxDepth": 4, "stepSize": 0.05, "subsamplingRate": 1.0, "featureSubsetStrategy": "all", "weighted": True},
+    "boosted_depth4": {"maxIter": 300, "maxDepth": 4, "stepSize": 0.05, "subsamplingRate": 0.8, "featureSubsetStrategy": "0.8"},
+    "boosted_leaves31": {"maxIter": 400, "maxDepth": 4, "stepSize": 0.05, "subsamplingRate": 1.0, "featureSubsetStrategy": "all"},
 }
 
 
 def fit_boosted_trees(train: DataFrame, features: list[str], label: str, preset: str, seed: int = 42):
-    """Gradient-boosted trees by preset; 'boosted_leaves31' weights positives by negatives / positives."""
-    cfg = dict(BOOSTING_PRESETS[preset])
-    weighted = cfg.pop("weighted")
-    d = with_weight(train, label, "ratio") if weighted else train.withColumn("weight", F.lit(1.0))
-    d = VectorAssembler(inputCols=features, outputCol="features").transform(d).persist()
+    """Gradient-boosted trees by preset, positives weighted by negatives / positives."""
+    cfg = BOOSTING_PRESETS[preset]
+    weighted = with_weight(train, label, "ratio")
+    d = VectorAssembler(inputCols=features, outputCol="features").transform(weighted).persist()
     gbt = GBTClassifier(featuresCol="features", labelCol=label, weightCol="weight", seed=seed, **cfg)
     return gbt.fit(d)
 

@@ -135,7 +135,8 @@ def histogram_integer(df: DataFrame, x: str, lo: int, hi: int) -> DataFrame:
     """Counts per integer value lo..hi, empty bins included; pct of non-NULL values."""
     spark = df.sparkSession
     grid = spark.range(lo, hi + 1).select(F.col("id").cast("int").alias("score"))
-    counts = df.where(F.col(x).isNotNull()).groupBy(F.col(x).cast("int").alias("score")).agg(
+    whole = df.where(F.col(x) == F.floor(F.col(x)))
+    counts = whole.groupBy(F.col(x).cast("int").alias("score")).agg(
         F.count(F.lit(1)).alias("n")
     )
     total = df.agg(F.count(F.col(x)).alias("__total"))

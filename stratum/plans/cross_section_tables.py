@@ -373,7 +373,7 @@ def apply_filters(df: DataFrame, spec: dict[str, list]) -> DataFrame:
 
 def dashboard_group_estimate(spark: SparkSession, data_dir: str, spec: dict[str, list] | None = None) -> DataFrame:
     """Filtered weighted mean distress by risk band and sex, with unweighted bases."""
-    cs = apply_filters(decoded_cross_section(spark, data_dir), spec or DASHBOARD_FILTER)
+    cs = apply_filters(decoded_cross_section(spark, data_dir), DASHBOARD_FILTER if spec is None else spec)
     cs = cs.where(F.col("pgsi_category").isNotNull() & F.col("sex").isNotNull())
     return weighted_mean(cs, "ghq12_score", "weight", ["pgsi_category", "sex"]).select(
         "pgsi_category", "sex", "n_unweighted", "weight_sum", "n_bad_weight", "mean_weighted", "mean_unweighted"

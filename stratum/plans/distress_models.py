@@ -32,7 +32,7 @@ from ..operators.inference import (
 from ..functions.stats import norm_two_sided
 from ..sources.io import materialize, write_csv
 from .cross_section import decoded_cross_section
-from .harmonised import harmonised_frame, zscore_within
+from .harmonised import harmonise_cross_section, harmonised_frame, zscore_within
 
 INCOME_LEVELS = [*QUINTILE_LEVELS, MISSING]
 TERM_ORDER = ["sex", "age", "income", "pgsi_score", "pgsi_score:sex", "pgsi_score:income"]
@@ -60,7 +60,7 @@ def kruskal_wallis_distress(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def regression_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distress regression's rows, materialised once: levels and both fit passes read them."""
-    h = harmonised_frame(spark, data_dir).where(F.col("dataset") == "HSE")
+    h = harmonise_cross_section(decoded_cross_section(spark, data_dir))
     return materialize(h.where(
         F.col("ghq12_score").isNotNull()
         & F.col("pgsi_score").isNotNull()

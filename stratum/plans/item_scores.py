@@ -50,8 +50,8 @@ SCORED_COLUMNS = [
 
 
 def scale_score(items: list[str], lo: float, hi: float, fallback: str, fallback_max: float) -> F.Column:
-    """Sum of the answered items; when none is answered, the stored score if within 0..fallback_max."""
-    cleaned = [clean_item(c, lo, hi) for c in items]
+    """Sum of the answered items (whole numbers only); when none is answered, the stored score if within 0..fallback_max."""
+    cleaned = [F.when(clean_item(c, lo, hi) % 1 == 0, clean_item(c, lo, hi)) for c in items]
     answered = sum((c.isNotNull().cast("int") for c in cleaned), F.lit(0))
     total = sum((F.coalesce(c, F.lit(0.0)) for c in cleaned), F.lit(0.0))
     stored = clean_item(fallback, 0, fallback_max)
@@ -63,10 +63,11 @@ def score_items(raw: DataFrame) -> DataFrame:
     require_columns(df, ["seriala", "hseyr", "sex", *GHQ_ITEMS, *PGSI_ITEMS, "ghq12scr", "pgsisc"], source=ITEM_TABLE)
     ghq = scale_score(GHQ_ITEMS, 0, 1, "ghq12scr", 12)
     pgsi = scale_score(PGSI_ITEMS, 0, 3, "pgsisc", 27)
+    sex = normalize_token("sex")
     scored = df.select(
         F.col("seriala").cast("bigint").alias("participant_id"),
         F.col("hseyr").cast("int").alias("survey_year"),
-        sex_or_null(normalize_token("sex")).alias("sex"),
+        sex_or_null(F.when(~sex.contains("."), sex)).alias("sex"),
         ghq.alias("ghq12_score"),
         pgsi.alias("pgsi_score"),
     )

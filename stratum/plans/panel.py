@@ -132,10 +132,8 @@ def decode_wave(std: DataFrame) -> DataFrame:
 def earliest_interview(df: DataFrame, keys: list[str]) -> DataFrame:
     """One row per key: the row with the earliest ``istrtdat`` (equal times are identical rows)."""
     others = [c for c in df.columns if c not in keys and c != "istrtdat"]
-    best = F.min(F.struct(F.col("istrtdat"), *[F.col(c) for c in others])).alias("__best")
-    return df.groupBy(*keys).agg(best).select(
-        *keys, F.col("__best.istrtdat").alias("istrtdat"), *[F.col(f"__best.{c}").alias(c) for c in others]
-    )
+    first = [F.min_by(c, "istrtdat").alias(c) for c in others]
+    return df.groupBy(*keys).agg(F.min("istrtdat").alias("istrtdat"), *first)
 
 
 def stack_waves(frames: list[DataFrame]) -> DataFrame:

@@ -13,7 +13,6 @@ rest of the session so that evaluation and explanation jobs reuse one fit.
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -23,7 +22,7 @@ from ..functions.harmonise import AGE_BAND_LEVELS, MISSING, QUINTILE_LEVELS
 from ..operators import evaluate as ev
 from ..operators import explain as ex
 from ..operators import models as md
-from ..sources.io import shared_dir, write_parquet
+from ..sources.io import _fs, shared_dir, table_path, write_parquet
 from .cross_section import decoded_cross_section
 from .harmonised import harmonise_cross_section
 
@@ -89,7 +88,10 @@ class Prepared:
 
 
 def _key(spark: SparkSession, data_dir: str, kind: str) -> tuple:
-    return (spark.sparkContext.applicationId, os.path.abspath(data_dir), kind)
+    """Names the data as it is now: other files, or changed ones, make another key."""
+    fs, path = _fs(spark, table_path(data_dir, "hse_respondents"))
+    files = tuple((f.getPath().toString(), f.getLen(), f.getModificationTime()) for f in fs.listStatus(path))
+    return (spark.sparkContext.applicationId, files, kind)
 
 
 def prepared(spark: SparkSession, data_dir: str) -> Prepared:

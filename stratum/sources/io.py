@@ -70,6 +70,7 @@ def _fs(spark: SparkSession, path: str):
 def _publish(spark: SparkSession, staging: str, target: str, run_id: str) -> None:
     fs, tpath = _fs(spark, target)
     _, spath = _fs(spark, staging)
+    previous = None
     if fs.exists(tpath):
         previous = spark._jvm.org.apache.hadoop.fs.Path(f"{target.rstrip('/')}.previous-{run_id}")
         if not fs.rename(tpath, previous):
@@ -78,6 +79,8 @@ def _publish(spark: SparkSession, staging: str, target: str, run_id: str) -> Non
     if parent is not None and not fs.exists(parent):
         fs.mkdirs(parent)
     if not fs.rename(spath, tpath):
+        if previous is not None:
+            fs.rename(previous, tpath)
         raise OSError(f"could not publish {staging} to {target}")
 
 

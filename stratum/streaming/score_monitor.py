@@ -21,14 +21,10 @@ from .tables import read_snapshot, upsert_snapshot
 RESULT_SCHEMA = "model string, day date, n_rows bigint, n_flagged bigint, mean_score double, pos_rate double"
 
 
-def score_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+def score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of the tables named ``risk_scores*.parquet``, each one file or a folder of part files."""
     schema = spark.read.parquet(f"{data_dir.rstrip('/')}/risk_scores.parquet").schema
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", "risk_scores*.parquet")
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(data_dir)
-    )
+    return spark.readStream.schema(schema).parquet(f"{data_dir.rstrip('/')}/risk_scores*.parquet")
 
 
 def day_totals(scores: DataFrame) -> DataFrame:

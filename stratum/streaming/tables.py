@@ -38,6 +38,7 @@ def upsert_snapshot(batch: DataFrame, epoch: int, table_dir: str, keys: Sequence
     if fs.exists(tpath):
         return
     prev_path = latest_snapshot(spark, table_dir)
+    batch = batch.persist()  # read twice below; its stateful aggregation must run once
     if prev_path is None:
         merged = batch
     else:
@@ -46,7 +47,10 @@ def upsert_snapshot(batch: DataFrame, epoch: int, table_dir: str, keys: Sequence
             merged = prev.join(batch.select(*keys), list(keys), "left_anti").unionByName(batch)
         else:
             merged = keep(prev.unionByName(batch))
-    write_parquet(merged, target)
+    try:
+        write_parquet(merged, target)
+    finally:
+        batch.unpersist()
 
 
 def read_snapshot(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:

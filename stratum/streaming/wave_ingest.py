@@ -29,13 +29,13 @@ KEYS = ["participant_id", "wave"]
 
 
 def wave_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows of files named ``<wave table>*.parquet`` in ``data_dir`` as they arrive, with shared names."""
+    """Rows of tables named ``<wave table>*.parquet`` (files or folders of part files) as they arrive, with shared names."""
     streams = []
     codes = list(PANEL_MISSING_CODES)
     for w in WAVES:
         p = w.prefix
         schema = spark.read.parquet(f"{data_dir.rstrip('/')}/{w.table}.parquet").schema
-        s = spark.readStream.schema(schema).option("pathGlobFilter", f"{w.table}*.parquet").parquet(data_dir)
+        s = spark.readStream.schema(schema).parquet(f"{data_dir.rstrip('/')}/{w.table}*.parquet")
         streams.append(
             s.select(
                 F.col("pidp").cast("bigint").alias("participant_id"),
