@@ -77,7 +77,8 @@ def duckdb_rows(sql: str, directory: str):
     return cols, cur.fetchall()
 
 
-def _norm(v):
+def _norm(v, digits=6):
+    """A value both engines agree on; floats are rounded only where they serve as keys."""
     import datetime as _dt
 
     if isinstance(v, _dt.datetime) and v.tzinfo is not None:
@@ -85,9 +86,9 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 6)
+        return v if digits is None else round(v, digits)
     if hasattr(v, "item") and not isinstance(v, (str, bytes)):
-        return _norm(v.item())
+        return _norm(v.item(), digits)
     return v
 
 
@@ -111,4 +112,4 @@ def assert_matches_sql(df, sql: str, directory: str, keys: list[str], rel: float
     for key, row in actual.items():
         exp = expected[key]
         for c in cols:
-            assert _close(_norm(row[c]), _norm(exp[c]), rel=rel), (key, c, row[c], exp[c])
+            assert _close(_norm(row[c], None), _norm(exp[c], None), rel=rel), (key, c, row[c], exp[c])

@@ -56,6 +56,9 @@ CASES = [
     ("risk_evaluation", "subgroup_recall", "SUBGROUP_RECALL_SQL", "model,attribute,group_value"),
     ("risk_evaluation", "audit_risk_model", "AUDIT_RISK_MODEL_SQL", "model,attribute,group_value"),
     ("risk_evaluation", "fairness_gaps", "FAIRNESS_GAPS_SQL", "model,attribute,metric"),
+    ("group_tables", "weighted_level_frequencies", "WEIGHTED_LEVEL_FREQUENCIES_SQL", "variable,level"),
+    ("group_tables", "panel_transition_table", "PANEL_TRANSITION_TABLE_SQL", "wave_from,band_from,band_to"),
+    ("group_tables", "subgroup_calibration", "SUBGROUP_CALIBRATION_SQL", "model,attribute,group_value,bin"),
     ("quality", "missing_summary", "MISSING_SUMMARY_SQL", "column_name"),
     ("quality", "duplicate_report", "DUPLICATE_REPORT_SQL", "table_name"),
     ("quality", "domain_violations", "DOMAIN_VIOLATIONS_SQL", "column_name"),
