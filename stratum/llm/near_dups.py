@@ -13,13 +13,14 @@ need not be filed.
 
 Sets filed together are compared by parity sketches, whose distance never
 exceeds the true one. What passes is verified on the shingles themselves. No
-step lists the pairs of a group: groups are compared in blocks, and each block
-reports only the links that connect it.
+step lists the pairs of a group: each block of a group is compared in itself
+and reports only the links that connect it, and only sets that are still loose
+then meet the other blocks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from hashlib import blake2b
@@ -28,7 +29,7 @@ from math import exp
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stratum.llm.components import connected_components
@@ -254,36 +255,26 @@ def entry_table(docs: DataFrame, size: int, percent: int) -> DataFrame:
     return keyed_texts(docs).mapInArrow(file, "entry long, node long")
 
 
-def _forest(linked: np.ndarray, left: list[int], right: list[int]) -> list[tuple[int, int]]:
-    """Links that connect what a matrix of links connects."""
-    root: dict[int, int] = {}
+EDGES = pa.schema([("grp", pa.int64()), ("a", pa.int64()), ("b", pa.int64())])
+#: Says for two lists of sets, each the row that describes it: which of the first are linked with which of the second.
+Compare = Callable[[list[tuple], list[tuple]], np.ndarray]
 
-    def find(x: int) -> int:
-        while root.setdefault(x, x) != x:
-            root[x] = x = root[root[x]]
-        return x
 
+def _connect(linked: np.ndarray) -> tuple[np.ndarray, list[tuple[int, int]]]:
+    """Each row's component, which is its first row, and a pair of the two for every other row, of a symmetric matrix."""
+    component = np.full(len(linked), -1)
     found = []
-    for i, j in zip(*(k.tolist() for k in np.nonzero(linked))):
-        a, b = find(left[i]), find(right[j])
-        if a != b:
-            root[max(a, b)] = min(a, b)
-            found.append((left[i], right[j]))
-    return found
-
-
-def _in_blocks(groups: DataFrame, block: int) -> DataFrame:
-    """Rows of ``grp`` and ``node`` dealt to pairs of blocks, so that each two nodes of a group meet in one of them."""
-    sizes = groups.groupBy("grp").agg(F.ceil(F.count("*") / block).alias("blocks")).filter("blocks > 1")
-    dealt = groups.join(sizes, "grp", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1).cast("long")))
-    own = F.pmod(F.xxhash64("node"), "blocks")
-    dealt = dealt.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-    return dealt.select("grp", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "node")
-
-
-def _sides(rows: list[tuple], i: int, j: int) -> tuple[list[tuple], list[tuple]]:
-    """The two blocks of a cell; within one block they are the same rows."""
-    return [r for r in rows if r[3] == i], [r for r in rows if r[3] == j]
+    for start in range(len(linked)):
+        if component[start] < 0:
+            component[start] = start
+            reached = [start]
+            while reached:
+                at = reached.pop()
+                new = np.flatnonzero(linked[at] & (component < 0)).tolist()
+                component[new] = start
+                found += [(start, n) for n in new]
+                reached += new
+    return component, found
 
 
 def _cells(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, list[tuple]]]:
@@ -293,48 +284,91 @@ def _cells(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, list[tupl
         yield cell, list(found)
 
 
-EDGES = pa.schema([("a", pa.int64()), ("b", pa.int64())])
+def _within_block(compare: Compare, first: int | None, rows: list[tuple]) -> Iterator[tuple[int, int | None]]:
+    """Pairs that connect what is linked in a block; with null for ``b``, the sets not connected to the group's first one."""
+    sets = sorted(r[4:] for r in rows)
+    component, links = _connect(compare(sets, sets))
+    yield from ((sets[i][0], sets[j][0]) for i, j in links)
+    if first is not None:
+        start = next(i for i, s in enumerate(sets) if s[0] == first)
+        yield from ((sets[i][0], None) for i in np.flatnonzero(component != component[start]))
+
+
+def _across_blocks(compare: Compare, _: int, rows: list[tuple]) -> Iterator[tuple[int, int]]:
+    """Pairs that connect the loose sets of one block with the sets of another that they are linked with."""
+    loose, others = [r[4:] for r in rows if r[3]], [r[4:] for r in rows if not r[3]]
+    if loose and others:
+        linked = np.zeros((len(rows), len(rows)), dtype=bool)
+        linked[: len(loose), len(loose) :] = compare(loose, others)
+        sets = loose + others
+        yield from ((sets[i][0], sets[j][0]) for i, j in _connect(linked | linked.T)[1])
+
+
+def links_within(groups: DataFrame, sets: DataFrame, compare: Compare, block: int) -> DataFrame:
+    """Pairs ``a``, ``b`` that connect, in each group, the sets that ``compare`` links there, directly or through others.
+
+    A large group is cut into blocks, and each is compared in itself together
+    with the group's first set. That connects near copies of one text, so a
+    group of them takes work in proportion to its size. Only sets that are not
+    connected to the first one by then meet all the rest of their group.
+    """
+    sizes = groups.groupBy("grp").agg(F.ceil(F.count("*") / block).alias("blocks"), F.min("node").alias("first"))
+    sized = groups.join(sizes.filter("blocks > 1"), "grp", "left")
+    one, every = F.lit(0).cast("long"), F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
+    own = F.coalesce(F.pmod(F.xxhash64("node"), "blocks"), one)
+    dealt = sized.withColumn("i", F.explode(F.when(F.col("node") == F.col("first"), every).otherwise(F.array(own))))
+
+    def compared(cells: DataFrame, j: str, loose: Column, how: Callable) -> DataFrame:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            edges: list[tuple] = []
+            for (grp, _, number), found in _cells(batches):
+                edges += [(grp, a, b) for a, b in how(compare, number, found)]
+                if len(edges) > 100_000:
+                    yield rows_to_batch(edges, EDGES)
+                    edges = []
+            yield rows_to_batch(edges, EDGES)
+
+        rows = cells.withColumn("loose", loose).join(sets, "node").select("grp", "i", j, "loose", *sets.columns)
+        rows = rows.repartition("grp", "i", j).sortWithinPartitions("grp", "i", j)
+        return rows.mapInArrow(run, "grp long, a long, b long")
+
+    inner = materialize(compared(dealt, "first", F.lit(False), _within_block))
+    loose = inner.filter("b IS NULL").select("grp", F.col("a").alias("node")).distinct()
+    rows_of = loose.groupBy("grp").agg(F.ceil(F.count("*") / block).alias("parts"))
+    large = sized.filter("blocks > 1").join(rows_of, "grp").withColumns({"part": F.pmod(F.xxhash64("node"), "parts"), "own": own})
+    apart = large.join(loose, ["grp", "node"], "left_semi").select(
+        "grp", "node", F.col("part").alias("i"), F.explode(every).alias("j"), F.lit(True).alias("loose")
+    )
+    rest = large.select(
+        "grp", "node", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("i"), F.col("own").alias("j"),
+        F.lit(False).alias("loose"),
+    )
+    outer = compared(apart.unionByName(rest), "j", F.col("loose"), _across_blocks)
+    return inner.filter("b IS NOT NULL").unionByName(outer).select("a", "b")
 
 
 def sketch_links(groups: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
-    """Links within groups that the sketches cannot rule out, as far as they connect new sets."""
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        edges: list[tuple[int, int]] = []
-        for (_, i, j), rows in _cells(batches):
-            left, right = _sides(rows, i, j)
-            if not left or not right:
-                continue
-            bits = min(len(r[6]) for r in rows) * 8
-            a, b = (np.stack([folded(r[6], bits) for r in side]) for side in (left, right))
-            sizes = np.add.outer([r[5] for r in left], [r[5] for r in right])
-            apart = np.stack([np.bitwise_count(row ^ b).sum(axis=1, dtype=np.int64) for row in a])
-            linked = apart <= sizes * (100 - percent) // (100 + percent)
-            edges += _forest(linked, [r[4] for r in left], [r[4] for r in right])
-            if len(edges) > 100_000:
-                yield rows_to_batch(edges, EDGES)
-                edges = []
-        yield rows_to_batch(edges, EDGES)
-
-    cells = _in_blocks(groups, SKETCH_BLOCK).join(sketches, "node").select("grp", "i", "j", "own", "node", "n", "sketch")
-    return cells.repartition("grp", "i", "j").sortWithinPartitions("grp", "i", "j").mapInArrow(compare, "a long, b long")
+    """Pairs that connect the sets of a group whose links the sketches cannot rule out."""
+
+    def compare(left: list[tuple], right: list[tuple]) -> np.ndarray:
+        bits = min(len(sketch) for _, _, sketch in left + right) * 8
+        a, b = (np.stack([folded(sketch, bits) for _, _, sketch in side]) for side in (left, right))
+        sizes = np.add.outer([n for _, n, _ in left], [n for _, n, _ in right])
+        apart = np.stack([np.bitwise_count(row ^ b).sum(axis=1, dtype=np.int64) for row in a])
+        return apart <= sizes * (100 - percent) // (100 + percent)
+
+    return links_within(groups, sketches.select("node", "n", "sketch"), compare, SKETCH_BLOCK)
 
 
 def exact_links(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Verified links within groups, as far as they connect new sets. ``sets``: ``node`` and its ``shingles``."""
+    """Pairs that connect the sets of a group by verified links. ``sets``: ``node`` and its ``shingles``."""
 
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for (_, i, j), rows in _cells(batches):
-            left, right = _sides(rows, i, j)
-            if left and right:
-                a, b = ([np.frombuffer(r[5], dtype=np.uint64) for r in side] for side in (left, right))
-                common = intersections(a, b)
-                union = np.add.outer([len(x) for x in a], [len(x) for x in b]) - common
-                edges = _forest(100 * common >= percent * union, [r[4] for r in left], [r[4] for r in right])
-                yield rows_to_batch(edges, EDGES)
+    def compare(left: list[tuple], right: list[tuple]) -> np.ndarray:
+        a, b = ([np.frombuffer(shingles, dtype=np.uint64) for _, shingles in side] for side in (left, right))
+        common = intersections(a, b)
+        return 100 * common >= percent * (np.add.outer([len(x) for x in a], [len(x) for x in b]) - common)
 
-    cells = _in_blocks(groups, EXACT_BLOCK).join(sets, "node").select("grp", "i", "j", "own", "node", "shingles")
-    return cells.repartition("grp", "i", "j").sortWithinPartitions("grp", "i", "j").mapInArrow(verify, "a long, b long")
+    return links_within(groups, sets.select("node", "shingles"), compare, EXACT_BLOCK)
 
 
 def intersections(a: list[np.ndarray], b: list[np.ndarray], width: int = 8192) -> np.ndarray:
@@ -430,9 +464,9 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     """
     sets = materialize(set_table(docs, size))
     sketches = materialize(sets.filter("sketch IS NOT NULL").select("node", "n", "sketch").dropDuplicates(["node"]))
-    groups = comparison_groups(entry_table(docs, size, percent), sketches, percent)
+    groups = materialize(comparison_groups(entry_table(docs, size, percent), sketches, percent))
     possible = connected_components(sketch_links(groups, sketches, percent)).withColumnRenamed("component", "grp")
-    links = exact_links(possible, shingles_of(docs, sets, possible, size), percent)
+    links = exact_links(possible, materialize(shingles_of(docs, sets, possible, size)), percent)
     labelled = sets.join(connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = labelled.filter("node IS NOT NULL").groupBy("component").agg(F.min("doc_id").alias("smallest"))
     return labelled.join(smallest, "component", "left").select(

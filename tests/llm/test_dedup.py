@@ -97,6 +97,16 @@ def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
     assert [r.doc_id for r in nd.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string"), 4, 85).collect()] == [0]
 
 
+def test_sets_left_loose_by_their_block_meet_the_rest(spark, monkeypatch):
+    """A chain of texts, each near the next ones only, in a group of many small blocks."""
+    monkeypatch.setattr(nd, "SKETCH_BLOCK", 4)
+    monkeypatch.setattr(nd, "EXACT_BLOCK", 4)
+    words = [f"w{i}" for i in range(200)]
+    rows = [(i, " ".join([*(f"x{j}" for j in range(3 * i)), *words[3 * i :]])) for i in range(40)]
+    found = nd.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 4, 85).collect()
+    assert {r.doc_id: r.component_id for r in found} == brute_force(rows, 4, 85) == {i: 0 for i in range(40)}
+
+
 def test_near_duplicates_of_odd_rows(spark):
     found = nd.near_duplicates(stored(spark, ODD), 5, 80)
     assert sorted((r.doc_id or -1, r.component_id) for r in found.collect()) == [(-1, 1), (1, 1), (2, 1), (3, 3), (4, 4), (5, 5), (6, 6), (7, 7), (7, 7)]
