@@ -9,6 +9,7 @@ are seeded by the document's id, so a document is always cut the same way.
 
 from __future__ import annotations
 
+import gc
 import zlib
 from collections.abc import Callable, Iterator
 from math import exp
@@ -30,15 +31,20 @@ WRITTEN_SPACE_MARK = "\ud800"
 SHARPNESS = 0.0005
 #: What each further piece costs, so that cuts into few pieces are likelier.
 PIECE_COST = 4.0
+#: Characters of a word whose smallest weight, exp(-24) for each, is still a normal number.
+SHORT = 24
+#: Weight of all ways that end with a piece, the piece's start, and its ids, last first.
+Step = tuple[float, int, tuple[int, ...]]
+Lattice = tuple[list[float], list[list[Step]]]
 
 
 class PieceLattice(dict):
-    """For each word, the pieces that can end at each place: (share of the weight so far, start, piece ids, last first).
+    """For each word, the total weight of each place and the pieces that can end there.
 
     Words of up to ``kept`` characters, which recur most, are remembered, ``limit`` of them at most.
     """
 
-    def __init__(self, model: bytes, limit: int = 60_000, kept: int = 9):
+    def __init__(self, model: bytes, limit: int = 100_000, kept: int = 9):
         from ahocorasick import Automaton
         from sentencepiece import SentencePieceProcessor
 
@@ -57,34 +63,43 @@ class PieceLattice(dict):
                 self.texts[i] = piece.replace(SPACE, " ").encode()
                 self.longest = max(self.longest, len(piece))
         self.pieces.make_automaton()
+        self.singles = frozenset(piece for piece in self.pieces if len(piece) == 1)
 
-    def __missing__(self, word: str) -> list[list[tuple[float, int, tuple[int, ...]]]]:
+    def __missing__(self, word: str) -> Lattice:
         if len(self) >= self.limit:
             self.clear()
+        lattice = self._short(word) if len(word) <= SHORT and self.singles.issuperset(word) else self._any(word)
+        if len(word) <= self.kept:
+            self[word] = lattice
+        return lattice
+
+    def _short(self, word: str) -> Lattice:
+        """The forward pass for a word whose characters are all pieces, too short for its weights to vanish."""
+        total = [1.0] + [0.0] * len(word)
+        steps: list[list[Step]] = [[] for _ in total]
+        for last, (size, own, ids) in self.pieces.iter(word):
+            start = last + 1 - size
+            weight = total[start] * own
+            total[last + 1] += weight
+            steps[last + 1].append((weight, start, ids))
+        return total, steps
+
+    def _any(self, word: str) -> Lattice:
+        """The forward pass for any word; characters that no piece ends with are spelt as bytes."""
         ends: list[list] = [[] for _ in range(len(word) + 1)]
         for last, piece in self.pieces.iter(word):
             ends[last + 1].append(piece)
-        total, steps = [1.0], [()]
+        sums, total, steps = [1.0], [1.0], [[]]
         for end in range(1, len(word) + 1):
             options = ends[end] or [self._spelt(word[end - 1])]
-            if len(options) == 1:
-                size, own, ids = options[0]
-                weight = total[end - size] * own
-                steps.append(((1.0, end - size, ids),))
-            else:
-                weight = sum([total[end - size] * own for size, own, _ in options])
-                found, share = [], 0.0
-                for size, own, ids in options:
-                    share += total[end - size] * own / weight
-                    found.append((share, end - size, ids))
-                steps.append(found)
+            steps.append([(total[end - size] * own, end - size, ids) for size, own, ids in options])
+            weight = sum([w for w, _, _ in steps[end]])
+            sums.append(weight)
             total.append(weight)
             if weight < 1e-100:  # only ratios matter, so a long word is kept in range
                 for i in range(max(0, end - self.longest), end + 1):
                     total[i] *= 1e100
-        if len(word) <= self.kept:
-            self[word] = steps
-        return steps
+        return sums, steps
 
     def _spelt(self, char: str) -> tuple[int, float, tuple[int, ...]]:
         """A character that no piece ends with, as its bytes."""
@@ -95,13 +110,14 @@ class PieceLattice(dict):
         """Piece ids of a text, one of its segmentations drawn by its weight."""
         ids: list[int] = []
         for word in reversed(words_of(text.replace(SPACE, WRITTEN_SPACE_MARK))):
-            steps, at = self[word], len(word)
+            (total, steps), at = self[word], len(word)
             while at:
                 options = steps[at]
                 if len(options) > 1:
-                    drawn = draw()
-                    for share, at, piece in options:
-                        if drawn < share:
+                    drawn = draw() * total[at]
+                    for weight, at, piece in options:
+                        drawn -= weight
+                        if drawn < 0:
                             break
                 else:
                     _, at, piece = options[0]
@@ -129,6 +145,7 @@ def sample_pieces(docs: DataFrame, model: bytes, seed: int = 0) -> DataFrame:
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattice = PieceLattice(model)
+        gc.disable()  # lattices hold no cycles, and searching them for some takes longer than building them
         for batch in batches:
             found, sizes, sums, exact = [], [], [], []
             for doc_id, text in zip(batch.column(0).to_pylist(), texts(batch)):
@@ -144,6 +161,7 @@ def sample_pieces(docs: DataFrame, model: bytes, seed: int = 0) -> DataFrame:
                 [batch.column(0), pa.ListArray.from_arrays(offsets, values), pa.array(sizes, pa.int64()), pa.array(sums, pa.int64()), pa.array(exact, pa.bool_())],
                 names=["doc_id", "ids", "n_pieces", "ids_crc32", "lossless"],
             )
+        gc.enable()
 
     return keyed_texts(docs).mapInArrow(sample, "doc_id long, ids array<int>, n_pieces long, ids_crc32 long, lossless boolean")
 
