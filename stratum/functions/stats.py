@@ -1,234 +1,80 @@
 """Distribution tails for final test statistics.
 
-Only scalar statistics reach these helpers (one value per test or per
-coefficient), so they are plain Python. ``pvalue_column`` wraps them as
-vectorised pandas UDFs so a result DataFrame stays lazy.
+The normal and chi-square tails also come as columns, so a result DataFrame
+stays lazy. Student's t and F tails belong to fitted models, whose few
+statistics are on Spark's driver; the mathematics library that ships with
+Spark computes them there.
 """
 
 from __future__ import annotations
 
 import math
 
-import numpy as np
 import pandas as pd
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-_EPS = 1e-15
-_FPMIN = 1e-300
-
-
-def norm_sf(z: float) -> float:
-    """Upper tail of the standard normal."""
-    return 0.5 * math.erfc(z / math.sqrt(2.0))
-
 
 def norm_two_sided(z: float) -> float:
+    """Two-sided p-value of the standard normal."""
     return math.erfc(abs(z) / math.sqrt(2.0))
 
 
-def _gamma_series(a: float, x: float) -> float:
-    # Lower regularised incomplete gamma P(a, x) by its power series.
-    ap, total, delta = a, 1.0 / a, 1.0 / a
-    for _ in range(10000):
-        ap += 1.0
-        delta *= x / ap
-        total += delta
-        if abs(delta) < abs(total) * _EPS:
-            break
-    return total * math.exp(-x + a * math.log(x) - math.lgamma(a))
-
-
-def _gamma_cf(a: float, x: float) -> float:
-    # Upper regularised incomplete gamma Q(a, x) by Lentz's continued fraction.
-    b = x + 1.0 - a
-    c = 1.0 / _FPMIN
-    d = 1.0 / b
-    h = d
-    for i in range(1, 10000):
-        an = -i * (i - a)
-        b += 2.0
-        d = an * d + b
-        if abs(d) < _FPMIN:
-            d = _FPMIN
-        c = b + an / c
-        if abs(c) < _FPMIN:
-            c = _FPMIN
-        d = 1.0 / d
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < _EPS:
-            break
-    return math.exp(-x + a * math.log(x) - math.lgamma(a)) * h
-
-
-def gamma_q(a: float, x: float) -> float:
-    """Upper regularised incomplete gamma function Q(a, x)."""
+def chi2_sf(x: float, df: float) -> float:
+    """Upper tail of the chi-square distribution with a whole number of degrees of freedom.
+
+    One degree has a normal tail and two an exponential one; every two further
+    degrees add one positive term.
+    """
+    if math.isnan(x) or math.isnan(df) or df <= 0:
+        return math.nan
     if x <= 0:
         return 1.0
-    if x < a + 1.0:
-        return 1.0 - _gamma_series(a, x)
-    return _gamma_cf(a, x)
+    half, odd = x / 2.0, int(df) % 2
+    tail = math.erfc(math.sqrt(half)) if odd else math.exp(-half)
+    powers = (k + (0.5 if odd else 1.0) for k in range((int(df) - 1) // 2))
+    return tail + sum(math.exp(p * math.log(half) - half - math.lgamma(p + 1.0)) for p in powers)
 
 
-def chi2_sf(x: float, df: float) -> float:
-    """Upper tail of the chi-square distribution."""
-    if x is None or df is None or df <= 0 or math.isnan(x):
-        return float("nan")
-    return gamma_q(df / 2.0, x / 2.0)
-
-
-def _beta_cf(a: float, b: float, x: float) -> float:
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c = 1.0
-    d = 1.0 - qab * x / qap
-    if abs(d) < _FPMIN:
-        d = _FPMIN
-    d = 1.0 / d
-    h = d
-    for m in range(1, 10000):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        if abs(d) < _FPMIN:
-            d = _FPMIN
-        c = 1.0 + aa / c
-        if abs(c) < _FPMIN:
-            c = _FPMIN
-        d = 1.0 / d
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        if abs(d) < _FPMIN:
-            d = _FPMIN
-        c = 1.0 + aa / c
-        if abs(c) < _FPMIN:
-            c = _FPMIN
-        d = 1.0 / d
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < _EPS:
-            break
-    return h
-
-
-def beta_inc(a: float, b: float, x: float) -> float:
-    """Regularised incomplete beta function I_x(a, b)."""
-    if x <= 0:
-        return 0.0
-    if x >= 1:
-        return 1.0
-    lbt = math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b) + a * math.log(x) + b * math.log(1.0 - x)
-    bt = math.exp(lbt)
-    if x < (a + 1.0) / (a + b + 2.0):
-        return bt * _beta_cf(a, b, x) / a
-    return 1.0 - bt * _beta_cf(b, a, 1.0 - x) / b
+def _distribution(name: str, *degrees: float):
+    context = SparkContext.getOrCreate()
+    return getattr(context._jvm.org.apache.commons.math3.distribution, name)(*map(float, degrees))
 
 
 def t_two_sided(t: float, df: float) -> float:
     """Two-sided p-value of Student's t."""
     if df <= 0 or math.isnan(t):
-        return float("nan")
-    return beta_inc(df / 2.0, 0.5, df / (df + t * t))
+        return math.nan
+    return 2.0 * _distribution("TDistribution", df).cumulativeProbability(-abs(float(t)))
 
 
 def t_quantile(p: float, df: float) -> float:
-    """Quantile of Student's t by bisection on the two-sided tail (p > 0.5)."""
-    target = 2.0 * (1.0 - p)
-    lo, hi = 0.0, 1.0
-    while t_two_sided(hi, df) > target:
-        hi *= 2.0
-    for _ in range(200):
-        mid = 0.5 * (lo + hi)
-        if t_two_sided(mid, df) > target:
-            lo = mid
-        else:
-            hi = mid
-    return 0.5 * (lo + hi)
+    """Quantile of Student's t."""
+    return _distribution("TDistribution", df).inverseCumulativeProbability(float(p))
 
 
 def f_sf(f: float, d1: float, d2: float) -> float:
-    """Upper tail of the F distribution."""
-    if f is None or math.isnan(f) or d1 <= 0 or d2 <= 0:
-        return float("nan")
-    if f <= 0:
-        return 1.0
-    return beta_inc(d2 / 2.0, d1 / 2.0, d2 / (d2 + d1 * f))
-
-
-def _nan_to_none(v: float) -> float | None:
-    return None if v is None or (isinstance(v, float) and math.isnan(v)) else v
-
-
-def _vectorised(fn, *series: pd.Series) -> pd.Series:
-    out = []
-    for values in zip(*series):
-        if any(v is None or (isinstance(v, float) and math.isnan(v)) for v in values):
-            out.append(np.nan)
-        else:
-            out.append(fn(*[float(v) for v in values]))
-    return pd.Series(out, dtype="float64")
-
-
-@F.pandas_udf(DoubleType())
-def _normal_two_sided_udf(z: pd.Series) -> pd.Series:
-    return _vectorised(norm_two_sided, z)
+    """Upper tail of the F distribution, as the lower tail of 1 / f, which keeps small values exact."""
+    if math.isnan(f) or d1 <= 0 or d2 <= 0:
+        return math.nan
+    return _distribution("FDistribution", d2, d1).cumulativeProbability(1.0 / float(f)) if f > 0 else 1.0
 
 
 @F.pandas_udf(DoubleType())
-def _normal_upper_udf(z: pd.Series) -> pd.Series:
-    return _vectorised(norm_sf, z)
+def _normal_udf(z: pd.Series) -> pd.Series:
+    return z.map(norm_two_sided).astype("float64")
 
 
 @F.pandas_udf(DoubleType())
 def _chi2_udf(x: pd.Series, df: pd.Series) -> pd.Series:
-    return _vectorised(chi2_sf, x, df)
-
-
-@F.pandas_udf(DoubleType())
-def _t_udf(t: pd.Series, df: pd.Series) -> pd.Series:
-    return _vectorised(t_two_sided, t, df)
-
-
-@F.pandas_udf(DoubleType())
-def _f_udf(f: pd.Series, d1: pd.Series, d2: pd.Series) -> pd.Series:
-    return _vectorised(f_sf, f, d1, d2)
+    return pd.Series([chi2_sf(*pair) for pair in zip(x, df)], dtype="float64")
 
 
 def normal_two_sided_p(z: Column) -> Column:
-    return _normal_two_sided_udf(z.cast("double"))
-
-
-def normal_upper_p(z: Column) -> Column:
-    return _normal_upper_udf(z.cast("double"))
+    return _normal_udf(z.cast("double"))
 
 
 def chi2_upper_p(x: Column, df: Column) -> Column:
     return _chi2_udf(x.cast("double"), df.cast("double"))
-
-
-def t_two_sided_p(t: Column, df: Column) -> Column:
-    return _t_udf(t.cast("double"), df.cast("double"))
-
-
-def f_upper_p(f: Column, d1: Column, d2: Column) -> Column:
-    return _f_udf(f.cast("double"), d1.cast("double"), d2.cast("double"))
-
-
-__all__ = [
-    "norm_sf",
-    "norm_two_sided",
-    "chi2_sf",
-    "t_two_sided",
-    "t_quantile",
-    "f_sf",
-    "beta_inc",
-    "gamma_q",
-    "normal_two_sided_p",
-    "normal_upper_p",
-    "chi2_upper_p",
-    "t_two_sided_p",
-    "f_upper_p",
-    "_nan_to_none",
-]

@@ -133,10 +133,12 @@ def test_constant_column_has_no_correlation(spark):
     assert rows[("b", "b")].r == 1.0
 
 
-def test_distribution_tails():
+def test_distribution_tails(spark):
     assert norm_two_sided(1.959964) == pytest.approx(0.05, abs=1e-6)
     assert chi2_sf(3.841459, 1) == pytest.approx(0.05, abs=1e-6)
     assert chi2_sf(5.991465, 2) == pytest.approx(0.05, abs=1e-6)
+    assert chi2_sf(11.070498, 5) == pytest.approx(0.05, abs=1e-6)
+    assert chi2_sf(12.591587, 6) == pytest.approx(0.05, abs=1e-6)
     assert t_two_sided(2.228139, 10) == pytest.approx(0.05, abs=1e-6)
     assert t_quantile(0.975, 10) == pytest.approx(2.228139, abs=1e-5)
     assert f_sf(3.325835, 5, 10) == pytest.approx(0.05, abs=1e-6)
