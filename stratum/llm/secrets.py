@@ -3,8 +3,8 @@
 Long unbroken strings are read with a sliding window. The window's character
 counts are updated one character at a time, and with them its Shannon entropy.
 A window counts as random if its entropy reaches the bar of its character
-class (hexadecimal or mixed letters and digits). Strings on an allow list,
-such as checksums of public files, are left alone.
+class: hexadecimal, digits with letters of one case, or with both. Strings on
+an allow list, such as checksums of public files, are left alone.
 """
 
 from __future__ import annotations
@@ -34,7 +34,8 @@ CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 CANDIDATE_RUN = bytes(b"x"[0] if CANDIDATE.fullmatch(chr(c) * 20) else 32 for c in range(256))
 WIDTH = 20
 #: Bits a character that a window of each class must reach; the most that 20 characters can have is 4.32.
-BARS = {"hex": 3.1, "mixed": 3.8}
+#: About 99 of 100 random strings of 20 letters and digits of one case reach theirs.
+BARS = {"hex": 3.1, "upper": 3.4, "lower": 3.4, "mixed": 3.8}
 #: Strings that look random but are public: checksums named as such, nil and example identifiers.
 ALLOWED = (r"(?i)sha(1|256|384|512)[-_=]", r"(?i)example", r"^[0-9-]+$", r"^(.)\1+$")
 
@@ -61,19 +62,22 @@ def char_class(c: str) -> str:
     if c.isdigit():
         return "digit"
     if c.islower():
-        return "hex" if c <= "f" else "lower"
-    return "upper" if c.isupper() else "sign"
+        return "lower_hex" if c <= "f" else "lower"
+    if c.isupper():
+        return "upper_hex" if c <= "F" else "upper"
+    return "sign"
 
 
 def random_looking(word: str, width: int = WIDTH, bars: dict[str, float] = BARS) -> bool:
     """Whether some window of the word is as random as its character class demands.
 
     Entropy of a window of w characters is log2(w) minus the sum of n log2(n) / w
-    over its character counts n, so each step changes two terms only.
+    over its character counts n, so each step changes two terms only. Signs join
+    words into names, so with them only a mix of both cases counts.
     """
     weight = [n * log2(n) if n else 0.0 for n in range(width + 1)]
     chars: dict[str, int] = {}
-    classes = dict.fromkeys(("digit", "hex", "lower", "upper", "sign"), 0)
+    classes = dict.fromkeys(("digit", "lower_hex", "lower", "upper_hex", "upper", "sign"), 0)
     total = 0.0
     for i, c in enumerate(word):
         if i >= width:
@@ -86,11 +90,18 @@ def random_looking(word: str, width: int = WIDTH, bars: dict[str, float] = BARS)
         total += weight[n + 1] - weight[n]
         classes[char_class(c)] += 1
         if i >= width - 1 and classes["digit"]:
-            entropy = log2(width) - total / width
-            if classes["digit"] + classes["hex"] == width:
-                if classes["hex"] and entropy >= bars["hex"]:
-                    return True
-            elif classes["upper"] and classes["hex"] + classes["lower"] and entropy >= bars["mixed"]:
+            lower, upper = classes["lower_hex"] + classes["lower"], classes["upper_hex"] + classes["upper"]
+            if not lower + upper:
+                continue
+            if not classes["lower"] + classes["upper"] + classes["sign"]:
+                bar = bars["hex"]
+            elif lower and upper:
+                bar = bars["mixed"]
+            elif classes["sign"]:
+                continue
+            else:
+                bar = bars["lower" if lower else "upper"]
+            if log2(width) - total / width >= bar:
                 return True
     return False
 

@@ -76,6 +76,21 @@ def test_incremental_entropy_equals_direct_entropy():
             assert secrets.random_looking(word, bars={"hex": bar, "mixed": 9}) == (window_entropy(word) >= bar)
 
 
+@pytest.mark.parametrize(
+    "word",
+    ["9C41F7A2E05BD83610AF", "K7QZ2MXW5RTB3HVN6JPD", "k8qz1mxw5rtb0hvn9jpd", "q7ZxP2mK9vLw4TnB8sRd", "9c41F7a2E05bD83610Af"],
+)
+def test_random_strings_of_every_class_are_found(word):
+    """The strings are made up for the test."""
+    text = f"see {word} there"
+    assert secrets.scan(text.encode(), []) == ([], [(4, "entropy", 24)])
+
+
+def test_words_with_digits_are_not_random():
+    for word in ("internationalisation2", "CHAPTER-12-OF-THE-LONG-BOOK", "a-walk-in-the-hills-2019", "0000000000000000000A"):
+        assert not secrets.random_looking(word)
+
+
 def test_secrets_are_found_and_masked(spark):
     random_string = "q7ZxP2mK9vLw4TnB8sRd"
     rows = [
