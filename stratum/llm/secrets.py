@@ -107,15 +107,17 @@ def random_looking(word: str, width: int = WIDTH, bars: dict[str, float] = BARS)
 
 
 def entropy_spans(text: str, raw: bytes, taken: Sequence[Span], allowed: Sequence[re.Pattern]) -> list[Span]:
-    """Random-looking strings outside the spans already found."""
+    """Random-looking strings that the spans already found, in order of their starts, don't cover in full."""
     if b"x" * WIDTH not in raw.translate(CANDIDATE_RUN):
         return []
-    spans = []
+    spans, covered, i = [], 0, 0
     for m in CANDIDATE.finditer(text):
         word = m[0]
-        if any(map(str.isdigit, word)) and not any(a.search(word) for a in allowed) and random_looking(word):
-            if not any(start < m.end() and m.start() < end for start, _, end in taken):
-                spans.append((m.start(), "entropy", m.end()))
+        while i < len(taken) and taken[i][0] <= max(covered, m.start()):
+            covered = max(covered, taken[i][2])
+            i += 1
+        if covered < m.end() and any(map(str.isdigit, word)) and not any(a.search(word) for a in allowed) and random_looking(word):
+            spans.append((m.start(), "entropy", m.end()))
     return spans
 
 

@@ -91,6 +91,18 @@ def test_words_with_digits_are_not_random():
         assert not secrets.random_looking(word)
 
 
+def test_random_strings_are_masked_whole_beside_known_patterns():
+    """The credentials are made up for the test."""
+    pair = "AKIA" + "Q2" * 8 + "/" + "q7ZxP2mK9vLw4TnB8sRd" * 2
+    around_hex = "Zq9XvTk2LmWb7RsYp4Hd" + "0f3a" * 6 + "Gn5"
+    for word, kind in ((pair, "access"), (around_hex, "hex")):
+        known, added = secrets.scan(f"a {word} b".encode(), [])
+        assert [k for _, k, _ in known] == [kind] and added == [(2, "entropy", 2 + len(word))]
+        assert secrets.mask(f"a {word} b", known + added) == "a [SECRET] b"
+    known, added = secrets.scan(f"token={around_hex} {'0f3a' * 6}".encode(), [])
+    assert [k for _, k, _ in known] == ["assign", "hex", "hex"] and not added
+
+
 def test_secrets_are_found_and_masked(spark):
     random_string = "q7ZxP2mK9vLw4TnB8sRd"
     rows = [
