@@ -1,20 +1,23 @@
 """Personal data, and terms that give it away.
 
-Masking an address does little if a rare word beside it occurs with that
-address alone. So each term near a protected entity is weighed by how much it
-tells about the entity: their pointwise mutual information over the corpus, as
-a share of the entity's own information. 1 means that the term gives the entity
-away, 0 that it says nothing. Terms above a threshold are masked too.
+Masking an address does little if a rare word in the same text occurs with that
+address alone. So each term of a document that holds a protected entity is
+weighed by how much it tells about the entity: their pointwise mutual
+information over the corpus, as a share of the entity's own information. 1
+means that the term gives the entity away, 0 that it says nothing. Terms above
+a threshold are masked too, wherever they occur.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from hashlib import sha256
+from zlib import crc32
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratum.llm.frames import keyed_texts, rows_to_batch, texts
@@ -26,12 +29,10 @@ IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 TERM = re.compile(r"[^\W\d_]{3,}")
-#: Characters read on either side of an entity, and terms taken from them.
-REACH, NEAR = 80, 4
 #: Share of an entity's information that a term may tell.
 DISCLOSED = 0.8
-#: Different surroundings in which a term must have met the entity.
-MIN_CONTEXTS = 3
+#: Bits of the filter that finds most texts' terms not to be telling, and terms that a task counts before it hands them on.
+FILTER_BITS, COUNTED = 1 << 25, 200_000
 SIGNS = {"email": "[EMAIL]", "ip": "[IP]", "card": "[CARD]", "phone": "[PHONE]", "term": "[TERM]"}
 
 
@@ -56,86 +57,129 @@ def entities(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
-def surroundings(text: str, start: int, end: int) -> list[tuple[str, int, int]]:
-    """Lower-cased terms next to an entity, with their places; terms cut off by the reach are left out."""
-    low, high = max(0, start - REACH), min(len(text), end + REACH)
-    before = [m for m in TERM.finditer(text, low, start) if m.start() > low or low == 0][-NEAR:]
-    after = [m for m in TERM.finditer(text, end, high) if m.end() < high or high == len(text)][:NEAR]
-    return [(m[0].lower(), *m.span()) for m in before + after]
+def readable(text: str, found: Sequence[tuple[str, int, int]]) -> str:
+    """The text with blanks in place of its entities, so that all else keeps its place."""
+    parts, at = [], 0
+    for start, end in sorted((start, end) for _, start, end in found):
+        if end > at:
+            parts += [text[at:start], " " * (end - max(start, at))]
+            at = end
+    return "".join(parts) + text[at:]
 
 
 def _joined(spans: Sequence[tuple[str, int, int]]) -> str:
     return ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
 
 
-def entity_table(docs: DataFrame) -> DataFrame:
-    """Each document's entities, and the terms around them with a hash of the surroundings."""
+def term_sightings(docs: DataFrame) -> DataFrame:
+    """Two kinds of rows: a ``term`` with a part of its number of documents, and the ``entities`` and ``terms`` of a document."""
+    names = pa.list_(pa.string())
+    schema = pa.schema([("term", pa.string()), ("n", pa.int64()), ("entities", names), ("terms", names)])
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: Counter[str] = Counter()
+        for batch in batches:
+            rows = []
+            for text in texts(batch):
+                found = entities(text)
+                terms = {t.lower() for t in set(TERM.findall(readable(text, found)))}
+                counts.update(terms)
+                if found:
+                    rows.append((None, None, list({f"{kind}:{text[a:b].lower()}" for kind, a, b in found}), list(terms)))
+            yield rows_to_batch(rows, schema)
+            if len(counts) > COUNTED:
+                yield rows_to_batch([(t, n, None, None) for t, n in counts.items()], schema)
+                counts.clear()
+        yield rows_to_batch([(t, n, None, None) for t, n in counts.items()], schema)
+
+    return keyed_texts(docs).mapInArrow(read, "term string, n long, entities array<string>, terms array<string>")
+
+
+def telling_terms(docs: DataFrame, disclosed: float = DISCLOSED) -> DataFrame:
+    """Every ``term`` that tells more than the threshold about some entity.
+
+    Probabilities are shares of all documents. The share of a term's documents
+    that hold the entity is smoothed by one more document with the entity's
+    overall share, so a single meeting says less about a frequent entity.
+    Entities that occur in the same documents are weighed once.
+    """
+    sightings = materialize(term_sightings(docs).withColumn("row", F.monotonically_increasing_id()))
+    held = sightings.select("row", F.explode("entities").alias("entity"))
+    places = [F.bit_xor(F.xxhash64("row", F.lit(i))) for i in (0, 1)]
+    same = held.groupBy("entity").agg(F.struct(*places).alias("places"), F.count("*").alias("with_entity"))
+    groups = materialize(held.join(same, "entity").select("row", "places", "with_entity").distinct())
+    total = docs.select(F.count("*").alias("total")).join(groups.select(F.max("with_entity").alias("most")))
+
+    def tells(both: str, with_entity: str) -> Column:
+        share = F.col(with_entity) / F.col("total")
+        smoothed = (F.col(both) + share) / (F.col("with_term") + 1)
+        return F.log(smoothed / share) > -disclosed * F.log(share)
+
+    term_docs = sightings.filter("term is not null").groupBy("term").agg(F.sum("n").alias("with_term"))
+    # A term tells most if all documents with the entity have it; one that is too frequent even then needs no pairs.
+    rare = term_docs.join(F.broadcast(total)).filter(tells("most", "most"))
+    met = sightings.select("row", F.explode("terms").alias("term")).join(rare, "term").join(groups, "row")
+    pairs = met.filter(tells("with_entity", "with_entity")).groupBy("term", "places", "with_entity", "with_term", "total")
+    return pairs.agg(F.count("*").alias("both")).filter(tells("both", "with_entity")).select("term").distinct()
+
+
+def term_filter(terms: DataFrame) -> bytes:
+    """A bit for the checksum of each term; a term whose bit is not set is not among them."""
+    bit = F.crc32(F.col("term").cast("binary")) % FILTER_BITS + 1
+    parts = terms.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
+    bits = bytearray(FILTER_BITS // 8)
+    for part, some in parts.collect():
+        bits[(part - 1) * len(some) : part * len(some)] = some
+    return bytes(bits)
+
+
+def entity_table(docs: DataFrame, bits: bytes) -> DataFrame:
+    """Each document's entities, and the places of its terms that pass the filter."""
     counts = [(f"n_{k}", pa.int64()) for k in KINDS]
-    near = pa.struct(
-        [("entity", pa.string()), ("context", pa.int64()), ("term", pa.string()), ("start", pa.int64()), ("end", pa.int64())]
-    )
-    schema = pa.schema(
-        [("doc_id", pa.int64()), ("row", pa.int64()), *counts, ("base_sha256", pa.string()), ("base", pa.string()), ("near", pa.list_(near))]
-    )
+    place = pa.struct([("start", pa.int64()), ("end", pa.int64())])
+    terms = pa.list_(pa.struct([("term", pa.string()), ("places", pa.list_(place))]))
+    schema = pa.schema([("doc_id", pa.int64()), *counts, ("base_sha256", pa.string()), ("base", pa.string()), ("terms", terms)])
+
+    def passes(term: str) -> bool:
+        bit = crc32(term.encode()) % FILTER_BITS
+        return bool(bits[bit >> 3] >> (bit & 7) & 1)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for doc_id, row, text in zip(batch.column(0).to_pylist(), batch.column(2).to_pylist(), texts(batch)):
+            for doc_id, text in zip(batch.column(0).to_pylist(), texts(batch)):
                 found = entities(text)
-                terms = []
-                for kind, start, end in found:
-                    around = surroundings(text, start, end)
-                    digest = sha256(" ".join(t for t, _, _ in around).encode("utf-8", "replace")).digest()
-                    context = int.from_bytes(digest[:8], "little", signed=True)
-                    entity = f"{kind}:{text[start:end].lower()}"
-                    terms += [{"entity": entity, "context": context, "term": t, "start": a, "end": b} for t, a, b in around]
+                rest = readable(text, found)
+                places = {t: [] for t in set(TERM.findall(rest)) if passes(t.lower())}
+                for m in TERM.finditer(rest) if places else ():
+                    if m[0] in places:
+                        places[m[0]].append({"start": m.start(), "end": m.end()})
                 kinds, base = [k for k, _, _ in found], _joined(found)
-                rows.append((doc_id, row, *map(kinds.count, KINDS), sha256(base.encode()).hexdigest(), base, terms))
+                near = [{"term": t.lower(), "places": p} for t, p in places.items()]
+                rows.append((doc_id, *map(kinds.count, KINDS), sha256(base.encode()).hexdigest(), base, near))
             yield rows_to_batch(rows, schema)
 
-    numbered = keyed_texts(docs).withColumn("row", F.monotonically_increasing_id())
-    return numbered.mapInArrow(
+    return keyed_texts(docs).mapInArrow(
         find,
-        f"doc_id long, row long, {', '.join(f'n_{k} long' for k in KINDS)}, base_sha256 string, base string, "
-        "near array<struct<entity: string, context: long, term: string, start: long, end: long>>",
+        f"doc_id long, {', '.join(f'n_{k} long' for k in KINDS)}, base_sha256 string, base string, "
+        "terms array<struct<term: string, places: array<struct<start: long, end: long>>>>",
     )
 
 
-def telling_terms(docs: DataFrame, near: DataFrame, disclosed: float = DISCLOSED, contexts: int = MIN_CONTEXTS) -> DataFrame:
-    """``entity`` and ``term`` pairs where the term tells more than the threshold about the entity.
-
-    Probabilities are shares of all documents. Copies of one passage are one
-    surrounding, however many documents have it.
-    """
-    met = near.groupBy("entity", "term", "context", "row").agg(F.lit(1)).groupBy("entity", "term", "context").agg(F.count("*").alias("n"))
-    pairs = met.groupBy("entity", "term").agg(F.sum("n").alias("both"), F.count("*").alias("contexts"))
-    pairs = pairs.filter(F.col("contexts") >= contexts)
-    entity_docs = near.select("entity", "row").distinct().groupBy("entity").agg(F.count("*").alias("with_entity"))
-    words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))
-    term_docs = keyed_texts(docs).select(F.explode(words).alias("term")).groupBy("term").agg(F.count("*").alias("with_term"))
-    total = docs.select(F.count("*").alias("total"))
-    weighed = pairs.join(term_docs, "term").join(entity_docs, "entity").join(F.broadcast(total))  # one row
-    told = F.log(F.col("both") * F.col("total") / (F.col("with_entity") * F.col("with_term")))
-    return weighed.filter(told > disclosed * F.log(F.col("total") / F.col("with_entity"))).select("entity", "term")
-
-
-def find_personal_data(docs: DataFrame, disclosed: float = DISCLOSED, contexts: int = MIN_CONTEXTS) -> DataFrame:
+def find_personal_data(docs: DataFrame, disclosed: float = DISCLOSED) -> DataFrame:
     """One row for each document with the counts and places of its entities and telling terms.
 
     A null text counts as empty and has no spans; repeated rows and null ids
     give a row each; an empty table gives an empty result; other columns are
     ignored.
     """
-    found = materialize(entity_table(docs))
-    near = found.select("row", F.explode("near").alias("n")).select("row", "n.*")
-    told = near.join(telling_terms(docs, near, disclosed, contexts), ["entity", "term"])
-    terms = told.groupBy("row").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("terms"))
-    places = F.transform("terms", lambda t: F.concat(F.lit("term:"), t["start"], F.lit(":"), t["end"]))
-    spans = F.array_join(F.concat(F.when(F.col("base") == "", F.array().cast("array<string>")).otherwise(F.array("base")), F.coalesce(places, F.array().cast("array<string>"))), ",")
-    return found.join(terms, "row", "left").select(
-        "doc_id", *(f"n_{k}" for k in KINDS), "base_sha256", spans.alias("spans")
-    )
+    telling = materialize(telling_terms(docs, disclosed))
+    found = materialize(entity_table(docs, term_filter(telling)).withColumn("row", F.monotonically_increasing_id()))
+    told = found.select("row", F.explode("terms").alias("t")).select("row", "t.*").join(telling, "term")
+    terms = told.groupBy("row").agg(F.array_sort(F.flatten(F.collect_list("places"))).alias("told"))
+    places = F.transform("told", lambda t: F.concat(F.lit("term:"), t["start"], F.lit(":"), t["end"]))
+    spans = F.concat_ws(",", F.when(F.col("base") != "", F.col("base")), places)
+    return found.join(terms, "row", "left").select("doc_id", *(f"n_{k}" for k in KINDS), "base_sha256", spans.alias("spans"))
 
 
 def sanitise(text: str, spans: str) -> str:

@@ -131,6 +131,19 @@ def test_personal_data_and_telling_terms(spark, odd):
     assert disclosure.find_personal_data(odd.limit(0)).count() == 0
 
 
+def test_terms_tell_about_entities_seen_once(spark):
+    """The address and the name are made up for the test."""
+    usual = "the usual words without anyone"
+    far = f"Quorvex wrote {usual * 20} joe@x.example and quorvex left"
+    rows = [(0, far), (1, f"{usual} but quorvex"), *((i, usual) for i in range(2, 400))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: r.spans for r in disclosure.find_personal_data(docs).collect()}
+    clean = {i: disclosure.sanitise(text, found[i]) for i, text in rows}
+    assert "quorvex" not in clean[0].lower() and clean[0].count("[TERM]") >= 2 and clean[0].count("usual") == 20
+    assert clean[1] == f"{usual} but [TERM]"
+    assert all(clean[i] == usual for i in range(2, 400))
+
+
 def test_urls(spark):
     bad = [(f"https://spam.example.org/win/{i}?ref=1", True) for i in range(20)]
     good = [(f"https://spam.example.org/read/{i}", False) for i in range(40)] + [("http://a.example.org/win/1", False)] * 30
