@@ -2,7 +2,7 @@
 
 Labelled documents say which of their pages' URLs led to bad text. FP-growth
 finds the combinations of URL tokens that come with a bad label often enough
-and surely enough. A rule is filed under one of its tokens, so a URL meets only
+and surely enough, and more often than chance would have it. A rule is filed under one of its tokens, so a URL meets only
 rules that share that token with it, and then needs all the others.
 """
 
@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 
 from stratum.sources.io import materialize, read_table
 
-#: Share of labelled URLs that a combination must have, and of these the share that must be bad.
-MIN_SUPPORT = 0.002
+#: Bad URLs that a combination must have, however many are labelled, and the share of its URLs that must be bad.
+MIN_URLS = 10
 MIN_CONFIDENCE = 0.6
+#: Standard errors by which that share must lie above the share of bad URLs among all; many combinations are tried.
+CLEARLY = 3.3
 BAD = "label=bad"
 #: Verdict, host and start of the path.
 LISTED = (
@@ -61,17 +63,28 @@ def url_tokens(url: str) -> Column:
     return F.when(host_of(url) == "", F.array().cast("array<string>")).otherwise(F.array_distinct(F.concat(*named)))
 
 
-def mine_rules(labelled: DataFrame, support: float = MIN_SUPPORT, confidence: float = MIN_CONFIDENCE) -> DataFrame:
+def lower_bound(share: Column, n: Column, errors: float = CLEARLY) -> Column:
+    """Wilson's lower confidence bound of a share seen in n cases."""
+    z = errors * errors
+    spread = errors * F.sqrt(share * (1 - share) / n + z / (4 * n * n))
+    return (share + z / (2 * n) - spread) / (1 + z / n)
+
+
+def mine_rules(labelled: DataFrame, urls: int = MIN_URLS, confidence: float = MIN_CONFIDENCE) -> DataFrame:
     """Token combinations that mark bad URLs: ``rule_id``, ``tokens``, ``confidence`` and ``support``.
 
     ``labelled`` has ``url`` and ``bad``. A combination is left out when a part
-    of it is as sure on its own.
+    of it is as sure on its own, or when it is not clearly worse than all URLs.
     """
     label = F.when(F.col("bad"), F.array(F.lit(BAD))).otherwise(F.array().cast("array<string>"))
-    baskets = labelled.select(F.concat(url_tokens("url"), label).alias("items")).filter(F.size("items") > 0)
-    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=confidence).fit(baskets)
+    baskets = materialize(labelled.select(F.concat(url_tokens("url"), label).alias("items")).filter(F.size("items") > 0))
+    total, bad = baskets.select(F.count("*"), F.count_if(F.array_contains("items", BAD))).first()
+    share = min(1.0, (urls - 0.5) / max(total, 1))  # half a URL less, as the share is rounded up to a number again
+    model = FPGrowth(itemsCol="items", minSupport=share, minConfidence=confidence).fit(baskets)
+    matched = F.col("support") * total / F.col("confidence")
     found = materialize(
         model.associationRules.filter(F.col("consequent") == F.array(F.lit(BAD)))
+        .filter((F.col("support") * total > urls - 0.5) & (lower_bound(F.col("confidence"), matched) > bad / max(total, 1)))
         .select(F.array_sort("antecedent").alias("tokens"), "confidence", "support")
         .withColumn("rule_id", F.xxhash64("tokens"))
     )

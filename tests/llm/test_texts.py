@@ -161,6 +161,17 @@ def test_urls(spark):
     assert url_rules.url_verdicts(pages, labelled.limit(0)).count() == len(urls)
 
 
+def test_url_rules_need_a_number_of_urls_and_more_than_chance(spark):
+    good = [(f"http://good{i % 50}.example.org/{i}", False) for i in range(12000)]
+    bad = [(f"http://bad.example.net/{i}", True) for i in range(15)] + [("http://few.example.net/1", True)] * 3
+    found = url_rules.mine_rules(spark.createDataFrame(good + bad, "url string, bad boolean")).collect()
+    tokens = {t for r in found for t in r.tokens}
+    assert "host=bad.example.net" in tokens or "host=example.net" in tokens
+    assert "host=few.example.net" not in tokens
+    mostly = [(f"http://a.example.org/{i}", i % 10 < 7) for i in range(400)] + [(f"http://b.example.org/{i}", i % 10 < 6) for i in range(400)]
+    assert not url_rules.mine_rules(spark.createDataFrame(mostly, "url string, bad boolean")).collect()
+
+
 def test_shards_are_even_and_few_documents_move(spark, odd):
     docs = spark.range(3000).select(F.col("id").alias("doc_id"), F.lit("t").alias("text"))
     rows = hash_ring.assign_shards(docs, 7).collect()
