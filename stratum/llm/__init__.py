@@ -13,4 +13,7 @@ query over the tables of a data folder:
 - ``near_dups``     exact Jaccard join of word shingles
 - ``sampled_pieces`` reproducible sampled subword segmentation
 - ``secrets``       credentials found by pattern and by entropy
+- ``prefix_trie``   conversations that begin alike, as a trie
+- ``turn_repair``   broken conversations and their cheapest repairs
+- ``source_mix``    overlapping sources mixed to target weights
 """
