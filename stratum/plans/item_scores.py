@@ -14,7 +14,7 @@ from ..functions.codes import PGSI_BANDS, band_score, threshold_flag
 from ..functions.harmonise import sex_or_null
 from ..functions.text import clean_item, normalize_token
 from ..operators.columns import standardize_columns
-from ..sources.io import read_table, require_columns, write_parquet
+from ..sources.io import BROKEN_LINE, materialize, read_table, require_columns, scan_csv, write_parquet
 
 ITEM_TABLE = "hse_item_export"
 
@@ -49,6 +49,26 @@ SCORED_COLUMNS = [
 ]
 
 
+# The export as delivered: two whole numbers, and answers as text.
+EXPORT_TYPES = {"seriala": "bigint", "hseyr": "bigint"} | dict.fromkeys(
+    ["sex", *GHQ_ITEMS, *PGSI_ITEMS, "ghq12scr", "pgsisc"], "string"
+)
+
+
+def run_item_import_job(spark: SparkSession, csv_path: str, out_dir: str) -> dict[str, str]:
+    """Import the item export from CSV: a typed table with every answer as delivered, and the lines that don't parse.
+
+    Fails when an expected column is absent. The typed table can be scored by ``score_items``.
+    """
+    lines = materialize(scan_csv(spark, csv_path, EXPORT_TYPES))
+    broken = lines.where(F.col(BROKEN_LINE).isNotNull())
+    base = out_dir.rstrip("/")
+    return {
+        "items": write_parquet(lines.where(F.col(BROKEN_LINE).isNull()).drop(BROKEN_LINE), f"{base}/{ITEM_TABLE}"),
+        "broken": write_parquet(broken.select(BROKEN_LINE), f"{base}/{ITEM_TABLE}_broken_lines"),
+    }
+
+
 def scale_score(items: list[str], lo: float, hi: float, fallback: str, fallback_max: float) -> F.Column:
     """Sum of the answered items (whole numbers only); when none is answered, the stored score if within 0..fallback_max."""
     cleaned = [F.when(clean_item(c, lo, hi) % 1 == 0, clean_item(c, lo, hi)) for c in items]

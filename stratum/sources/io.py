@@ -34,14 +34,35 @@ def scan_parquet(spark: SparkSession, path: str, columns: Sequence[str] | None =
     return df
 
 
-def scan_csv(spark: SparkSession, path: str, schema: StructType | None = None, **options) -> DataFrame:
-    """Header CSV; with no schema, types are inferred (use a schema in production)."""
-    reader = spark.read.option("header", True)
-    for k, v in options.items():
-        reader = reader.option(k, v)
-    if schema is not None:
-        return reader.schema(schema).csv(path)
-    return reader.option("inferSchema", True).csv(path)
+#: Stands for no value while CSV is parsed, so that an empty string stays one; no text file holds it.
+NO_VALUE = "\x00"
+BROKEN_LINE = "broken_line"
+
+
+def scan_csv(spark: SparkSession, path: str, types: dict[str, str]) -> DataFrame:
+    """The listed columns of header CSV files, under lower-case names, and ``broken_line``.
+
+    Values are kept as they are: spaces, doubled quotes, backslashes and line
+    breaks inside quotes. An empty field is NULL, a quoted empty one an empty
+    string. Columns are found by name, in any case and order; an absent one
+    raises. A line with too few or too many fields, or without a number where
+    ``types`` asks for one, comes as ``broken_line`` with its text. Because values
+    may hold line breaks, one task reads a whole file: deliver large exports in
+    many files.
+    """
+    reader = spark.read.option("header", True).option("multiLine", True).option("escape", '"').option("nullValue", NO_VALUE)
+    header = reader.option("inferSchema", False).csv(path).columns
+    names = {c.lower(): c for c in header}
+    missing = [c for c in types if c.lower() not in names]
+    if missing:
+        raise MissingColumnError(f"{path} lacks required column(s): {', '.join(missing)}")
+    kinds = {names[c.lower()]: kind for c, kind in types.items()}
+    fields = ", ".join(f"`{c}` {kinds.get(c, 'string')}" for c in header)
+    lines = (
+        reader.option("columnNameOfCorruptRecord", BROKEN_LINE).option("enforceSchema", False)
+        .schema(f"{fields}, {BROKEN_LINE} string").csv(path)
+    )
+    return lines.select(*(F.col(f"`{names[c.lower()]}`").alias(c.lower()) for c in types), BROKEN_LINE)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, columns: Sequence[str] | None = None) -> DataFrame:
