@@ -1,174 +1,120 @@
-"""Model explanation: linear attributions and exact path-dependent Tree SHAP for MLlib forests.
-
-Tree SHAP (Lundberg, Erion and Lee, 2018, Algorithm 2) is run once per tree
-for all distinct feature rows at the same time: the recursion over the tree
-does not depend on the row except through the "one" fractions, which are
-carried as numpy arrays over rows. Trees are spread over Spark tasks
-(``mapInPandas`` over a table of tree ids, with the tree structures and the
-distinct rows shipped to each task); attributions are summed per (row,
-feature) by Spark and divided by the number of trees.
-
-The forest's structure comes from the saved model's own node table, read
-with Spark: node covers are the training weights reaching each node, and a
-leaf's value is its class-1 share, as in the forest's probability.
+"""Model explanation: linear attributions, and exact Shapley values and interactions of MLlib forests.
+
+A tree is a sum over its leaves. Each feature on the way to a leaf either lets
+a row pass or not; where the feature is absent, the share of training rows that
+pass takes its place. A leaf's contribution is therefore a product over
+features, whose Shapley value is an integral of a polynomial of low degree
+(Owen's multilinear extension), and a few Gauss points give it exactly. All
+leaves of all trees are worked on at once.
+
+The forest's structure comes from the saved model's own node table: node covers
+are the training weights reaching each node, and a leaf's value is its class-1
+share, as in the forest's probability. Its size is that of the model, so it
+goes to every task, while feature rows stay where Spark put them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def forest_nodes(spark: SparkSession, model_path: str) -> list[dict]:
-    """Per tree: arrays of left, right, feature, threshold, cover and leaf value (bounded by the model size)."""
-    nodes = spark.read.parquet(f"{model_path.rstrip('/')}/data").select(
-        "treeID",
-        F.col("nodeData.id").alias("id"),
-        F.col("nodeData.leftChild").alias("left"),
-        F.col("nodeData.rightChild").alias("right"),
-        F.col("nodeData.split.featureIndex").alias("feature"),
-        F.col("nodeData.split.leftCategoriesOrThreshold").alias("thr"),
-        F.col("nodeData.impurityStats").alias("stats"),
+@dataclass(frozen=True)
+class ForestLeaves:
+    """Leaves by features on their way: the range that passes, and the share of training rows that does.
+
+    Each leaf has ``value``, divided by the number of trees. The others have a
+    column for each feature on the longest way; unused ones let everything pass.
+    """
+
+    value: np.ndarray
+    feature: np.ndarray
+    above: np.ndarray
+    up_to: np.ndarray
+    share: np.ndarray
+
+    @property
+    def expected(self) -> float:
+        """The forest's output where all features are absent."""
+        return float(self.value @ self.share.prod(axis=1))
+
+
+def forest_leaves(spark: SparkSession, model_path: str) -> ForestLeaves:
+    """Leaves of a saved random forest classifier with two classes and numeric features."""
+    node = F.col("nodeData")
+    rows = spark.read.parquet(f"{model_path.rstrip('/')}/data").select(
+        "treeID", node.id.alias("id"), node.leftChild.alias("left"), node.rightChild.alias("right"),
+        node.split.featureIndex.alias("feature"), node.split.leftCategoriesOrThreshold.alias("threshold"), node.impurityStats.alias("stats"),
     )
-    pdf = nodes.toPandas()
-    trees = []
-    for _, g in pdf.sort_values(["treeID", "id"]).groupby("treeID"):
-        size = int(g["id"].max()) + 1
-        left = np.full(size, -1)
-        right = np.full(size, -1)
-        feature = np.full(size, -1)
-        thr = np.zeros(size)
-        cover = np.zeros(size)
-        value = np.zeros(size)
-        for r in g.itertuples(index=False):
-            i = int(r.id)
-            left[i], right[i] = int(r.left), int(r.right)
-            feature[i] = int(r.feature)
-            thr[i] = float(r.thr[0]) if r.thr is not None and len(r.thr) else 0.0
-            stats = np.asarray(r.stats, dtype=float)
-            cover[i] = stats.sum()
-            value[i] = stats[1] / stats.sum() if stats.sum() > 0 and len(stats) > 1 else 0.0
-        trees.append({"left": left, "right": right, "feature": feature, "thr": thr, "cover": cover, "value": value})
-    return trees
-
-
-def _extend(path, pz, po, pi):
-    d, z, o, w = path
-    l = len(d)
-    d = d + [pi]
-    z = z + [pz]
-    o = o + [po]
-    w = [x.copy() for x in w] + [np.ones_like(po) if l == 0 else np.zeros_like(po)]
-    for i in range(l - 1, -1, -1):
-        w[i + 1] = w[i + 1] + po * w[i] * (i + 1) / (l + 1)
-        w[i] = pz * w[i] * (l - i) / (l + 1)
-    return d, z, o, w
-
-
-def _unwound_weight_sum(path, i):
-    """Sum of the path weights with element i removed (without materialising the new path)."""
-    d, z, o, w = path
-    l = len(d) - 1
-    n = w[l].copy()
-    total = np.zeros_like(n)
-    oi, zi = o[i], z[i]
-    nz = oi != 0
-    safe_o = np.where(nz, oi, 1.0)
-    for j in range(l - 1, -1, -1):
-        tmp_one = n * (l + 1) / ((j + 1) * safe_o)
-        tmp_zero = (w[j] * (l + 1)) / (zi * (l - j)) if zi != 0 else np.zeros_like(n)
-        val = np.where(nz, tmp_one, tmp_zero)
-        total = total + val
-        n = np.where(nz, w[j] - tmp_one * zi * (l - j) / (l + 1), n)
-    return total
-
-
-def _unwind(path, i):
-    d, z, o, w = path
-    l = len(d) - 1
-    n = w[l].copy()
-    w = [x.copy() for x in w]
-    oi, zi = o[i], z[i]
-    nz = oi != 0
-    safe_o = np.where(nz, oi, 1.0)
-    for j in range(l - 1, -1, -1):
-        tmp_one = n * (l + 1) / ((j + 1) * safe_o)
-        tmp_zero = (w[j] * (l + 1)) / (zi * (l - j)) if zi != 0 else np.zeros_like(n)
-        new = np.where(nz, tmp_one, tmp_zero)
-        n = np.where(nz, w[j] - tmp_one * zi * (l - j) / (l + 1), n)
-        w[j] = new
-    d = d[:i] + d[i + 1 :]
-    z = z[:i] + z[i + 1 :]
-    o = o[:i] + o[i + 1 :]
-    return d, z, o, w[:-1]
-
-
-def tree_shap_one(tree: dict, x: np.ndarray) -> np.ndarray:
-    """Shapley values (rows x features) of one tree's output for all rows of ``x``."""
-    rows, m = x.shape
-    phi = np.zeros((rows, m))
-    left, right, feature, thr, cover, value = (tree[k] for k in ["left", "right", "feature", "thr", "cover", "value"])
-    ones = np.ones(rows)
-
-    def recurse(j, path, pz, po, pi):
-        path = _extend(path, pz, po, pi)
-        if left[j] < 0:
-            d, z, o, _ = path
-            for i in range(1, len(d)):
-                wsum = _unwound_weight_sum(path, i)
-                phi[:, d[i]] += wsum * (o[i] - z[i]) * value[j]
-            return
-        f = feature[j]
-        goes_left = x[:, f] <= thr[j]
-        iz, io = 1.0, ones
-        d = path[0]
-        if f in d[1:]:
-            k = d.index(f, 1)
-            iz, io = path[1][k], path[2][k]
-            path = _unwind(path, k)
-        for child, hot in ((left[j], goes_left), (right[j], ~goes_left)):
-            recurse(child, path, iz * cover[child] / cover[j], io * hot.astype(float), f)
-
-    recurse(0, ([], [], [], []), 1.0, ones, -1)
-    return phi
-
-
-def expected_value(tree: dict) -> float:
-    leaves = tree["left"] < 0
-    return float((tree["cover"][leaves] * tree["value"][leaves]).sum() / tree["cover"][0])
-
-
-def tree_shap(
-    spark: SparkSession, trees: list[dict], rows: DataFrame, key: str, features: list[str]
-) -> DataFrame:
-    """Mean over trees of Tree SHAP values for each distinct row of ``rows``: (key, feature, shap)."""
-    pdf = rows.select(key, *features).toPandas()
-    keys = pdf[key].to_numpy()
-    x = pdf[features].to_numpy(dtype=float)
-    n_trees = len(trees)
-
-    def run(batches):
-        for b in batches:
-            for tid in b["tree"].tolist():
-                phi = tree_shap_one(trees[int(tid)], x)
-                yield pd.DataFrame(
-                    {
-                        key: np.repeat(keys, len(features)),
-                        "feature": np.tile(np.array(features, dtype=object), len(keys)),
-                        "shap": phi.ravel(),
-                    }
-                )
-
-    ids = spark.range(n_trees).select(F.col("id").cast("int").alias("tree")).repartition(n_trees)
-    schema = f"{key} {rows.schema[key].dataType.simpleString()}, feature string, shap double"
-    parts = ids.mapInPandas(run, schema)
-    return parts.groupBy(key, "feature").agg((F.sum("shap") / F.lit(float(n_trees))).alias("shap"))
-
-
-def forest_base_value(trees: list[dict]) -> float:
-    return float(np.mean([expected_value(t) for t in trees]))
+    nodes = {(r.treeID, r.id): r for r in rows.collect()}
+    trees = {tree for tree, _ in nodes}
+    values, ways = [], []
+    stack = [(nodes[tree, 0], {}) for tree in sorted(trees)]
+    while stack:
+        at, way = stack.pop()
+        if at.left < 0:
+            values.append(at.stats[1] / sum(at.stats))
+            ways.append(way)
+            continue
+        above, up_to, share = way.get(at.feature, (-np.inf, np.inf, 1.0))
+        for child, low, high in ((at.left, above, min(up_to, at.threshold[0])), (at.right, max(above, at.threshold[0]), up_to)):
+            child = nodes[at.treeID, child]
+            stack.append((child, way | {at.feature: (low, high, share * sum(child.stats) / sum(at.stats))}))
+    shape = (len(ways), max(1, *map(len, ways)))
+    feature, above, up_to, share = np.zeros(shape, dtype=int), np.full(shape, -np.inf), np.full(shape, np.inf), np.ones(shape)
+    for leaf, way in enumerate(ways):
+        for k, (f, (low, high, passing)) in enumerate(way.items()):
+            feature[leaf, k], above[leaf, k], up_to[leaf, k], share[leaf, k] = f, low, high, passing
+    return ForestLeaves(np.array(values) / len(trees), feature, above, up_to, share)
+
+
+def shapley_interactions(leaves: ForestLeaves, x: np.ndarray) -> np.ndarray:
+    """Interaction values (features x features) of the forest's output for one row.
+
+    Half of a pair's joint effect is at (a, b), half at (b, a); the diagonal holds
+    what remains of each feature's Shapley value, so a row of the matrix adds up
+    to that value, and all of it to the output less the expected one.
+    """
+    width = leaves.feature.shape[1]
+    points, weights = np.polynomial.legendre.leggauss(width // 2 + 1)
+    points, weights = (points + 1) / 2, weights / 2
+    seen = x[leaves.feature]
+    passes = ((seen > leaves.above) & (seen <= leaves.up_to)).astype(float)
+    factors = passes[..., None] * points + leaves.share[..., None] * (1 - points)
+    whole = leaves.value[:, None] * weights * factors.prod(axis=1)
+    effects = (passes - leaves.share)[..., None] / factors
+    single = np.einsum("lq,liq->li", whole, effects)
+    joint = np.einsum("liq,ljq->lij", whole[:, None] * effects, effects) / 2
+    m = len(x)
+    pairs = leaves.feature[:, :, None] * m + leaves.feature[:, None, :]
+    found = np.bincount(pairs.ravel(), joint.ravel(), m * m).reshape(m, m)
+    np.fill_diagonal(found, 0.0)
+    shap = np.bincount(leaves.feature.ravel(), single.ravel(), m)
+    np.fill_diagonal(found, shap - found.sum(axis=1))
+    return found
+
+
+def forest_interactions(rows: DataFrame, features: Sequence[str], leaves: ForestLeaves) -> DataFrame:
+    """Each row's other columns, with ``feature_a``, ``feature_b`` and ``interaction`` for every ordered pair of features.
+
+    Summed over ``feature_b``, interactions give the Shapley value of ``feature_a``.
+    """
+    kept = [c for c in rows.columns if c not in features]
+    first, second = np.repeat(features, len(features)), np.tile(features, len(features))
+
+    def explain(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for (_, row), x in zip(batch[kept].iterrows(), batch[list(features)].to_numpy(dtype=float)):
+                found = shapley_interactions(leaves, x)
+                yield pd.DataFrame(dict(row) | {"feature_a": first, "feature_b": second, "interaction": found.ravel()})
+
+    types = ", ".join(f"`{c}` {rows.schema[c].dataType.simpleString()}" for c in kept)
+    return rows.mapInPandas(explain, f"{types}, feature_a string, feature_b string, interaction double")
 
 
 def linear_contributions(df: DataFrame, features: list[str], coefficients: list[float], means: dict[str, float]) -> DataFrame:

@@ -248,67 +248,89 @@ def explain_risk_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select(ID, "feature", "value", "shap")
 
 
-def _forest_shap_distinct(spark: SparkSession, data_dir: str):
-    """Tree SHAP of the forest for each distinct held-out feature row (bounded by the level grid)."""
-    key = _key(spark, data_dir, "forest_shap")
+def _forest_profiles(spark: SparkSession, data_dir: str) -> tuple[DataFrame, float]:
+    """The forest's interactions for each profile of held-out respondents, with their number ``n``; and its expected output.
+
+    Respondents with equal features have equal attributions, so tables over
+    respondents are made from this one. It is saved once and reused.
+    """
+    key = _key(spark, data_dir, "forest_interactions")
     if key not in _FITS:
         p = prepared(spark, data_dir)
-        _, path = fitted(spark, data_dir, "random_forest")
-        trees = ex.forest_nodes(spark, path)
-        pattern = F.concat_ws("|", *[F.col(f).cast("string") for f in p.features])
-        distinct = p.test.select(*p.features).distinct().withColumn("pattern", pattern)
-        shap = ex.tree_shap(spark, trees, distinct, "pattern", p.features)
-        saved = write_parquet(shap, f"{shared_dir(spark)}/shap/forest-{uuid.uuid4().hex[:10]}")
-        _FITS[key] = (saved, ex.forest_base_value(trees))
-    return _FITS[key]
+        model, path = fitted(spark, data_dir, "random_forest")
+        leaves = ex.forest_leaves(spark, path)
+        profiles = p.test.groupBy(*CATEGORICAL, *p.features).agg(F.count(F.lit(1)).alias("n"))
+        profiles = md.score(model, profiles, p.features).select(*CATEGORICAL, *p.features, "n", "score")
+        spread = profiles.repartition(spark.sparkContext.defaultParallelism, *CATEGORICAL)
+        found = ex.forest_interactions(spread, p.features, leaves)
+        _FITS[key] = (write_parquet(found, f"{shared_dir(spark)}/shap/forest-{uuid.uuid4().hex[:10]}"), leaves.expected)
+    saved, expected = _FITS[key]
+    return spark.read.parquet(saved), expected
+
+
+def _profile_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shapley value (``shap``) and 0/1 ``value`` of each feature, for each profile."""
+    found, _ = _forest_profiles(spark, data_dir)
+    levels = F.array(*[F.concat(F.lit(f"{c}_"), F.col(c)) for c in CATEGORICAL])
+    return (
+        found.groupBy(*CATEGORICAL, "n", F.col("feature_a").alias("feature")).agg(F.sum("interaction").alias("shap"))
+        .withColumn("value", F.array_contains(levels, F.col("feature")).cast("double"))
+    )
 
 
 def tree_shap_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact path-dependent Shapley values of the forest's probability per held-out respondent and feature."""
-    p = prepared(spark, data_dir)
-    saved, base = _forest_shap_distinct(spark, data_dir)
-    pattern = F.concat_ws("|", *[F.col(f).cast("string") for f in p.features])
-    test = p.test.select(ID, pattern.alias("pattern"))
-    shap = spark.read.parquet(saved)
-    return test.join(shap, "pattern").select(ID, "feature", "shap", F.lit(base).alias("base_value"))
-
-
-def _shap_with_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
-    p = prepared(spark, data_dir)
-    attrs = p.test.select(ID, F.col("sex_harmonised").alias("sex"), F.col("age_group_harmonised").alias("age_band"), *p.features)
-    return tree_shap_values(spark, data_dir).join(attrs, ID)
+    shap = _profile_attributions(spark, data_dir)
+    _, base = _forest_profiles(spark, data_dir)
+    respondents = prepared(spark, data_dir).test.select(ID, *CATEGORICAL)
+    return respondents.join(shap, CATEGORICAL).select(ID, "feature", "shap", F.lit(base).alias("base_value"))
 
 
 def shap_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean absolute attribution per feature, ranked, overall and per sex."""
-    d = _shap_with_attributes(spark, data_dir)
-    scoped = d.select("feature", "shap", F.explode(F.array(F.lit("all"), F.col("sex"))).alias("scope")).where(
-        F.col("scope").isin("all", "male", "female")
-    )
-    agg = scoped.groupBy("scope", "feature").agg(F.avg(F.abs("shap")).alias("mean_abs_shap"))
+    scopes = F.explode(F.array(F.lit("all"), F.col("sex_harmonised"))).alias("scope")
+    scoped = _profile_attributions(spark, data_dir).select("feature", "shap", "n", scopes).where(F.col("scope").isin("all", "male", "female"))
+    agg = scoped.groupBy("scope", "feature").agg((F.sum(F.abs("shap") * F.col("n")) / F.sum("n")).alias("mean_abs_shap"))
     w = Window.partitionBy("scope").orderBy(F.col("mean_abs_shap").desc(), F.col("feature"))
     return agg.withColumn("rank", F.row_number().over(w).cast("int"))
 
 
 def shap_top_drivers(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Each held-out respondent's k features with the largest absolute attribution."""
-    d = tree_shap_values(spark, data_dir)
-    w = Window.partitionBy(ID).orderBy(F.abs("shap").desc(), F.col("feature"))
-    ranked = d.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
-    return ranked.select(ID, "rank", "feature", "shap")
+    w = Window.partitionBy(*CATEGORICAL).orderBy(F.abs("shap").desc(), F.col("feature"))
+    ranked = _profile_attributions(spark, data_dir).withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
+    respondents = prepared(spark, data_dir).test.select(ID, *CATEGORICAL)
+    return respondents.join(ranked, CATEGORICAL).select(ID, "rank", "feature", "shap")
 
 
 def shap_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean attribution of each feature by its value and the respondent's sex."""
-    p = prepared(spark, data_dir)
-    d = _shap_with_attributes(spark, data_dir)
-    value = F.coalesce(*[F.when(F.col("feature") == F.lit(f), F.col(f)) for f in p.features])
-    d = d.withColumn("value", value.cast("double"))
-    return d.groupBy("feature", "value", "sex").agg(F.count(F.lit(1)).alias("n"), F.avg("shap").alias("mean_shap"))
+    d = _profile_attributions(spark, data_dir)
+    mean = (F.sum(F.col("shap") * F.col("n")) / F.sum("n")).alias("mean_shap")
+    return d.groupBy("feature", "value", F.col("sex_harmonised").alias("sex")).agg(F.sum("n").alias("n"), mean)
 
 
 def shap_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per age band: the mean over features of the absolute band-mean attribution."""
-    d = _shap_with_attributes(spark, data_dir)
-    per = d.groupBy("age_band", "feature").agg(F.avg("shap").alias("__m"), F.count_distinct(ID).alias("__n"))
+    d = _profile_attributions(spark, data_dir)
+    mean = F.sum(F.col("shap") * F.col("n")) / F.sum("n")
+    per = d.groupBy(F.col("age_group_harmonised").alias("age_band"), "feature").agg(mean.alias("__m"), F.sum("n").alias("__n"))
     return per.groupBy("age_band").agg(F.max("__n").alias("n"), F.avg(F.abs("__m")).alias("group_score"))
+
+
+def run_interaction_summary_job(spark: SparkSession, data_dir: str, out_dir: str) -> str:
+    """Write the mean absolute interaction of each feature pair over all held-out respondents."""
+    found, _ = _forest_profiles(spark, data_dir)
+    mean = F.sum(F.abs("interaction") * F.col("n")) / F.sum("n")
+    summary = found.groupBy("feature_a", "feature_b").agg(mean.alias("mean_abs_interaction"))
+    return write_parquet(summary, f"{out_dir.rstrip('/')}/interaction_summary")
+
+
+def shap_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairwise interactions of the forest's features for each profile; their summary over respondents is written as well."""
+    run_interaction_summary_job(spark, data_dir, f"{shared_dir(spark)}/shap")
+    found, base = _forest_profiles(spark, data_dir)
+    names = dict(zip(CATEGORICAL, ["sex", "age_group", "income_quintile", "distress"]))
+    return found.select(
+        *(F.col(c).alias(name) for c, name in names.items()), "feature_a", "feature_b", "n", "interaction", F.lit(base).alias("base_value"), "score"
+    )
