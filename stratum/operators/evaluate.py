@@ -11,9 +11,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..sources.io import materialize
 from .ranking import _join_small, exact_quantiles, running_totals
 
 
@@ -229,3 +231,47 @@ def fairness_gaps(metrics: DataFrame, by: Sequence[str]) -> DataFrame:
     long = metrics.unpivot([*by, "attribute", "group_value"], FAIRNESS_METRICS, "metric", "value")
     out = long.groupBy(*by, "attribute", "metric").agg(F.min("value").alias("min_value"), F.max("value").alias("max_value"))
     return out.withColumn("gap", F.col("max_value") - F.col("min_value"))
+
+
+def calibration_slope(df: DataFrame, by: str, label: str = "y_true", score: str = "score", limit: float = 0.001, rounds: int = 50) -> DataFrame:
+    """Slope b of the logistic fit log-odds(y = 1) = a + b x log-odds(score), without penalty, for each ``by``.
+
+    1 is well calibrated, less is too extreme. Scores are kept ``limit`` away from
+    0 and 1. The slope is NULL where no finite fit exists: the classes must
+    overlap, that is, each must have a score below the other's highest. Equal
+    scores are collapsed first; each Newton step then sums a gradient and a
+    curvature for all groups at once, and a step that makes a fit worse is halved.
+    """
+    s = F.least(F.greatest(F.col(score), F.lit(limit)), F.lit(1 - limit))
+    x = F.log(s / (1 - s)).alias("x")
+    points = materialize(df.groupBy(by, x).agg(F.count(F.lit(1)).alias("n"), F.sum(F.col(label)).cast("double").alias("yes")))
+    low, high = {}, {}
+    for y, some in ((1, F.col("yes") > 0), (0, F.col("yes") < F.col("n"))):
+        low[y], high[y] = F.min(F.when(some, F.col("x"))), F.max(F.when(some, F.col("x")))
+    overlap = ((low[1] < high[0]) & (low[0] < high[1])).alias("overlap")
+    groups = {r[by]: r.overlap for r in points.groupBy(by).agg(overlap).collect()}  # a row for each model
+    fits = {g: np.zeros(2) for g, ok in groups.items() if ok}
+    steps, fitness, open_ = dict.fromkeys(fits, np.zeros(2)), dict.fromkeys(fits, -np.inf), set(fits)
+    spark, p = df.sparkSession, 1 / (1 + F.exp(-F.col("eta")))
+    for _ in range(rounds if fits else 0):
+        tried = spark.createDataFrame([(g, *map(float, fits[g] + steps[g])) for g in sorted(open_)], f"{by} string, a double, b double")
+        rows = points.join(F.broadcast(tried), by).withColumn("eta", F.col("a") + F.col("b") * F.col("x"))
+        rest, w = F.col("yes") - F.col("n") * p, F.col("n") * p * (1 - p)
+        # log(1 + exp(eta)), written so that it doesn't overflow.
+        softplus = F.greatest("eta", F.lit(0.0)) + F.log1p(F.exp(-F.abs("eta")))
+        sums = rows.groupBy(by).agg(
+            F.sum(F.col("yes") * F.col("eta") - F.col("n") * softplus).alias("fitness"), F.sum(rest).alias("ga"), F.sum(rest * F.col("x")).alias("gb"),
+            F.sum(w).alias("aa"), F.sum(w * F.col("x")).alias("ab"), F.sum(w * F.col("x") * F.col("x")).alias("bb"),
+        )
+        for r in sums.collect():
+            g = r[by]
+            if r.fitness < fitness[g] - 1e-12 * abs(fitness[g]):
+                steps[g] = steps[g] / 2
+                continue
+            fits[g], fitness[g] = fits[g] + steps[g], r.fitness
+            steps[g] = np.linalg.solve([[r.aa, r.ab], [r.ab, r.bb]], [r.ga, r.gb])
+            if np.abs(steps[g]).max() < 1e-10:
+                open_.discard(g)
+        if not open_:
+            break
+    return spark.createDataFrame([(g, float(fits[g][1]) if g in fits else None) for g in groups], f"{by} string, calibration_slope double")

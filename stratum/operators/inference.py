@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.stats import chi2_sf, f_sf, norm_two_sided, t_quantile, t_two_sided
+from ..functions.stats import chi2_sf, chi2_upper_p, f_sf, norm_two_sided, t_quantile, t_two_sided
 from .ranking import midranks
 
 Z_975 = 1.959964
@@ -51,8 +51,6 @@ def chi_square(df: DataFrame, a: str, b: str, a_levels: Sequence[str], b_levels:
         F.count_distinct(F.when(F.col("__ra") > 0, F.col(a))).alias("__r"),
         F.count_distinct(F.when(F.col("__rb") > 0, F.col(b))).alias("__c"),
     )
-    from ..functions.stats import chi2_upper_p
-
     dof = (F.col("__r") - 1) * (F.col("__c") - 1)
     k = F.least(F.col("__r"), F.col("__c")) - 1
     return stat.select(
@@ -64,6 +62,31 @@ def chi_square(df: DataFrame, a: str, b: str, a_levels: Sequence[str], b_levels:
     )
 
 
+def chi_square_by(df: DataFrame, by: str, a: str, b: str) -> DataFrame:
+    """Pearson chi-square of ``a`` against ``b`` for each value of ``by``, over the levels that have rows.
+
+    A two by two table gets Yates' continuity correction. With fewer than two
+    levels on a side there is nothing to test: 0 degrees of freedom and no
+    statistic. One aggregation counts all tables; the rest works on counts.
+    """
+    counts = df.where(F.col(a).isNotNull() & F.col(b).isNotNull()).groupBy(by, a, b).agg(F.count(F.lit(1)).alias("obs"))
+    rows = counts.groupBy(by, a).agg(F.sum("obs").alias("__ra"))
+    columns = counts.groupBy(by, b).agg(F.sum("obs").alias("__rb"))
+    table = rows.join(columns, by).join(counts, [by, a, b], "left")
+    sizes = table.groupBy(by).agg(F.count_distinct(a).alias("__r"), F.count_distinct(b).alias("__c"), F.sum(F.coalesce("obs", F.lit(0))).alias("n"))
+    cells = table.join(sizes, by)
+    dof = (F.col("__r") - 1) * (F.col("__c") - 1)
+    expected = F.col("__ra") * F.col("__rb") / F.col("n")
+    gap = F.abs(F.coalesce("obs", F.lit(0)) - expected)
+    gap = F.when(dof == 1, F.greatest(gap - 0.5, F.lit(0.0))).otherwise(gap)
+    tested = cells.groupBy(by, "n", dof.cast("int").alias("df"), (F.least("__r", "__c") - 1).alias("__k")).agg(F.sum(gap * gap / expected).alias("__x"))
+    chi2 = F.when(F.col("df") > 0, F.col("__x"))
+    return tested.select(
+        by, "n", chi2.alias("chi2"), "df", F.when(F.col("df") > 0, chi2_upper_p(F.col("__x"), F.col("df"))).alias("pval"),
+        F.when(F.col("df") > 0, F.sqrt(F.col("__x") / (F.col("n") * F.col("__k")))).alias("cramers_v"),
+    )
+
+
 def mann_whitney(df: DataFrame, x: str, group: str) -> DataFrame:
     """U of group 1 (``group`` = 1) against group 2 (= 0): tie-corrected normal z with continuity correction."""
     from ..functions.stats import normal_two_sided_p
@@ -95,8 +118,6 @@ def mann_whitney(df: DataFrame, x: str, group: str) -> DataFrame:
 
 def kruskal_wallis(df: DataFrame, x: str, group: str, min_size: int = 11) -> DataFrame:
     """Tie-corrected Kruskal-Wallis H over groups with at least ``min_size`` rows."""
-    from ..functions.stats import chi2_upper_p
-
     d = df.where(F.col(x).isNotNull() & F.col(group).isNotNull())
     sizes = d.groupBy(group).agg(F.count(F.lit(1)).alias("__size")).where(F.col("__size") >= min_size)
     kept = d.join(sizes.select(group), group, "left_semi")

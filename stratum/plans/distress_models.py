@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.codes import PGSI_3CAT_LEVELS
-from ..functions.harmonise import AGE_BAND_LEVELS, MISSING, QUINTILE_LEVELS
+from ..functions.harmonise import AGE_BAND_LEVELS, MISSING, QUINTILE_LEVELS, harmonise_sex, parse_age_band
 from ..operators.inference import (
     LinearFit,
     Term,
     anova_type2,
     chi_square,
+    chi_square_by,
     coefficient_rows,
     fit_gee_exchangeable,
     fit_least_squares,
@@ -32,7 +33,7 @@ from ..operators.inference import (
 from ..functions.stats import norm_two_sided
 from ..sources.io import materialize, write_csv
 from .cross_section import decoded_cross_section
-from .harmonised import harmonise_cross_section, harmonised_frame, zscore_within
+from .harmonised import HARMONISED_SQL, harmonise_cross_section, harmonised_frame, zscore_within
 
 INCOME_LEVELS = [*QUINTILE_LEVELS, MISSING]
 TERM_ORDER = ["sex", "age", "income", "pgsi_score", "pgsi_score:sex", "pgsi_score:income"]
@@ -45,6 +46,21 @@ def chi_square_risk_sex(spark: SparkSession, data_dir: str) -> DataFrame:
     return chi_square(cs, "pgsi_3cat", "sex", PGSI_3CAT_LEVELS, ["male", "female"])
 
 
+def any_risk_chi_square(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether having any gambling risk depends on sex and on age band, with effect sizes.
+
+    A variable has a row even if no respondent can be counted for it.
+    """
+    risk = (F.col("pgsi_3cat") != "No risk").cast("int")
+    rows = decoded_cross_section(spark, data_dir).where(F.col("pgsi_3cat").isNotNull())
+    variables = {"sex": harmonise_sex("sex"), "age_group": parse_age_band("age_group")}
+    pairs = F.array(*(F.struct(F.lit(v).alias("variable"), level.alias("level")) for v, level in variables.items()))
+    long = rows.select(risk.alias("risk"), F.inline(pairs)).where(F.col("level") != MISSING)
+    tests = chi_square_by(long, "variable", "risk", "level")
+    every = spark.createDataFrame([(v,) for v in variables], "variable string")
+    return every.join(tests, "variable", "left").fillna(0, ["n", "df"])
+
+
 def mann_whitney_distress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mann-Whitney test of distress: any gambling risk (severity > 0) against none."""
     cs = decoded_cross_section(spark, data_dir).where(F.col("pgsi_score").isNotNull())
@@ -240,3 +256,21 @@ def panel_gee_distress(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows_frame(spark, rows, "term string, coef double, se double, pval double, exch_corr double")
 
 
+ANY_RISK_CHI_SQUARE_SQL = (
+    "WITH "
+    + HARMONISED_SQL
+    + """, r AS (SELECT CAST(pgsi_3cat <> 'No risk' AS INT) AS risk, sex_harmonised, age_group_harmonised
+      FROM cs JOIN h ON h.dataset = 'HSE' AND h.participant_id = cs.participant_id WHERE pgsi_3cat IS NOT NULL),
+long AS (SELECT 'sex' AS variable, sex_harmonised AS level, risk FROM r UNION ALL SELECT 'age_group', age_group_harmonised, risk FROM r),
+c AS (SELECT variable, level, risk, count(*) AS obs FROM long WHERE level <> 'missing' GROUP BY 1, 2, 3),
+ra AS (SELECT variable, level, sum(obs) AS a FROM c GROUP BY 1, 2), rb AS (SELECT variable, risk, sum(obs) AS b FROM c GROUP BY 1, 2),
+t AS (SELECT ra.variable, ra.level, rb.risk, a, b, coalesce(obs, 0) AS obs,
+        sum(coalesce(obs, 0)) OVER (PARTITION BY ra.variable) AS n
+      FROM ra JOIN rb USING (variable) LEFT JOIN c ON c.variable = ra.variable AND c.level = ra.level AND c.risk = rb.risk),
+s AS (SELECT variable, CAST(any_value(n) AS BIGINT) AS n, count(DISTINCT level) AS lv, count(DISTINCT risk) AS rk FROM t GROUP BY 1),
+x AS (SELECT t.variable, s.n, (lv - 1) * (rk - 1) AS df, least(lv, rk) - 1 AS k,
+        sum(pow(CASE WHEN (lv - 1) * (rk - 1) = 1 THEN greatest(abs(obs - a * b / s.n) - 0.5, 0) ELSE abs(obs - a * b / s.n) END, 2) / (a * b / s.n)) AS chi2
+      FROM t JOIN s USING (variable) GROUP BY 1, 2, 3, 4)
+SELECT variable, n, CAST(df AS INT) AS df, chi2, sqrt(chi2 / (n * k)) AS cramers_v FROM x
+"""
+)

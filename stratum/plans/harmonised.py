@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.harmonise import (
-
     age_to_band,
     harmonise_sex,
     income_third_to_quintile,
@@ -98,6 +97,7 @@ def harmonise_panel(panel: DataFrame, with_income: bool = True) -> DataFrame:
         F.lit(None).cast("double").alias("ghq12_score"),
         F.lit(None).cast("double").alias("pgsi_score"),
         F.lit(None).cast("int").alias("problem_gambling"),
+        "anxiety_level",
         "employment",
         "age_years",
     )

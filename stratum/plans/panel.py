@@ -7,15 +7,15 @@ dropped), keeps people interviewed in every wave, and stacks the waves.
 
 Scale notes: the per-wave de-duplication is a hash aggregate keyed on the
 person id (``min`` of a struct led by the start time), so a hot id collapses
-map-side. The balance filter is a second aggregate on the same key followed
-by a semi join that adaptive execution can split when a key is skewed.
+map-side. The balance filter then counts each person's few remaining rows, so
+every wave file is read once.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.codes import PANEL_MISSING_CODES, decode_codes, nan_to_null
@@ -65,8 +65,8 @@ WAVE_VARIABLES = [
     "scghq1_dv",
 ]
 
-# Variables that are never code-decoded: ids, the start time, and income (which can be negative).
-NOT_CODED = {"istrtdat", "fimnnet_dv", "ppid"}
+# Variables that are never code-decoded: the start time and the partner's id.
+NOT_CODED = {"istrtdat", "ppid"}
 
 # Region codes 1-9 are in England; the others name their country.
 COUNTRY_OF_REGION = {
@@ -113,13 +113,11 @@ def standardize_wave(raw: DataFrame, wave: Wave) -> DataFrame:
 
 
 def decode_wave(std: DataFrame) -> DataFrame:
-    """Missing codes, NaN and NULL become NULL; income, ids and times pass through (NaN to NULL)."""
+    """Missing codes, NaN and NULL become NULL; other negative incomes stay."""
     codes = list(PANEL_MISSING_CODES)
     out = {}
     for v in [*WAVE_VARIABLES, "anxiety"]:
         if v in NOT_CODED:
-            if v == "fimnnet_dv":
-                out[v] = nan_to_null(v)
             continue
         if v == "hrpid":
             out[v] = F.when(~F.col(v).isin(*[int(c) for c in codes]), F.col(v))
@@ -145,9 +143,9 @@ def stack_waves(frames: list[DataFrame]) -> DataFrame:
 
 
 def balanced_panel(df: DataFrame, id_col: str, wave_col: str, n_waves: int) -> DataFrame:
-    """Keep ids seen in all ``n_waves`` distinct waves (semi join against an aggregate)."""
-    complete = df.groupBy(id_col).agg(F.count_distinct(wave_col).alias("__w")).where(F.col("__w") == n_waves)
-    return df.join(complete.select(id_col), on=id_col, how="left_semi")
+    """Keep ids with a row in all ``n_waves`` waves; the table has one row per id and wave, so rows are counted."""
+    everyone = Window.partitionBy(id_col)
+    return df.withColumn("__w", F.count(wave_col).over(everyone)).where(F.col("__w") == n_waves).drop("__w")
 
 
 def region_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -245,7 +243,7 @@ SELECT '{w.letter}' AS wave, {w.number} AS wave_num, pidp,
   {_dec(p + 'age_dv')} AS age_years,
   CASE {p}sex_dv WHEN 1 THEN 'male' WHEN 2 THEN 'female' END AS sex,
   {_dec(p + 'gor_dv')} AS gor,
-  CASE WHEN isnan({p}fimnnet_dv) THEN NULL ELSE {p}fimnnet_dv END AS net_monthly_income,
+  {_dec(p + 'fimnnet_dv')} AS net_monthly_income,
   {_dec(p + 'jbhrs')} AS hours_worked_weekly,
   {_dec(p + 'sf12pcs_dv')} AS physical_health_score,
   {_dec(p + 'scghq1_dv')} AS mental_health_score,

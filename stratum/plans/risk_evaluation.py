@@ -8,9 +8,10 @@ Rows lacking a label or a score are left out; every other row counts.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import evaluate as ev
-from ..sources.io import read_table
+from ..sources.io import materialize, read_table
 
 SCORES_TABLE = "risk_scores"
 BY = ["model"]
@@ -85,6 +86,20 @@ def fairness_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.fairness_gaps(audit_risk_model(spark, data_dir), BY)
 
 
+def risk_model_card(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per candidate model: held-out size, discrimination, precision, error and calibration slope.
+
+    A model without labelled scores keeps its row, with a size of 0.
+    """
+    raw = read_table(spark, data_dir, SCORES_TABLE, ["model", "y_true", "score"])
+    known = materialize(ev.scored_rows(raw).where(~F.isnan("score")).select("model", "y_true", "score"))
+    error = F.col("score") - F.col("y_true")
+    card = raw.select("model").distinct().join(known.groupBy("model").agg(F.count(F.lit(1)).alias("n"), F.avg(error * error).alias("brier")), "model", "left")
+    for part in (ev.roc_auc(known, BY).select("model", "auc"), ev.average_precision(known, BY), ev.calibration_slope(known, "model")):
+        card = card.join(part, "model", "left")
+    return card.fillna(0, ["n"]).select("model", "n", "auc", "average_precision", "brier", "calibration_slope")
+
+
 _SCORED_SQL = "s AS (SELECT * FROM risk_scores WHERE y_true IS NOT NULL AND score IS NOT NULL)"
 
 CONFUSION_MATRIX_SQL = f"""WITH {_SCORED_SQL}

@@ -1,60 +1,37 @@
-"""Versioned result tables maintained by streaming micro-batches.
-
-Each micro-batch publishes a complete new snapshot ``v<epoch>`` of a small
-keyed table: the previous snapshot with the batch's keys replaced by their
-new rows. Re-running an epoch after a failure rewrites the same snapshot
-(the batch rows are absolute values, not increments), so replays never
-double count. Readers take the newest published snapshot. Nothing is
-deleted; old snapshots stay until the owner prunes them.
+"""Result tables of streaming jobs: each micro-batch adds its rows as plain Parquet under its number.
+
+A batch that runs again after a failure finds its folder complete and leaves
+it, so nothing counts twice. Readers pick the rows that hold, for instance the
+newest of each key.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
 from ..sources.io import _fs, write_parquet
 
+#: Folders of complete batches; those still being written have longer names.
+COMPLETE = "batch=" + "[0-9]" * 12
+
+
+def batch_path(table_dir: str, number: int) -> str:
+    return f"{table_dir.rstrip('/')}/batch={number:012d}"
+
+
+def is_written(spark: SparkSession, table_dir: str, number: int) -> bool:
+    fs, path = _fs(spark, batch_path(table_dir, number))
+    return fs.exists(path)
+
+
+def add_batch(rows: DataFrame, number: int, table_dir: str) -> None:
+    if not is_written(rows.sparkSession, table_dir, number):
+        write_parquet(rows, batch_path(table_dir, number))
+
 
-def latest_snapshot(spark: SparkSession, table_dir: str) -> str | None:
-    fs, path = _fs(spark, table_dir)
-    if not fs.exists(path):
-        return None
-    names = [s.getPath().getName() for s in fs.listStatus(path) if s.isDirectory()]
-    versions = sorted(n for n in names if n.startswith("v") and n[1:].isdigit())
-    return f"{table_dir.rstrip('/')}/{versions[-1]}" if versions else None
-
-
-def upsert_snapshot(batch: DataFrame, epoch: int, table_dir: str, keys: Sequence[str], keep=None) -> None:
-    """Publish snapshot v<epoch>: previous rows whose keys are not in the batch, plus the batch rows.
-
-    ``keep`` optionally combines an existing row with a new one for the same
-    key (a DataFrame function of the union); by default the batch row wins.
-    """
-    spark = batch.sparkSession
-    target = f"{table_dir.rstrip('/')}/v{epoch:012d}"
-    fs, tpath = _fs(spark, target)
-    if fs.exists(tpath):
-        return
-    prev_path = latest_snapshot(spark, table_dir)
-    batch = batch.persist()  # read twice below; its stateful aggregation must run once
-    if prev_path is None:
-        merged = batch
-    else:
-        prev = spark.read.parquet(prev_path)
-        if keep is None:
-            merged = prev.join(batch.select(*keys), list(keys), "left_anti").unionByName(batch)
-        else:
-            merged = keep(prev.unionByName(batch))
-    try:
-        write_parquet(merged, target)
-    finally:
-        batch.unpersist()
-
-
-def read_snapshot(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
-    path = latest_snapshot(spark, table_dir)
-    if path is None:
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(path)
+def read_batches(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
+    """Rows of all complete batches, with their ``batch`` number."""
+    fs, pattern = _fs(spark, f"{table_dir.rstrip('/')}/{COMPLETE}")
+    if not fs.globStatus(pattern):
+        return spark.createDataFrame([], f"{schema}, batch long")
+    return spark.read.option("basePath", table_dir).schema(f"{schema}, batch long").parquet(pattern.toString())

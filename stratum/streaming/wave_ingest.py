@@ -16,10 +16,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.codes import PANEL_MISSING_CODES, decode_codes, nan_to_null
+from ..functions.codes import PANEL_MISSING_CODES, decode_codes
 from ..plans.panel import WAVES
 from ..sources.io import shared_dir
-from .tables import read_snapshot, upsert_snapshot
+from .tables import add_batch, read_batches
 
 RESULT_SCHEMA = (
     "participant_id bigint, wave string, interview_start timestamp, interview_year int, "
@@ -43,7 +43,7 @@ def wave_stream(spark: SparkSession, data_dir: str) -> DataFrame:
                 F.col(f"{p}istrtdat").alias("interview_start"),
                 decode_codes(f"{p}intdaty_dv", codes).cast("int").alias("interview_year"),
                 decode_codes(f"{p}scghq1_dv", codes).alias("mental_health_score"),
-                nan_to_null(f"{p}fimnnet_dv").alias("net_monthly_income"),
+                decode_codes(f"{p}fimnnet_dv", codes).alias("net_monthly_income"),
             )
         )
     out = streams[0]
@@ -67,12 +67,12 @@ def run_wave_ingest(spark: SparkSession, data_dir: str, state_dir: str) -> DataF
         earliest_per_key(wave_stream(spark, data_dir))
         .writeStream.outputMode("update")
         .option("checkpointLocation", f"{state_dir.rstrip('/')}/checkpoint")
-        .foreachBatch(lambda batch, epoch: upsert_snapshot(batch, epoch, table_dir, KEYS, keep=earliest_per_key))
+        .foreachBatch(lambda batch, number: add_batch(batch, number, table_dir))
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return read_snapshot(spark, table_dir, RESULT_SCHEMA)
+    return earliest_per_key(read_batches(spark, table_dir, RESULT_SCHEMA))
 
 
 def stream_wave_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +89,7 @@ def _wave_sql(letter: str, table: str, p: str) -> str:
         f"SELECT CAST(pidp AS BIGINT) AS participant_id, '{letter}' AS wave, timezone('UTC', {p}istrtdat) AS interview_start, "
         f"CAST({dec.format(c=p + 'intdaty_dv')} AS INTEGER) AS interview_year, "
         f"{dec.format(c=p + 'scghq1_dv')} AS mental_health_score, "
-        f"CASE WHEN isnan({p}fimnnet_dv) THEN NULL ELSE {p}fimnnet_dv END AS net_monthly_income "
+        f"{dec.format(c=p + 'fimnnet_dv')} AS net_monthly_income "
         f"FROM {table} QUALIFY row_number() OVER (PARTITION BY pidp ORDER BY {p}istrtdat) = 1"
     )
 

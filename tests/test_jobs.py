@@ -7,14 +7,17 @@ import shutil
 import tempfile
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from conftest import assert_matches_sql
 from stratum.plans import cross_section as cs
 from stratum.plans import panel as pn
 from stratum.plans import panel_tables as pt
 from stratum.sources.io import MissingColumnError, write_parquet
 from stratum.streaming import score_monitor as sm
 from stratum.streaming import wave_ingest as wi
+from stratum.streaming.tables import read_batches
 
 
 @pytest.fixture()
@@ -59,6 +62,46 @@ def test_score_monitor_restart_does_not_double_count(spark, data_dir, scratch):
     assert sum(r["n_rows"] for r in first) == total
 
 
+def scores_in_parts(spark, data_dir, order):
+    """A folder whose stream delivers the scores in parts by day, in the given order."""
+    folder = tempfile.mkdtemp(prefix="stratum-scores-")
+    rows = spark.read.parquet(os.path.join(data_dir, "risk_scores.parquet"))
+    third = F.pmod(F.dayofyear("scored_at"), F.lit(3))
+    for k, part in enumerate(order):
+        staged = os.path.join(folder, f"staged-{k}")
+        rows.where(third == part).coalesce(1).write.parquet(staged)
+        name = next(n for n in os.listdir(staged) if n.endswith(".parquet"))
+        target = os.path.join(folder, "risk_scores.parquet" if k == 0 else f"risk_scores-{k}.parquet")
+        shutil.move(os.path.join(staged, name), target)
+        os.utime(target, (1_000_000_000 + k, 1_000_000_000 + k))  # files are read oldest first
+    return folder
+
+
+@pytest.mark.parametrize("order", [(0, 1, 2), (2, 0, 1)])
+def test_bounded_monitor_corrects_finished_days(spark, data_dir, scratch, order):
+    """Each part holds every third day, so most rows of later parts come after their day was finished."""
+    source = scores_in_parts(spark, data_dir, order)
+    result = sm.run_bounded_score_monitor(spark, source, scratch, files_per_batch=1)
+    assert_matches_sql(result, sm.STREAM_SCORE_MONITOR_WATERMARKED_SQL, data_dir, ["model", "day"])
+    batches = read_batches(spark, os.path.join(scratch, "table"), sm.SUMS_SCHEMA)
+    assert batches.select("batch").distinct().count() == 3
+    assert batches.where("is_open").groupBy("batch", "model").count().agg(F.max("count")).first()[0] <= 2
+    again = sm.run_bounded_score_monitor(spark, source, scratch)
+    assert sorted(again.collect()) == sorted(result.collect())
+
+
+def test_bounded_monitor_after_a_restart_amid_a_batch(spark, data_dir, scratch):
+    rows = spark.createDataFrame(
+        [("m", "2024-01-01 10:00:00", 0.7, 1), ("m", "2024-01-03 00:00:00", float("nan"), None), ("m", "2024-01-01 23:59:59", None, 0)],
+        "model string, scored_at string, score double, y_true long",
+    ).withColumn("scored_at", F.to_timestamp("scored_at"))
+    first, late = rows.limit(2), rows.where("score IS NULL")
+    for number, batch in ((0, first), (0, first), (1, late), (1, late), (2, rows.limit(0))):
+        sm.carry_open_days(batch, number, scratch)
+    kept = sorted((r.batch, r.day.day, r.n_rows, r.is_open) for r in read_batches(spark, scratch, sm.SUMS_SCHEMA).collect())
+    assert kept == [(0, 1, 1, False), (0, 3, 1, True), (1, 1, 1, False), (1, 3, 1, True)]
+
+
 def test_wave_ingest_keeps_earliest_across_batches(spark, data_dir, scratch):
     # Feed wave K in two arrivals: a later re-send first, then the original rows.
     src = tempfile.mkdtemp(prefix="stratum-arrivals-")
@@ -105,3 +148,17 @@ def test_approximate_distinct_within_two_percent(spark, data_dir):
         exact[w.letter] = spark.read.parquet(os.path.join(data_dir, f"{w.table}.parquet")).select("pidp").distinct().count()
     for letter, n in exact.items():
         assert abs(out[letter] - n) <= 0.02 * n
+
+
+def test_income_codes_are_no_incomes(spark, data_dir):
+    """A made-up interview: the income answer is the code for missing; other negative incomes are real losses."""
+    wave = pn.WAVES[0]
+    raw = spark.read.parquet(os.path.join(data_dir, f"{wave.table}.parquet")).limit(3)
+    incomes = F.element_at(F.array(F.lit(-9.0), F.lit(-250.0), F.lit(-1.0)), F.row_number().over(Window.orderBy("pidp", "k_istrtdat")))
+    found = pn.decode_wave(pn.standardize_wave(raw.withColumn("k_fimnnet_dv", incomes), wave)).select("fimnnet_dv").collect()
+    assert sorted(r[0] is None for r in found) == [False, True, True] and -250.0 in [r[0] for r in found]
+
+
+def test_panel_reads_each_wave_once(spark, data_dir):
+    plan = pn.build_panel(spark, data_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("k_istrtdat") and plan.count("Relation [pidp") == 3
