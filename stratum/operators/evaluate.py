@@ -3,7 +3,7 @@
 Every operator takes a table with a 0/1 label and a score and groups by
 arbitrary columns (typically the model). Curves are built from per-score
 counts, so work scales with distinct scores; running counts in descending
-score order come from the bucketed ranking primitive, never from a window
+score order come from the ranking primitives, never from a window
 over a whole model's rows.
 """
 

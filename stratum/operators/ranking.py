@@ -1,12 +1,10 @@
 """Distributed ordering primitives: running totals, ranks and exact quantiles.
 
-A window ordered over a whole group puts the group in one task. Here every
-ordered computation is split by range buckets instead: approximate quantile
-edges cut each group into ``buckets`` ranges, bucket totals (a table of
-groups x buckets rows) give each bucket its offset, and the window runs only
-within a (group, bucket) pair. Results are exact; the approximation only
-balances the buckets. Callers first collapse rows to distinct values with
-counts where they can, which shrinks discrete scores to a handful of rows.
+A window ordered over a whole group puts the group in one task. Here Spark
+deals rows out by ranges of values instead; the totals of earlier ranges (a
+row for each group and partition) are added to running sums within each range.
+Callers first collapse rows to distinct values with counts, which shrinks
+discrete scores to a handful of rows.
 """
 
 from __future__ import annotations
@@ -16,13 +14,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-MIN_BUCKETS = 64
-EDGE_ACCURACY = 10000
-
-# Most distinct values per group for which exact percentiles are computed in
-# one aggregation (per-group state of value -> count pairs, a few tens of MB).
-DISTINCT_LIMIT = 1_000_000
+from ..sources.io import materialize
 
+# Rank error of approximate quantiles, as a share of the rows, is 1 / ACCURACY.
+ACCURACY = 10000
 
 
 def _join_small(df: DataFrame, small: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -37,80 +32,35 @@ def _join_small(df: DataFrame, small: DataFrame, keys: Sequence[str]) -> DataFra
     return df.join(renamed, cond, "inner").drop(*[f"__k_{k}" for k in keys])
 
 
-def default_buckets(df: DataFrame) -> int:
-    """Range buckets per group: at least 64, and twice the session's shuffle parallelism.
-
-    A cluster sized for large data sets a large ``spark.sql.shuffle.partitions``,
-    so the buckets (and with them the per-task window size) follow the cluster.
-    """
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(MIN_BUCKETS, 2 * parts)
-
-
-def bucket_of(edges: Column, key: Column, n_edges: int) -> Column:
-    """Number of sorted ``edges`` strictly below ``key``, by binary search (log2 steps per row)."""
-    steps = max(1, int(n_edges).bit_length() + 1)
-    size = F.size(edges)
-
-    def step(acc, _):
-        lo, hi = acc["lo"], acc["hi"]
-        active = lo < hi
-        mid = F.floor((lo + hi) / 2).cast("int")
-        probe = F.element_at(edges, F.least(mid, size - 1) + 1)
-        below = active & (probe < key)
-        return F.struct(
-            F.when(below, mid + 1).otherwise(lo).alias("lo"),
-            F.when(active & ~below, mid).otherwise(hi).alias("hi"),
-        )
-
-    start = F.struct(F.lit(0).alias("lo"), size.alias("hi"))
-    return F.aggregate(F.sequence(F.lit(1), F.lit(steps)), start, step, lambda acc: acc["lo"])
-
-
 def running_totals(
     df: DataFrame,
     by: Sequence[str],
     order: str,
     sums: Sequence[str],
     ascending: bool = True,
-    tiebreak: Sequence[str] = (),
-    buckets: int | None = None,
     prefix: str = "cum_",
     total_name: str | None = None,
 ) -> DataFrame:
-    """Inclusive running sums of ``sums`` in ``order`` (then ``tiebreak``) within ``by`` groups.
+    """Inclusive running sums of ``sums`` in the ``order`` of distinct values within ``by`` groups.
 
-    Rows with NULL ``order`` are dropped. With ``sums`` of ones this is a row
-    rank; over a table of distinct values with counts it is a cumulative count.
-    ``total_name`` adds the group total of the first sum column. ``buckets``
-    defaults to ``default_buckets``.
+    Rows with NULL ``order`` are dropped. ``total_name`` adds the group total of
+    the first sum column.
     """
     by = list(by)
-    buckets = buckets or default_buckets(df)
-    key = F.col(order).cast("double")
-    d = df.where(F.col(order).isNotNull()).withColumn("__key", key if ascending else -key)
-    probs = [i / buckets for i in range(1, buckets)]
-    accuracy = max(EDGE_ACCURACY, 20 * buckets)
-    edges = d.groupBy(*by).agg(F.percentile_approx("__key", probs, accuracy).alias("__edges"))
-    d = _join_small(d, edges, by)
-    d = d.withColumn("__bucket", bucket_of(F.col("__edges"), F.col("__key"), buckets - 1)).drop("__edges")
-    totals = d.groupBy(*by, "__bucket").agg(*[F.sum(s).alias(f"__t_{s}") for s in sums])
-    before = Window.partitionBy(*by).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
+    key = F.col(order) if ascending else F.desc(order)
+    ranges = materialize(df.where(F.col(order).isNotNull()).repartitionByRange(*by, key).withColumn("__range", F.spark_partition_id()))
+    totals = ranges.groupBy(*by, "__range").agg(*[F.sum(s).alias(f"__t_{s}") for s in sums])
+    before = Window.partitionBy(*by).orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
         *by,
-        "__bucket",
+        "__range",
         *[F.coalesce(F.sum(f"__t_{s}").over(before), F.lit(0)).alias(f"__o_{s}") for s in sums],
         *([F.sum(f"__t_{sums[0]}").over(Window.partitionBy(*by)).alias(total_name)] if total_name else []),
     )
-    d = _join_small(d, offsets, [*by, "__bucket"])
-    tie_cols = [F.col(t) if ascending else F.col(t) for t in tiebreak]
-    within = (
-        Window.partitionBy(*by, "__bucket")
-        .orderBy(F.col("__key"), *tie_cols)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+    within = Window.partitionBy(*by, "__range").orderBy(key).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    d = _join_small(ranges, offsets, [*by, "__range"])
     d = d.withColumns({f"{prefix}{s}": F.sum(s).over(within) + F.col(f"__o_{s}") for s in sums})
-    return d.drop("__key", "__bucket", *[f"__o_{s}" for s in sums])
+    return d.drop("__range", *[f"__o_{s}" for s in sums])
 
 
 def value_counts(df: DataFrame, by: Sequence[str], value: str, extra: dict[str, Column] | None = None) -> DataFrame:
@@ -127,35 +77,26 @@ def exact_quantiles(
     probs: Sequence[float],
     by: Sequence[str] = (),
     names: Sequence[str] | None = None,
-    buckets: int | None = None,
-    bounded_domain: bool | None = None,
+    bounded_domain: bool = False,
 ) -> DataFrame:
     """Exact quantiles with linear interpolation at position p (n - 1), per group.
 
     Returns ``by`` columns, ``n`` and one column per probability. NULL values
     are ignored; a group with no values is absent.
 
-    ``bounded_domain`` declares that the value takes few distinct values (a
-    score on a fixed scale): Spark's exact ``percentile`` over distinct value
-    counts then keeps per-group state bounded by that domain, in one
-    aggregation. ``False`` forces the bucketed running totals, whose state
-    per task stays bounded however many distinct values there are. ``None``
-    first measures the largest per-group distinct count with a sketch (one
-    pass) and takes the one-aggregation path only up to ``DISTINCT_LIMIT``.
+    ``bounded_domain`` declares that the value is a score on a fixed scale:
+    Spark's exact ``percentile`` over distinct value counts then needs no more
+    state than that scale has values, in one aggregation.
     """
     by = list(by)
     names = list(names) if names is not None else [f"q{int(round(p * 100)):02d}" for p in probs]
-    if bounded_domain is None:
-        sketch = df.groupBy(*by).agg(F.approx_count_distinct(value, 0.05).alias("__d"))
-        largest = sketch.agg(F.max("__d")).first()[0] or 0
-        bounded_domain = largest * 1.2 <= DISTINCT_LIMIT
     vc = value_counts(df, by, value)
     if bounded_domain:
         out = vc.groupBy(*by).agg(
             F.sum("__n").alias("n"), F.percentile(F.col(value), list(probs), F.col("__n")).alias("__q")
         )
         return out.select(*by, "n", *[F.element_at("__q", i + 1).alias(n) for i, n in enumerate(names)])
-    vc = running_totals(vc, by, value, ["__n"], buckets=buckets, total_name="__total")
+    vc = running_totals(vc, by, value, ["__n"], total_name="__total")
     aggs = [F.first("__total").alias("n")]
     for p, name in zip(probs, names):
         pos = (F.col("__total") - 1) * F.lit(float(p))
@@ -180,7 +121,7 @@ def approx_quantiles(
     probs: Sequence[float],
     by: Sequence[str] = (),
     names: Sequence[str] | None = None,
-    accuracy: int = EDGE_ACCURACY,
+    accuracy: int = ACCURACY,
 ) -> DataFrame:
     """Approximate quantiles: each result is an input value whose rank is within n / accuracy of the target."""
     names = list(names) if names is not None else [f"q{int(round(p * 100)):02d}" for p in probs]

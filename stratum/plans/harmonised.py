@@ -3,7 +3,7 @@
 Sex, age band, survey year and income quintile are derived per source with
 the same level sets, then the sources are stacked by name. The panel's
 income quintile edges are exact interpolated quantiles over all panel rows,
-computed once by the bucketed ranking primitive and crossed in as a one-row
+computed once by the ranking primitives and crossed in as a one-row
 table.
 """
 

@@ -1,6 +1,6 @@
 """Tables over the panel: wave summaries, correlations, weighted means, income bins and screens.
 
-Exact quantiles use the bucketed ranking primitive; the ``approx_*`` jobs use
+Exact quantiles use the ranking primitives; the ``approx_*`` jobs use
 Spark's sketch aggregates, whose rank error is bounded by ``n / accuracy``
 and which need one pass with bounded memory per group.
 """
@@ -245,7 +245,7 @@ def income_edges(panel: DataFrame, x: str = "net_monthly_income") -> DataFrame:
 
 def income_quintiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quintile edges of panel net monthly income and rows per quintile, plus NULL income as 'missing'."""
-    panel = build_panel(spark, data_dir).select("net_monthly_income")
+    panel = materialize(build_panel(spark, data_dir).select("net_monthly_income"))
     return quintile_table(panel, "net_monthly_income", income_edges(panel), with_missing=True)
 
 

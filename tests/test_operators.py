@@ -66,8 +66,8 @@ def test_exact_quantiles_match_numpy(spark):
     rows += [("d", 5.0)] * 50 + [("e", 1.0)]
     df = spark.createDataFrame(rows, "g string, x double")
     probs = [0.0, 0.1, 0.25, 0.5, 0.75, 0.9, 1.0]
-    for bounded in (False, True, None):
-        got = {r.g: r for r in exact_quantiles(df, "x", probs, by=["g"], bounded_domain=bounded, buckets=16).collect()}
+    for bounded in (False, True):
+        got = {r.g: r for r in exact_quantiles(df, "x", probs, by=["g"], bounded_domain=bounded).collect()}
         pdf = pd.DataFrame(rows, columns=["g", "x"])
         for g, sub in pdf.groupby("g"):
             for p in probs:
@@ -80,10 +80,11 @@ def test_running_totals_match_cumsum(spark):
     rng = random.Random(5)
     rows = [(g, rng.randint(0, 50), rng.randint(1, 5)) for g in ["x", "y"] for _ in range(500)]
     df = spark.createDataFrame(rows, "g string, v int, w int").groupBy("g", "v").agg(F.sum("w").alias("w"))
-    out = running_totals(df, ["g"], "v", ["w"], ascending=False, buckets=8).toPandas()
+    out = running_totals(df, ["g"], "v", ["w"], ascending=False).toPandas()
     pdf = df.toPandas().sort_values(["g", "v"], ascending=[True, False])
     pdf["expected"] = pdf.groupby("g")["w"].cumsum()
     merged = out.merge(pdf, on=["g", "v"])
+    assert len(merged) == len(pdf)
     assert (merged["cum_w"] == merged["expected"]).all()
 
 
@@ -142,16 +143,3 @@ def test_distribution_tails(spark):
     assert t_two_sided(2.228139, 10) == pytest.approx(0.05, abs=1e-6)
     assert t_quantile(0.975, 10) == pytest.approx(2.228139, abs=1e-5)
     assert f_sf(3.325835, 5, 10) == pytest.approx(0.05, abs=1e-6)
-
-
-def test_bucket_search_matches_linear_count(spark):
-    from stratum.operators.ranking import bucket_of
-
-    rng = random.Random(17)
-    edges = sorted(rng.choice([0.5, 1.0, 1.0, 2.0, 3.5, 7.0, 7.0, 9.0]) for _ in range(15))
-    keys = [rng.uniform(-1, 10) for _ in range(200)] + edges
-    df = spark.createDataFrame([(k,) for k in keys], "k double").withColumn(
-        "e", F.array(*[F.lit(float(e)) for e in edges])
-    )
-    got = [r[0] for r in df.select(bucket_of(F.col("e"), F.col("k"), len(edges))).collect()]
-    assert got == [sum(1 for e in edges if e < k) for k in keys]
