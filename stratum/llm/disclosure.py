@@ -2,10 +2,10 @@
 
 Masking an address does little if a rare word in the same text occurs with that
 address alone. So each term of a document that holds a protected entity is
-weighed by how much it tells about the entity: their pointwise mutual
-information over the corpus, as a share of the entity's own information. 1
-means that the term gives the entity away, 0 that it says nothing. Terms above
-a threshold are masked too, wherever they occur.
+weighed by how much about the entity stays unknown to who reads the term: the
+entity's own information less what the two share over the corpus. No bit left
+means that the term gives the entity away. Terms that leave too little are
+masked too, wherever they occur.
 """
 
 from __future__ import annotations
@@ -24,13 +24,14 @@ from stratum.llm.frames import keyed_texts, rows_to_batch, texts
 from stratum.sources.io import materialize, read_table
 
 KINDS = ("email", "ip", "card", "phone")
-EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+# These two pass over each run of letters or digits once. It is an entity if the rest follows, which is the group.
+EMAIL = re.compile(r"[A-Za-z0-9._%+-]++(@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++)?")
+IP = re.compile(r"[0-9]++(\.[0-9]++\.[0-9]++\.[0-9]++)?")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 TERM = re.compile(r"[^\W\d_]{3,}")
-#: Share of an entity's information that a term may tell.
-DISCLOSED = 0.8
+#: Bits about an entity that must stay unknown to who reads a term: one bit is an even chance.
+UNKNOWN_BITS = 1.0
 #: Bits of the filter that finds most texts' terms not to be telling, and terms that a task counts before it hands them on.
 FILTER_BITS, COUNTED = 1 << 25, 200_000
 SIGNS = {"email": "[EMAIL]", "ip": "[IP]", "card": "[CARD]", "phone": "[PHONE]", "term": "[TERM]"}
@@ -46,8 +47,8 @@ def entities(text: str) -> list[tuple[str, int, int]]:
     """Kind, start and end of the personal data in a text, by kind and then by place."""
     found = []
     if "@" in text:
-        found += [("email", *m.span()) for m in EMAIL.finditer(text)]
-    found += [("ip", *m.span()) for m in IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m[0].split("."))]
+        found += [("email", *m.span()) for m in EMAIL.finditer(text) if m[1]]
+    found += [("ip", *m.span()) for m in IP.finditer(text) if m[1] and all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m[0].split("."))]
     for m in CARD.finditer(text):
         digits = m[0].replace(" ", "").replace("-", "")
         if 13 <= len(digits) <= 19 and luhn(digits):
@@ -95,32 +96,29 @@ def term_sightings(docs: DataFrame) -> DataFrame:
     return keyed_texts(docs).mapInArrow(read, "term string, n long, entities array<string>, terms array<string>")
 
 
-def telling_terms(docs: DataFrame, disclosed: float = DISCLOSED) -> DataFrame:
-    """Every ``term`` that tells more than the threshold about some entity.
+def telling_terms(docs: DataFrame, unknown: float = UNKNOWN_BITS) -> DataFrame:
+    """Every ``term`` that leaves no more than ``unknown`` bits about some entity.
 
-    Probabilities are shares of all documents. The share of a term's documents
-    that hold the entity is smoothed by one more document with the entity's
-    overall share, so a single meeting says less about a frequent entity.
-    Entities that occur in the same documents are weighed once.
+    These are the bits of the share of a term's documents that hold the entity,
+    so the bar is the same in a small and in a large corpus. Entities that occur
+    in the same documents are weighed once.
     """
     sightings = materialize(term_sightings(docs).withColumn("row", F.monotonically_increasing_id()))
     held = sightings.select("row", F.explode("entities").alias("entity"))
     places = [F.bit_xor(F.xxhash64("row", F.lit(i))) for i in (0, 1)]
     same = held.groupBy("entity").agg(F.struct(*places).alias("places"), F.count("*").alias("with_entity"))
     groups = materialize(held.join(same, "entity").select("row", "places", "with_entity").distinct())
-    total = docs.select(F.count("*").alias("total")).join(groups.select(F.max("with_entity").alias("most")))
+    most = groups.select(F.max("with_entity").alias("most"))
 
-    def tells(both: str, with_entity: str) -> Column:
-        share = F.col(with_entity) / F.col("total")
-        smoothed = (F.col(both) + share) / (F.col("with_term") + 1)
-        return F.log(smoothed / share) > -disclosed * F.log(share)
+    def tells(both: str) -> Column:
+        return F.col(both) >= 2.0**-unknown * F.col("with_term")
 
     term_docs = sightings.filter("term is not null").groupBy("term").agg(F.sum("n").alias("with_term"))
     # A term tells most if all documents with the entity have it; one that is too frequent even then needs no pairs.
-    rare = term_docs.join(F.broadcast(total)).filter(tells("most", "most"))
+    rare = term_docs.join(F.broadcast(most)).filter(tells("most"))
     met = sightings.select("row", F.explode("terms").alias("term")).join(rare, "term").join(groups, "row")
-    pairs = met.filter(tells("with_entity", "with_entity")).groupBy("term", "places", "with_entity", "with_term", "total")
-    return pairs.agg(F.count("*").alias("both")).filter(tells("both", "with_entity")).select("term").distinct()
+    pairs = met.filter(tells("with_entity")).groupBy("term", "places", "with_term")
+    return pairs.agg(F.count("*").alias("both")).filter(tells("both")).select("term").distinct()
 
 
 def term_filter(terms: DataFrame) -> bytes:
@@ -166,14 +164,14 @@ def entity_table(docs: DataFrame, bits: bytes) -> DataFrame:
     )
 
 
-def find_personal_data(docs: DataFrame, disclosed: float = DISCLOSED) -> DataFrame:
+def find_personal_data(docs: DataFrame, unknown: float = UNKNOWN_BITS) -> DataFrame:
     """One row for each document with the counts and places of its entities and telling terms.
 
     A null text counts as empty and has no spans; repeated rows and null ids
     give a row each; an empty table gives an empty result; other columns are
     ignored.
     """
-    telling = materialize(telling_terms(docs, disclosed))
+    telling = materialize(telling_terms(docs, unknown))
     found = materialize(entity_table(docs, term_filter(telling)).withColumn("row", F.monotonically_increasing_id()))
     told = found.select("row", F.explode("terms").alias("t")).select("row", "t.*").join(telling, "term")
     terms = told.groupBy("row").agg(F.array_sort(F.flatten(F.collect_list("places"))).alias("told"))

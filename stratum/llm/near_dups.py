@@ -22,14 +22,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 from hashlib import blake2b
-from itertools import groupby
+from itertools import count, groupby, islice
 from math import exp
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratum.llm.components import connected_components
@@ -142,23 +141,23 @@ def allocate(number: int, low: int, high: int, percent: int) -> Scheme:
     return min(options, key=lambda o: o[0])[1] if options else Scheme(number, low, high, allowed // 2 + 1, 0, True)
 
 
-@lru_cache(maxsize=None)
-def band(number: int) -> tuple[int, int]:
-    """Smallest and largest size of a band."""
-    low = band(number - 1)[1] + 1 if number else 1
-    return low, max(low, int(low * BAND_GROWTH))
+def bands() -> Iterator[tuple[int, int]]:
+    """Smallest and largest size of each band."""
+    low = 1
+    while True:
+        high = max(low, int(low * BAND_GROWTH))
+        yield low, high
+        low = high + 1
 
 
-@lru_cache(maxsize=100_000)
-def schemes(size: int, percent: int) -> tuple[Scheme, ...]:
+def schemes(size: int, percent: int) -> list[Scheme]:
     """The schemes in which a set of this size can have a partner."""
-    found, number = [], 0
-    while band(number)[0] <= size:
-        low, high = band(number)
+    found = []
+    for number, (low, high) in zip(count(), bands()):
+        if low > size:
+            return [s for s in found if s.segments]
         if 100 * high >= percent * size:
             found.append(allocate(number, low, high, percent))
-        number += 1
-    return tuple(s for s in found if s.segments)
 
 
 def signatures(shingles: np.ndarray, parts: np.ndarray, scheme: Scheme) -> np.ndarray:
@@ -236,7 +235,7 @@ def entry_table(docs: DataFrame, size: int, percent: int) -> DataFrame:
     """``entry`` and ``node`` for every segment under which a set is filed; copies within a task count once."""
 
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = set()
+        seen, known = set(), {}
         for batch in batches:
             entries, nodes = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
             for text in utf8(batch):
@@ -245,7 +244,9 @@ def entry_table(docs: DataFrame, size: int, percent: int) -> DataFrame:
                     continue
                 seen.add(node)
                 parts = mixed(shingles, 2)
-                for scheme in schemes(len(shingles), percent):
+                if len(shingles) not in known:
+                    known[len(shingles)] = schemes(len(shingles), percent)
+                for scheme in known[len(shingles)]:
                     entries.append(signatures(shingles, parts, scheme))
                     nodes.append(np.full(len(entries[-1]), node))
             yield pa.RecordBatch.from_arrays(
@@ -401,10 +402,11 @@ def _distances(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame
         schema = pa.schema(
             [("first", pa.int64()), ("scheme", pa.int32()), ("node", pa.int64()), ("near", pa.bool_()), ("far", pa.bool_())]
         )
+        sizes = [*islice(bands(), SCHEME_BITS)]
         for batch in batches:
             rows = []
             for first, scheme, node, sketch, other in zip(*(c.to_pylist() for c in batch.columns)):
-                low, high = band(scheme)
+                low, high = sizes[scheme]
                 bits, allowed = sketch_bits(low), allowed_difference(high + 100 * high // percent, percent)
                 apart = int(np.bitwise_count(folded(sketch, bits) ^ folded(other, bits)).sum())
                 rows.append((first, scheme, node, apart <= (RADIUS + 1) * allowed, apart > RADIUS * allowed))
@@ -422,15 +424,14 @@ def comparison_groups(entries: DataFrame, sketches: DataFrame, percent: int) ->
     share many entries are compared a few times, not once for each. The others
     stay grouped by entry.
     """
-    together = Window.partitionBy("entry")
-    shared = entries.withColumns({"first": F.min("node").over(together), "last": F.max("node").over(together)})
-    shared = shared.filter("first < last AND node > first").select(
+    firsts = entries.groupBy("entry").agg(F.min("node").alias("first"), F.max("node").alias("last")).filter("first < last")
+    shared = entries.join(firsts.drop("last"), "entry").filter("node > first").select(
         "entry", F.col("entry").bitwiseAND(SCHEME_BITS).cast("int").alias("scheme"), "first", "node"
     )
     shared = materialize(shared)
     measured = materialize(_distances(shared.select("first", "scheme", "node").distinct(), sketches, percent))
-    near = measured.filter("near").withColumn("grp", F.xxhash64("first", "scheme"))
-    around = near.select("grp", "node").unionByName(near.select("grp", F.col("first").alias("node")).distinct())
+    near = measured.filter("near").select(F.col("first").alias("grp"), "node").distinct()
+    around = near.unionByName(near.select("grp", F.col("grp").alias("node")).distinct())
     far = measured.filter("far").select("first", "scheme", "node")
     left = shared.join(far, ["first", "scheme", "node"]).select(F.col("entry").alias("grp"), "node").distinct()
     return around.unionByName(left)

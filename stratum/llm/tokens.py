@@ -44,10 +44,10 @@ class WordTokens(dict):
         if len(self) >= self.limit:
             self.clear()
         word = piece.lower()
-        if word.isalpha() and (word.isascii() or max(word) < LATIN_END):
+        if _latin(word):
             word = word if word.isascii() else word.translate(self.spelt)
             ids = _packed([t.id for t in self.tokenizer.model.tokenize(word)])
-        elif piece[-1:] in (".", ",") and piece[:-1].isalpha():
+        elif word[-1:] in (".", ",") and _latin(word[:-1]):
             ids = self[piece[:-1]] + self[piece[-1]]
         else:
             ids = self._full(piece)
@@ -59,6 +59,11 @@ class WordTokens(dict):
         return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
 
+def _latin(word: str) -> bool:
+    """Letters that the normaliser leaves whole, so that signs next to them stay apart."""
+    return word.isalpha() and (word.isascii() or max(word) < LATIN_END)
+
+
 def _packed(ids: list[int]) -> bytes:
     return pack(f"<{len(ids)}I", *ids)
 

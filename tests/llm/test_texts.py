@@ -8,14 +8,16 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 import zlib
+from functools import cache
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from stratum.llm import disclosure, hash_ring, packing, quality, sampled_pieces, secrets, token_files, url_rules
-from stratum.llm.tokens import read_vocabulary, vocabulary_path
+from stratum.llm.tokens import WordTokens, read_vocabulary, vocabulary_path
 from stratum.llm.wavelet import WaveletMatrix
 
 ODD = [(1, "Plain words, and more."), (2, None), (3, ""), (4, "ünï çödé ▁ 漢字 🙂\tx"), (None, "no id"), (5, "twice"), (5, "twice"), (6, "lang " * 9000)]
@@ -123,7 +125,7 @@ def test_personal_data_and_telling_terms(spark, odd):
         ("email", "a.b@c.example.org"), ("ip", "10.0.0.25"), ("card", "4111 1111 1111 1111"), ("phone", "+44 20 7946 0000 12"),
     ]
     rows = [(i, f"{'abcdefgh'[i % 8] * 5} zanzibar joe@x.example the {'stuvwxyz'[i % 8] * 5}") for i in range(6)]
-    rows += [(i, "the usual words without anyone") for i in range(6, 60)]
+    rows += [(i, f"the usual words {' '.join(c * 5 for c in 'abcdefghstuvwxyz')} without anyone") for i in range(6, 60)]
     found = {r.doc_id: r.spans for r in disclosure.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert found[0] == "email:15:28,term:6:14" and found[30] == ""
     assert disclosure.sanitise(rows[0][1], found[0]) == "aaaaa [TERM] [EMAIL] the sssss"
@@ -131,6 +133,25 @@ def test_personal_data_and_telling_terms(spark, odd):
     assert disclosure.find_personal_data(odd.limit(0)).count() == 0
 
 
+def plain_entities(text):
+    """The same patterns, tried from every character."""
+    email = [m.span() for m in re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text)]
+    ip = [m.span() for m in re.finditer(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", text) if all(int(p) < 256 for p in m[0].split("."))]
+    return [("email", *s) for s in email] + [("ip", *s) for s in ip]
+
+
+def test_entities_are_found_in_one_pass():
+    """The strings are made up for the test."""
+    rng = random.Random(6)
+    for _ in range(4000):
+        text = "".join(rng.choices("a1.@_-2 %", k=rng.randrange(30)))
+        assert [e for e in disclosure.entities(text) if e[0] in ("email", "ip")] == plain_entities(text), text
+    start = time.process_time()
+    for text in ("7" * 1_000_000, "a" * 1_000_000 + " @", "a@" + "b" * 1_000_000, "1." * 500_000, "+1" + "(" * 1_000_000):
+        disclosure.entities(text)
+    assert time.process_time() - start < 5
+
+
 def test_terms_tell_about_entities_seen_once(spark):
     """The address and the name are made up for the test."""
     usual = "the usual words without anyone"
@@ -197,16 +218,28 @@ def test_wavelet_matrix_answers_like_the_plain_sequence():
     assert len(WaveletMatrix.from_bytes(WaveletMatrix.build(values[:0], 6).to_bytes()).values()) == 0
 
 
-def plain_ids(vocabulary, text, end):
+@cache
+def plain_tokenizer(vocabulary):
     from tokenizers import Tokenizer
 
-    return Tokenizer.from_str(vocabulary).encode(text or "", add_special_tokens=False).ids + [end]
+    return Tokenizer.from_str(vocabulary)
+
+
+def plain_ids(vocabulary, text, end):
+    return plain_tokenizer(vocabulary).encode(text or "", add_special_tokens=False).ids + [end]
 
 
 def checksum(ids):
     return zlib.crc32(np.array(ids, dtype="<u4").tobytes())
 
 
+def test_letters_before_signs_have_the_tokenizers_ids(vocabulary):
+    tokens = WordTokens(vocabulary)
+    pieces = [f"{before}{chr(c)}{sign}" for c in range(0x3000) if chr(c).isalpha() for before in ("", "ab") for sign in ".,"]
+    wrong = [p for p in pieces if tokens.encode(p) != np.array(plain_ids(vocabulary, p, 0)[:-1], dtype="<u4").tobytes()]
+    assert not wrong
+
+
 def test_token_files_hold_the_tokenizers_ids(odd, vocabulary):
     expected = sorted((len(i), checksum(i)) for i in (plain_ids(vocabulary, t, 1) for _, t in ODD))
     rows = token_files.store_tokens(odd, vocabulary).orderBy("start").collect()
