@@ -424,6 +424,7 @@ def comparison_groups(entries: DataFrame, sketches: DataFrame, percent: int) ->
     share many entries are compared a few times, not once for each. The others
     stay grouped by entry.
     """
+    entries = entries.repartition("entry")  # dealt out once for both uses; a common entry's rows pass one by one
     firsts = entries.groupBy("entry").agg(F.min("node").alias("first"), F.max("node").alias("last")).filter("first < last")
     shared = entries.join(firsts.drop("last"), "entry").filter("node > first").select(
         "entry", F.col("entry").bitwiseAND(SCHEME_BITS).cast("int").alias("scheme"), "first", "node"

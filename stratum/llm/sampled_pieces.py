@@ -3,17 +3,18 @@
 All ways to cut a word into pieces form a lattice. A forward pass sums up the
 weight of every way to reach each place; a backward pass then draws one way, in
 proportion to its weight, from the end to the start. Pieces never reach across
-a word's start, so the forward pass is done once for each different word. Draws
-are seeded by the document's id, so a document is always cut the same way.
+a word's start, so the forward pass is done once for each different word. Both
+passes take each step for all words of many documents at the same time. Each
+draw is a hash of the document's id and the place of the word, so a document is
+always cut the same way, whatever is read with it.
 """
 
 from __future__ import annotations
 
-import gc
-import zlib
-from collections.abc import Callable, Iterator
-from math import exp
-from random import Random
+from collections.abc import Iterator, Sequence
+from hashlib import blake2b
+from itertools import chain
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -27,106 +28,156 @@ MODEL = "piece_bpe_32k.model"
 SPACE = "▁"
 #: Stands for a mark that the text itself contains; no text can hold it.
 WRITTEN_SPACE_MARK = "\ud800"
+#: Keeps words apart while they are searched for pieces; no text can hold it either.
+APART = "\ud801"
 #: How much a piece's place in the vocabulary counts; smaller values sample more evenly.
 SHARPNESS = 0.0005
 #: What each further piece costs, so that cuts into few pieces are likelier.
 PIECE_COST = 4.0
-#: Characters of a word whose smallest weight, exp(-24) for each, is still a normal number.
-SHORT = 24
-#: Weight of all ways that end with a piece, the piece's start, and its ids, last first.
-Step = tuple[float, int, tuple[int, ...]]
-Lattice = tuple[list[float], list[list[Step]]]
+#: Documents that are cut together.
+TOGETHER = 1024
+STEP_HASH = np.uint64(0x9E3779B97F4A7C15)
+
+
+def spread(x: np.ndarray) -> np.ndarray:
+    """Well-mixed 64-bit hashes of 64-bit numbers."""
+    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return x ^ (x >> np.uint64(31))
 
 
 class PieceLattice(dict):
-    """For each word, the total weight of each place and the pieces that can end there.
+    """The lattices of all words met, as one table of steps; for each word, the place where it ends.
 
-    Words of up to ``kept`` characters, which recur most, are remembered, ``limit`` of them at most.
+    Places are numbered through all words. A step ends at a place, and ``bounds``
+    holds that place's number plus the share of its ways that end with this step
+    or an earlier one, so that a number drawn between a place and the next one
+    finds its step by binary search. ``back`` is where the step starts, or -1 at
+    the start of the word. The table is emptied when it has ``limit`` places.
     """
 
-    def __init__(self, model: bytes, limit: int = 100_000, kept: int = 9):
+    def __init__(self, model: bytes, limit: int = 2_000_000):
         from ahocorasick import Automaton
         from sentencepiece import SentencePieceProcessor
 
         super().__init__()
         processor = SentencePieceProcessor(model_proto=model)
-        self.limit, self.kept, self.texts, self.bytes = limit, kept, {}, {}
-        self.pieces, self.longest = Automaton(), 1
-        for i in range(processor.get_piece_size()):
+        self.limit, self.vocabulary = limit, processor.get_piece_size()
+        self.bytes: dict[int, int] = {}
+        #: Numbers of characters that are spelt as bytes, and the ids of every number.
+        self.spellings: dict[str, int] = {}
+        self.ids: list[tuple[int, ...]] = [(i,) for i in range(self.vocabulary)]
+        self.texts: dict[int, bytes] = {}
+        self.lengths, self.weights = np.ones(self.vocabulary, dtype=np.int64), np.full(self.vocabulary, -PIECE_COST)
+        self.pieces = Automaton()
+        for i in range(self.vocabulary):
             piece = processor.id_to_piece(i)
             if processor.is_byte(i):
                 self.bytes[int(piece[3:5], 16)] = i
                 self.texts[i] = bytes([int(piece[3:5], 16)])
             elif not (processor.is_control(i) or processor.is_unknown(i)) and SPACE not in piece[1:]:
-                weight = exp(max(SHARPNESS * processor.get_score(i), -20.0) - PIECE_COST)
-                self.pieces.add_word(piece, (len(piece), weight, (i,)))
+                self.pieces.add_word(piece, i)
                 self.texts[i] = piece.replace(SPACE, " ").encode()
-                self.longest = max(self.longest, len(piece))
+                self.lengths[i] = len(piece)
+                self.weights[i] = max(SHARPNESS * processor.get_score(i), -20.0) - PIECE_COST
         self.pieces.make_automaton()
-        self.singles = frozenset(piece for piece in self.pieces if len(piece) == 1)
-
-    def __missing__(self, word: str) -> Lattice:
-        if len(self) >= self.limit:
-            self.clear()
-        lattice = self._short(word) if len(word) <= SHORT and self.singles.issuperset(word) else self._any(word)
-        if len(word) <= self.kept:
-            self[word] = lattice
-        return lattice
-
-    def _short(self, word: str) -> Lattice:
-        """The forward pass for a word whose characters are all pieces, too short for its weights to vanish."""
-        total = [1.0] + [0.0] * len(word)
-        steps: list[list[Step]] = [[] for _ in total]
-        for last, (size, own, ids) in self.pieces.iter(word):
-            start = last + 1 - size
-            weight = total[start] * own
-            total[last + 1] += weight
-            steps[last + 1].append((weight, start, ids))
-        return total, steps
-
-    def _any(self, word: str) -> Lattice:
-        """The forward pass for any word; characters that no piece ends with are spelt as bytes."""
-        ends: list[list] = [[] for _ in range(len(word) + 1)]
-        for last, piece in self.pieces.iter(word):
-            ends[last + 1].append(piece)
-        sums, total, steps = [1.0], [1.0], [[]]
-        for end in range(1, len(word) + 1):
-            options = ends[end] or [self._spelt(word[end - 1])]
-            steps.append([(total[end - size] * own, end - size, ids) for size, own, ids in options])
-            weight = sum([w for w, _, _ in steps[end]])
-            sums.append(weight)
-            total.append(weight)
-            if weight < 1e-100:  # only ratios matter, so a long word is kept in range
-                for i in range(max(0, end - self.longest), end + 1):
-                    total[i] *= 1e100
-        return sums, steps
-
-    def _spelt(self, char: str) -> tuple[int, float, tuple[int, ...]]:
-        """A character that no piece ends with, as its bytes."""
+        self.clear()
+
+    def clear(self) -> None:
+        super().clear()
+        self.places = self.steps = 0
+        self.bounds, self.back, self.piece = np.zeros(1024), np.zeros(1024, dtype=np.int64), np.zeros(1024, dtype=np.int64)
+
+    def learn(self, words: Sequence[str]) -> None:
+        """The forward pass: the weight of all ways to each place of new words, and the share of each last step."""
+        if not words:
+            return
+        text = APART + APART.join(words)
+        sizes = np.fromiter(map(len, words), dtype=np.int64, count=len(words))
+        ends = np.cumsum(sizes + 1) - 1
+        starts = np.repeat(ends - sizes, sizes + 1)  # of the word, for every place
+        at, piece = np.fromiter(chain.from_iterable(self.pieces.iter(text)), dtype=np.int64).reshape(-1, 2).T
+        reached = np.zeros(len(text), dtype=bool)
+        reached[at] = reached[ends - sizes] = True
+        if not reached.all():
+            spelt = np.flatnonzero(~reached)
+            at, piece = np.concatenate([at, spelt]), np.concatenate([piece, [self._spelling(text[k]) for k in spelt]])
+            order = np.argsort(at, kind="stable")
+            at, piece = at[order], piece[order]
+        known = np.minimum(piece, self.vocabulary)
+        back = at - np.append(self.lengths, 1)[known]
+        ways = np.append(self.weights, -PIECE_COST)[known]  # logarithms, as long words have tiny weights
+        total = np.zeros(len(text))
+        depth = at - starts[at]
+        order = np.argsort(depth, kind="stable")
+        for some in np.split(order, np.flatnonzero(np.diff(depth[order])) + 1):
+            ways[some] += total[back[some]]
+            first = np.flatnonzero(np.diff(at[some], prepend=-1))
+            most = np.maximum.reduceat(ways[some], first)
+            spread_out = np.exp(ways[some] - np.repeat(most, np.diff(first, append=len(some))))
+            total[at[some][first]] = most + np.log(np.add.reduceat(spread_out, first))
+        shares = np.cumsum(np.exp(ways - total[at]))
+        first = np.flatnonzero(np.diff(at, prepend=-1))
+        before = np.concatenate([[0.0], shares])[first]
+        bounds = self.places + at + np.minimum(shares - np.repeat(before, np.diff(first, append=len(at))), 1.0)
+        bounds[np.append(first[1:], len(at)) - 1] = self.places + at[first] + 1
+        self._append(bounds, np.where(back == starts[at], -1, self.places + back), piece)
+        self.update(zip(words, (self.places + ends).tolist()))
+        self.places += len(text)
+
+    def _append(self, *columns: np.ndarray) -> None:
+        steps = self.steps + len(columns[0])
+        for name, new in zip(("bounds", "back", "piece"), columns):
+            table = getattr(self, name)
+            if steps > len(table):
+                table = np.concatenate([table[: self.steps], np.zeros(2 * steps - self.steps, dtype=table.dtype)])
+                setattr(self, name, table)
+            table[self.steps : steps] = new
+        self.steps = steps
+
+    def _spelling(self, char: str) -> int:
+        """Number of a character that no piece ends with, which is written as its bytes."""
         char = SPACE if char == WRITTEN_SPACE_MARK else char
-        return 1, exp(-PIECE_COST), tuple(self.bytes[b] for b in reversed(char.encode()))
-
-    def sample(self, text: str, draw: Callable[[], float]) -> list[int]:
-        """Piece ids of a text, one of its segmentations drawn by its weight."""
-        ids: list[int] = []
-        for word in reversed(words_of(text.replace(SPACE, WRITTEN_SPACE_MARK))):
-            (total, steps), at = self[word], len(word)
-            while at:
-                options = steps[at]
-                if len(options) > 1:
-                    drawn = draw() * total[at]
-                    for weight, at, piece in options:
-                        drawn -= weight
-                        if drawn < 0:
-                            break
-                else:
-                    _, at, piece = options[0]
-                ids += piece
-        ids.reverse()
-        return ids
-
-    def decode(self, ids: list[int]) -> str:
-        return b"".join(map(self.texts.__getitem__, ids)).decode()
+        if char not in self.spellings:
+            self.spellings[char] = len(self.ids)
+            self.ids.append(tuple(self.bytes[b] for b in char.encode()))
+        return self.spellings[char]
+
+    def sample(self, documents: Sequence[str], keys: Sequence[str]) -> list[np.ndarray]:
+        """Piece ids of each text, one of its segmentations drawn by its weight and fixed by its key."""
+        if self.places > self.limit:
+            self.clear()
+        words = [words_of(text.replace(SPACE, WRITTEN_SPACE_MARK)) for text in documents]
+        self.learn([*dict.fromkeys(w for some in words for w in some if w not in self)])
+        counts = np.array([len(some) for some in words])
+        at = np.fromiter(map(self.__getitem__, chain.from_iterable(words)), dtype=np.int64, count=counts.sum())
+        seeds = np.array([int.from_bytes(blake2b(key.encode(), digest_size=8).digest()) for key in keys], dtype=np.uint64)
+        nth = np.arange(len(at)) - np.repeat(np.cumsum(counts) - counts, counts)
+        state = spread(np.repeat(seeds, counts) + nth.astype(np.uint64) * STEP_HASH)
+        bounds, back, piece = (table[: self.steps] for table in (self.bounds, self.back, self.piece))
+        active, rounds, taken = np.arange(len(at)), [], np.zeros(len(at), dtype=np.int64)
+        while len(active):
+            state = spread(state + STEP_HASH)
+            step = np.searchsorted(bounds, at + (state >> np.uint64(11)) * 2.0**-53, side="right")
+            rounds.append((active, piece[step]))
+            taken[active] += 1
+            going_on = back[step] >= 0
+            active, at, state = active[going_on], back[step][going_on], state[going_on]
+        # Steps were taken from each word's end, so the last one comes first.
+        ends = np.cumsum(taken)
+        found = np.zeros(int(ends[-1]) if len(ends) else 0, dtype=np.int64)
+        for k, (some, pieces) in enumerate(rounds):
+            found[ends[some] - 1 - k] = pieces
+        cuts = np.concatenate([[0], ends])[np.cumsum(counts)]
+        return [self._ids(part) for part in np.split(found, cuts[:-1])]
+
+    def _ids(self, pieces: np.ndarray) -> np.ndarray:
+        if len(pieces) and pieces.max() >= self.vocabulary:  # a character is spelt as bytes
+            return np.array([i for p in pieces.tolist() for i in self.ids[p]], dtype=np.int32)
+        return pieces.astype(np.int32)
+
+    def decode(self, ids: np.ndarray) -> str:
+        return b"".join(map(self.texts.__getitem__, ids.tolist())).decode()
 
 
 def words_of(text: str) -> list[str]:
@@ -145,23 +196,20 @@ def sample_pieces(docs: DataFrame, model: bytes, seed: int = 0) -> DataFrame:
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattice = PieceLattice(model)
-        gc.disable()  # lattices hold no cycles, and searching them for some takes longer than building them
         for batch in batches:
-            found, sizes, sums, exact = [], [], [], []
-            for doc_id, text in zip(batch.column(0).to_pylist(), texts(batch)):
-                key = doc_id if doc_id is not None else zlib.crc32(text.encode())
-                ids = lattice.sample(text, Random(f"{seed}:{key}").random)
-                found.append(np.array(ids, dtype=np.int32))
-                sizes.append(len(ids))
-                sums.append(zlib.crc32(found[-1].astype("<u4").tobytes()))
-                exact.append(lattice.decode(ids) == text)
-            offsets = pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32))
-            values = pa.array(np.concatenate([np.zeros(0, np.int32), *found]))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.ListArray.from_arrays(offsets, values), pa.array(sizes, pa.int64()), pa.array(sums, pa.int64()), pa.array(exact, pa.bool_())],
-                names=["doc_id", "ids", "n_pieces", "ids_crc32", "lossless"],
-            )
-        gc.enable()
+            for start in range(0, batch.num_rows, TOGETHER):
+                part = batch.slice(start, TOGETHER)
+                documents = texts(part)
+                keys = [i if i is not None else crc32(text.encode()) for i, text in zip(part.column(0).to_pylist(), documents)]
+                found = lattice.sample(documents, [f"{seed}:{key}" for key in keys])
+                sizes = [len(ids) for ids in found]
+                offsets = pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32))
+                sums = [crc32(ids.astype("<u4").tobytes()) for ids in found]
+                exact = [lattice.decode(ids) == text for ids, text in zip(found, documents)]
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0), pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(found))), pa.array(sizes, pa.int64()), pa.array(sums, pa.int64()), pa.array(exact, pa.bool_())],
+                    names=["doc_id", "ids", "n_pieces", "ids_crc32", "lossless"],
+                )
 
     return keyed_texts(docs).mapInArrow(sample, "doc_id long, ids array<int>, n_pieces long, ids_crc32 long, lossless boolean")
 

@@ -10,6 +10,7 @@ import random
 import re
 import time
 import zlib
+from collections import Counter
 from functools import cache
 
 import numpy as np
@@ -281,11 +282,35 @@ def test_sampled_pieces_are_lossless_and_repeatable(odd):
     assert sampled_pieces.sample_pieces(odd, model, seed=1).agg(F.sum("ids_crc32")).first()[0] != sum(r.ids_crc32 for r in first)
 
 
+def ways_of(weights, word):
+    """Weight of every way to cut a word into pieces."""
+    if not word:
+        return {(): 1.0}
+    return {
+        (word[:k], *rest): weights[word[:k]] * w
+        for k in range(1, len(word) + 1) if word[:k] in weights for rest, w in ways_of(weights, word[k:]).items()
+    }
+
+
 def test_samples_follow_the_lattice_weights():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], sampled_pieces.MODEL), "rb") as file:
         lattice = sampled_pieces.PieceLattice(file.read())
-    weights = {piece: own for piece, (_, own, _) in lattice.pieces.items()}
-    ways = {("the",): weights["the"], ("th", "e"): weights["th"] * weights["e"], ("t", "he"): weights["t"] * weights["he"], ("t", "h", "e"): weights["t"] * weights["h"] * weights["e"]}
-    draw, n = random.Random(1).random, 4000
-    whole = sum(len(lattice.sample("the", draw)) == 1 for _ in range(n)) / n
-    assert abs(whole - ways[("the",)] / sum(ways.values())) < 0.03
+    weights, n = {piece: float(np.exp(lattice.weights[i])) for piece, i in lattice.pieces.items()}, 6000
+    found = lattice.sample(["the hills and"] * n, [str(k) for k in range(n)])
+    cuts = [tuple(lattice.texts[i].decode() for i in ids.tolist()) for ids in found]
+    for word in ("the", " hills", " and"):
+        ways = ways_of(weights, word.replace(" ", sampled_pieces.SPACE))
+        seen = Counter(next(cut[i:j] for i in range(len(cut)) for j in range(i + 1, len(cut) + 1) if "".join(cut[i:j]) == word) for cut in cuts)
+        for way, weight in ways.items():
+            share = seen[tuple(p.replace(sampled_pieces.SPACE, " ") for p in way)] / n
+            assert abs(share - weight / sum(ways.values())) < 0.03
+
+
+def test_samples_do_not_depend_on_what_is_read_together():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], sampled_pieces.MODEL), "rb") as file:
+        lattice = sampled_pieces.PieceLattice(file.read(), limit=50)
+    documents = [t or "" for _, t in ODD] + ["x" * 3000, "  ", " a"]
+    keys = [str(k) for k in range(len(documents))]
+    together = lattice.sample(documents, keys)
+    for text, key, ids in zip(documents, keys, together):
+        assert lattice.sample([text], [key])[0].tolist() == ids.tolist() and lattice.decode(ids) == text
