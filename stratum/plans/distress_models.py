@@ -194,6 +194,13 @@ def income_sensitivity_fits(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def run_sensitivity_export(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
+    """Write one coefficient table per fit as a header CSV."""
+    both = materialize(income_sensitivity_fits(spark, data_dir))
+    fits = ("incl_missing_income", "income_nonmissing")
+    return {f: write_csv(both.where(F.col("fit") == f).drop("fit"), f"{out_dir.rstrip('/')}/distress_{f}", single_file=True) for f in fits}
+
+
 def pooled_source_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distress standardised within source, on source, sex, age band and source interactions, with HC3."""
     h = harmonised_frame(spark, data_dir, with_income=False).where(

@@ -64,6 +64,8 @@ def harmonise_cross_section(cs: DataFrame) -> DataFrame:
         "ghq12_score",
         "pgsi_score",
         "problem_gambling",
+        "age_group",
+        "pgsi_category",
         F.lit(None).cast("string").alias("employment"),
         F.lit(None).cast("double").alias("age_years"),
     )
@@ -98,6 +100,8 @@ def harmonise_panel(panel: DataFrame, with_income: bool = True) -> DataFrame:
         F.lit(None).cast("double").alias("pgsi_score"),
         F.lit(None).cast("int").alias("problem_gambling"),
         "anxiety_level",
+        "country",
+        "region",
         "employment",
         "age_years",
     )

@@ -7,7 +7,7 @@ negative codes. Column names are matched after trimming and lower-casing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.codes import PGSI_BANDS, band_score, threshold_flag
@@ -103,6 +103,35 @@ def score_items(raw: DataFrame) -> DataFrame:
     )
 
 
+def scale_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the items of each scale measure one thing: means, item-rest correlations and Cronbach's alpha.
+
+    Respondents count for a scale if all its items are known. Every item keeps its
+    row; what can't be computed is NULL.
+    """
+    df = standardize_columns(read_table(spark, data_dir, ITEM_TABLE), style="lower")
+    scales = {"ghq12": (GHQ_ITEMS, 1), "pgsi": (PGSI_ITEMS, 3)}
+    answers = []
+    for scale, (items, most) in scales.items():
+        known = [F.when(clean_item(c, 0, most) % 1 == 0, clean_item(c, 0, most)).alias(c) for c in items]
+        long = F.inline(F.array(*[F.struct(F.lit(scale).alias("scale"), F.lit(c).alias("item"), F.col(c).alias("x"), F.col("total")) for c in items]))
+        answers.append(df.select(*known).withColumn("total", sum(map(F.col, items))).where(F.col("total").isNotNull()).select(long))
+    rest = F.col("total") - F.col("x")
+    found = answers[0].unionByName(answers[1]).groupBy("scale", "item").agg(
+        F.count(F.lit(1)).alias("n"), F.avg("x").alias("mean"), F.corr("x", rest).alias("corr"),
+        F.var_samp("x").alias("own"), F.var_samp(rest).alias("rest"), F.var_samp("total").alias("whole"),
+    )
+    every = spark.createDataFrame([(s, c, len(items)) for s, (items, _) in scales.items() for c in items], "scale string, item string, k int")
+    items = F.sum("own").over(Window.partitionBy("scale"))  # one row for each item
+    k, own = F.col("k"), F.col("own")
+    return every.join(found, ["scale", "item"], "left").select(
+        "scale", "item", F.coalesce("n", F.lit(0)).alias("n"), "mean",
+        F.when((own > 0) & (F.col("rest") > 0), F.col("corr")).alias("item_rest_corr"),
+        F.when(F.col("whole") > 0, k / (k - 1) * (1 - items / F.col("whole"))).alias("alpha"),
+        F.when(F.col("rest") > 0, (k - 1) / (k - 2) * (1 - (items - own) / F.col("rest"))).alias("alpha_without"),
+    )
+
+
 def build_cross_section_from_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """One scored row per respondent of the text item export."""
     return score_items(read_table(spark, data_dir, ITEM_TABLE))

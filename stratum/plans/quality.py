@@ -8,15 +8,18 @@ per table, which Spark runs as a partially aggregated hash aggregate.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 from ..functions.codes import HSE_MISSING_CODES, PANEL_MISSING_CODES
+from ..operators.columns import standardize_columns
 from ..sources.io import read_table, require_columns
-from .cross_section import DOMAINS, RAW_TABLE
-from .panel import WAVES
+from .cross_section import DOMAINS, RAW_COLUMNS, RAW_TABLE
+from .item_scores import EXPORT_TYPES
+from .panel import WAVE_VARIABLES, WAVES
 
 
 def _is_double(df: DataFrame, c: str) -> bool:
@@ -165,26 +168,20 @@ def variable_availability(spark: SparkSession, data_dir: str) -> DataFrame:
         by_source.setdefault((r["construct"], r["source"]), []).append(r["variable"])
     code_sets = {"hse": list(HSE_MISSING_CODES), "ukhls": list(PANEL_MISSING_CODES)}
     source_tables = {"hse": ["hse_respondents"], "ukhls": [w.table for w in WAVES]}
-    rows = []
+    parts = []
     for source, tables in source_tables.items():
         for table in tables:
             raw = read_table(spark, data_dir, table)
+            usable = []
             for construct in constructs:
-                variables = [v for v in by_source.get((construct, source), []) if v in raw.columns]
-                for v in variables:
-                    x = F.col(v)
-                    bad = x.isNull()
-                    if _is_double(raw, v):
-                        bad = bad | F.isnan(x)
-                    bad = bad | x.cast("double").isin(*[float(c) for c in code_sets[source]])
-                    rows.append(
-                        raw.agg(F.count(F.lit(1)).alias("cells"), F.count_if(~bad).alias("usable")).select(
-                            F.lit(construct).alias("construct"), F.lit(source).alias("source"), "cells", "usable"
-                        )
-                    )
-    cov = rows[0]
-    for r in rows[1:]:
-        cov = cov.unionByName(r)
+                for v in by_source.get((construct, source), []):
+                    if v in raw.columns:
+                        bad = _null_cell(raw, v) | F.col(v).cast("double").isin(*[float(c) for c in code_sets[source]])
+                        usable.append(F.struct(F.lit(construct).alias("construct"), F.count_if(~bad).alias("usable")))
+            if usable:
+                found = raw.agg(F.count(F.lit(1)).alias("cells"), F.array(*usable).alias("all"))  # one scan for all variables
+                parts.append(found.select(F.lit(source).alias("source"), "cells", F.inline("all")))
+    cov = reduce(DataFrame.unionByName, parts)
     cov = cov.groupBy("construct", "source").agg(F.sum("cells").alias("cells"), F.sum("usable").alias("usable"))
     grid_rows = []
     for construct in constructs:
@@ -215,14 +212,25 @@ VALIDATION_SOURCES = {
     "gsgb_sheet_cells": (["sheet", "row_no", "col_no"], "survey_year", True),
 }
 
+# Every column that some job reads, by source; names match in any case.
+REQUIRED_COLUMNS = {
+    "hse_respondents": RAW_COLUMNS,
+    "hse_item_export": [*EXPORT_TYPES],
+    **{w.table: ["pidp", *(f"{w.prefix}{v}" for v in [*WAVE_VARIABLES, w.anxiety])] for w in WAVES},
+    "gsgb_sheet_cells": ["sheet", "survey_year", "row_no", "col_no", "cell"],
+}
+
 
 def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per raw source: rows, columns, NULL cells, duplicate rows and keys, coded cells, year range."""
+    """Per raw source: rows, columns, NULL cells, duplicate rows and keys, coded cells, year range.
+
+    Fails when a source lacks a column that some job needs.
+    """
     parts = []
     panel_codes = [float(c) for c in PANEL_MISSING_CODES]
     for name, (keys, year_col, plain_year) in VALIDATION_SOURCES.items():
         raw = read_table(spark, data_dir, name)
-        require_columns(raw, [*keys, year_col], source=name)
+        require_columns(standardize_columns(raw, style="lower"), [c.lower() for c in REQUIRED_COLUMNS[name]], source=name)
         doubles = [c for c in raw.columns if _is_double(raw, c)]
         null_cells = sum((_null_cell(raw, c).cast("long") for c in raw.columns), F.lit(0))
         coded = sum(

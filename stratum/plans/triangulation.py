@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.harmonise import MISSING, parse_age_band
+from ..sources.io import write_parquet
 from .harmonised import harmonised_frame
 from .published import published_participation
 
@@ -72,6 +73,11 @@ def triangulate_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def run_triangulation_job(spark: SparkSession, data_dir: str, out_dir: str) -> str:
+    """Write the triangulation table."""
+    return write_parquet(triangulate_sources(spark, data_dir), f"{out_dir.rstrip('/')}/triangulation")
+
+
 def above_median_notes(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each cell, the metrics strictly above their median over cells, as one note."""
     t = triangulate_sources(spark, data_dir)
