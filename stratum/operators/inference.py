@@ -434,6 +434,16 @@ def _cluster_meat(batches, b: np.ndarray, c_of: dict[int, float], p: int):
         yield pd.DataFrame({"meat": [(u.T @ u).ravel().tolist()]})
 
 
+def _sum_vectors(parts: DataFrame, vector: Column, by: str | None = None) -> dict[int | None, np.ndarray]:
+    """Element-wise sums of an array column, one for each value of ``by``; Spark adds them up."""
+    key = F.col(by) if by else F.lit(None).cast("int")
+    cells = parts.select(key.alias("key"), F.posexplode(vector).alias("pos", "value"))
+    found: dict[int | None, dict[int, float]] = {}
+    for r in cells.groupBy("key", "pos").agg(F.sum("value").alias("total")).collect():
+        found.setdefault(r["key"], {})[r["pos"]] = r["total"]
+    return {k: np.array([v[i] for i in range(len(v))]) for k, v in found.items()}
+
+
 @dataclass
 class GeeFit:
     names: list[str]
@@ -474,20 +484,13 @@ def fit_gee_exchangeable(df: DataFrame, y: str, cluster: str, terms: list[Term],
     parts = clusters.mapInPandas(
         lambda it: _cluster_sums(it, p),
         "m int, xtx array<double>, sst array<double>, xty array<double>, sty array<double>, tyy double, k double, yy double",
-    ).collect()
+    )
+    sums = _sum_vectors(parts, F.concat("xtx", "sst", "xty", "sty", F.array("tyy", "k", "yy")), "m")
+    cuts = np.cumsum([p * p, p * p, p, p])
     by_m: dict[int, dict] = {}
-    for r in parts:
-        acc = by_m.setdefault(
-            int(r["m"]),
-            {"xtx": np.zeros((p, p)), "sst": np.zeros((p, p)), "xty": np.zeros(p), "sty": np.zeros(p), "tyy": 0.0, "k": 0.0, "yy": 0.0},
-        )
-        acc["xtx"] += np.array(r["xtx"]).reshape(p, p)
-        acc["sst"] += np.array(r["sst"]).reshape(p, p)
-        acc["xty"] += np.array(r["xty"])
-        acc["sty"] += np.array(r["sty"])
-        acc["tyy"] += r["tyy"]
-        acc["k"] += r["k"]
-        acc["yy"] += r["yy"]
+    for m, vector in sums.items():
+        xtx, sst, xty, sty, (tyy, k, yy) = np.split(vector, cuts)
+        by_m[int(m)] = {"xtx": xtx.reshape(p, p), "sst": sst.reshape(p, p), "xty": xty, "sty": sty, "tyy": tyy, "k": k, "yy": yy}
     n_obs = sum(m * a["k"] for m, a in by_m.items())
     n_pairs = sum(a["k"] * m * (m - 1) / 2 for m, a in by_m.items())
     xtx_all = sum(a["xtx"] for a in by_m.values())
@@ -518,8 +521,8 @@ def fit_gee_exchangeable(df: DataFrame, y: str, cluster: str, terms: list[Term],
         raise ArithmeticError(f"the GEE fit did not converge in {max_iter} iterations")
     cs = c_of(alpha)
     bread = sum(a["xtx"] - cs[m] * a["sst"] for m, a in by_m.items())
-    meat_parts = clusters.mapInPandas(lambda it: _cluster_meat(it, b, cs, p), "meat array<double>").collect()
-    meat = sum(np.array(r["meat"]).reshape(p, p) for r in meat_parts)
+    meat_parts = clusters.mapInPandas(lambda it: _cluster_meat(it, b, cs, p), "meat array<double>")
+    meat = _sum_vectors(meat_parts, F.col("meat"))[None].reshape(p, p)
     clusters.unpersist()
     bi = np.linalg.inv(bread)
     return GeeFit(names, b, bi @ meat @ bi, alpha)
