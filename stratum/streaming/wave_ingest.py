@@ -4,9 +4,9 @@ The three wave files are read as one stream (each standardised to shared
 names, then unioned). A stateful aggregation keeps, per (participant,
 wave), the row with the earliest interview start (``min`` of a struct led by
 the start time), so late, repeated or out-of-order rows only replace a kept
-row when they started earlier. Each micro-batch upserts the changed pairs
-into a versioned table; the checkpoint makes restarts resume without loss
-or repetition, and since the kept row is a minimum, replays are harmless.
+row when they started earlier. Each micro-batch adds the changed pairs to the
+result table, and reading takes the earliest row of each pair; the checkpoint
+makes restarts resume without loss or repetition.
 """
 
 from __future__ import annotations
