@@ -137,3 +137,8 @@ def in_domain(c: str | Column, allowed: Iterable[float]) -> Column:
     """Keep a value only when it is one of the allowed codes."""
     v = nan_to_null(c)
     return F.when(v.isin(*[float(x) for x in allowed]), v)
+
+
+def profile(columns: Iterable[str | Column]) -> Column:
+    """The levels of several columns as one key; NULL is a level like any other."""
+    return F.array(*(F.coalesce(col_of(c).cast("string"), F.lit("")) for c in columns))

@@ -434,7 +434,7 @@ def _cluster_meat(batches, b: np.ndarray, c_of: dict[int, float], p: int):
         yield pd.DataFrame({"meat": [(u.T @ u).ravel().tolist()]})
 
 
-def _sum_vectors(parts: DataFrame, vector: Column, by: str | None = None) -> dict[int | None, np.ndarray]:
+def sum_vectors(parts: DataFrame, vector: Column, by: str | None = None) -> dict[int | None, np.ndarray]:
     """Element-wise sums of an array column, one for each value of ``by``; Spark adds them up."""
     key = F.col(by) if by else F.lit(None).cast("int")
     cells = parts.select(key.alias("key"), F.posexplode(vector).alias("pos", "value"))
@@ -485,7 +485,7 @@ def fit_gee_exchangeable(df: DataFrame, y: str, cluster: str, terms: list[Term],
         lambda it: _cluster_sums(it, p),
         "m int, xtx array<double>, sst array<double>, xty array<double>, sty array<double>, tyy double, k double, yy double",
     )
-    sums = _sum_vectors(parts, F.concat("xtx", "sst", "xty", "sty", F.array("tyy", "k", "yy")), "m")
+    sums = sum_vectors(parts, F.concat("xtx", "sst", "xty", "sty", F.array("tyy", "k", "yy")), "m")
     cuts = np.cumsum([p * p, p * p, p, p])
     by_m: dict[int, dict] = {}
     for m, vector in sums.items():
@@ -522,7 +522,7 @@ def fit_gee_exchangeable(df: DataFrame, y: str, cluster: str, terms: list[Term],
     cs = c_of(alpha)
     bread = sum(a["xtx"] - cs[m] * a["sst"] for m, a in by_m.items())
     meat_parts = clusters.mapInPandas(lambda it: _cluster_meat(it, b, cs, p), "meat array<double>")
-    meat = _sum_vectors(meat_parts, F.col("meat"))[None].reshape(p, p)
+    meat = sum_vectors(meat_parts, F.col("meat"))[None].reshape(p, p)
     clusters.unpersist()
     bi = np.linalg.inv(bread)
     return GeeFit(names, b, bi @ meat @ bi, alpha)

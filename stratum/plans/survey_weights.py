@@ -1,11 +1,14 @@
-"""Population figures from the cross-section: raked interview weights and design-based prevalences."""
+"""Population figures from the cross-section: raked weights, and prevalences, odds and gaps whose errors respect its areas."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.harmonise import harmonise_sex, parse_age_band
+from ..functions.codes import PGSI_LEVELS
+from ..functions.harmonise import AGE_BAND_LEVELS, MISSING, QUINTILE_LEVELS, SEX_LEVELS, harmonise_sex, income_third_to_quintile, parse_age_band
+from ..operators.matching import matched_gaps
+from ..operators.odds import odds_ratios
 from ..operators.weighting import clustered_shares, rake
 from ..sources.io import shared_dir, write_parquet
 from .cross_section import CROSS_SECTION_SQL, decoded_cross_section
@@ -56,6 +59,40 @@ def design_based_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     return clustered_shares(rows, flags, ["survey_year", "sex"], "survey_year", "raw_psu", "weight")
 
 
+# Each factor of the odds of any gambling risk: its base level and all its levels.
+RISK_FACTORS = {
+    "sex": ("female", SEX_LEVELS),
+    "age": (AGE_BAND_LEVELS[0], AGE_BAND_LEVELS),
+    "income": ("1", [*QUINTILE_LEVELS, MISSING]),
+    "distress": ("no", ["no", "yes", MISSING]),
+}
+# What people have in common whose distress is compared.
+BACKGROUND = ["survey_year", "sex", "age_group", "ethnicity", "income_group"]
+
+
+def risk_odds_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weighted odds ratios of any gambling risk by sex, age band, income quintile and distress.
+
+    Respondents of unknown sex, age or severity, or without a positive weight, are left out.
+    """
+    score = F.col("ghq12_score")
+    rows = decoded_cross_section(spark, data_dir).where((F.col("weight") > 0) & ~F.isnan("weight") & F.col("pgsi_score").isNotNull()).select(
+        harmonise_sex("sex").alias("sex"),
+        parse_age_band("age_group").alias("age"),
+        income_third_to_quintile("income_group").alias("income"),
+        F.when(score >= 4, "yes").when(score < 4, "no").otherwise(MISSING).alias("distress"),
+        (F.col("pgsi_score") > 0).cast("int").alias("any_risk"), "raw_psu", "weight",
+    )
+    known = rows.where((F.col("sex") != MISSING) & (F.col("age") != MISSING))
+    return odds_ratios(known, "any_risk", RISK_FACTORS, "raw_psu", "weight")
+
+
+def matched_distress_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distress at each level of gambling risk above that of people without risk, overall and of the same background."""
+    rows = decoded_cross_section(spark, data_dir).where("ghq12_score IS NOT NULL AND pgsi_category IS NOT NULL")
+    return matched_gaps(rows, "pgsi_category", PGSI_LEVELS, "No risk", "ghq12_score", BACKGROUND, "raw_psu")
+
+
 DESIGN_BASED_ESTIMATES_SQL = (
     "WITH "
     + CROSS_SECTION_SQL
@@ -81,3 +118,25 @@ SELECT indicator, survey_year, sex, n, 100 * p AS pct, se, 100 * p - 1.96 * se A
 FROM e
 """
 )
+
+# Matching is repeated for every area that is left out; area NULL leaves out none.
+MATCHED_DISTRESS_GAP_SQL = (
+    "WITH "
+    + CROSS_SECTION_SQL
+    + """, areas AS (SELECT DISTINCT ON (Seriala) Seriala, psu FROM hse_respondents),
+r AS (SELECT pgsi_category AS g, ghq12_score AS x, psu, concat_ws('|', coalesce(survey_year::VARCHAR, '?'), coalesce(sex, '?'), coalesce(age_group, '?'),
+        coalesce(ethnicity, '?'), coalesce(income_group, '?')) AS b
+      FROM cs JOIN areas ON Seriala = participant_id WHERE ghq12_score IS NOT NULL AND pgsi_category IS NOT NULL),
+left_out AS (SELECT DISTINCT psu AS c FROM r UNION ALL SELECT NULL),
+cells AS (SELECT c, b, g, count(*) AS n, sum(x) AS s FROM r JOIN left_out ON psu IS DISTINCT FROM c GROUP BY 1, 2, 3),
+gaps AS (SELECT t.c, t.g, sum(t.n) AS n, sum(t.s - t.n * z.s / z.n) / sum(t.n) AS gap
+         FROM cells t JOIN cells z ON t.c IS NOT DISTINCT FROM z.c AND t.b = z.b AND z.g = 'No risk' WHERE t.g <> 'No risk' GROUP BY 1, 2),
+whole AS (SELECT g, count(*) AS n, avg(x) - (SELECT avg(x) FROM r WHERE g = 'No risk') AS gap_raw FROM r WHERE g <> 'No risk' GROUP BY 1),
+m AS (SELECT count(DISTINCT psu) AS m FROM r),
+e AS (SELECT w.g, w.n, gap_raw, coalesce(f.n, 0)::BIGINT AS n_matched, f.gap,
+        (SELECT CASE WHEN count(*) = any_value(m) THEN sqrt((any_value(m) - 1) / any_value(m) * sum((o.gap - f.gap) ** 2)) END
+         FROM gaps o, m WHERE o.g = w.g AND o.c IS NOT NULL) AS se
+      FROM whole w LEFT JOIN gaps f ON f.g = w.g AND f.c IS NULL)
+SELECT g AS pgsi_category, n, gap_raw, n_matched, gap, se, gap - 1.96 * se AS ci_lower, gap + 1.96 * se AS ci_upper FROM e
+"""
+)
