@@ -6,8 +6,9 @@ expired, keeps for each digest the largest id seen, where that row's content
 lies (file and row), and how often the digest came. More fingerprints can be
 appended to the log later; the state goes on from where it was.
 
-A digest alone does not make two texts equal: rows are also grouped by their
-full bytes, and digests that stand for several texts are settled by the texts.
+A digest alone does not make two texts equal: where one came more than once, the
+rows are also grouped by their full bytes, and digests that stand for several
+texts are settled by the texts. Texts whose digest came once are not moved.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 PLACE = ("file_path", "row_index")
+#: The map of repeated digests: bits in one chunk, and most chunks there can be.
+CHUNK_BITS, MAP_CHUNKS = 1 << 15, 1 << 14
 
 
 def normalised(text: str) -> Column:
@@ -80,14 +83,32 @@ def update_state(spark: SparkSession, log_dir: str, state_dir: str) -> DataFrame
     return stored.select("key.digest", F.col("value.max").alias("keeper"), F.col("value.count").alias("group_size"))
 
 
-def ambiguous_digests(docs: DataFrame, digest=text_digest) -> DataFrame:
-    """Digests that several different texts share, by comparing full bytes.
+def possible_copies(docs: DataFrame, repeated: DataFrame, digest=text_digest) -> DataFrame:
+    """``digest`` and normalised ``text`` of all rows whose digest is in ``repeated``, and of few others.
+
+    A bitmap of hashed digests goes to every task, so most texts that occur once
+    are left out where they are read. It has 16 bits a digest, 64 MB at most;
+    when it is full, more single texts pass, which costs work but no results.
+    """
+    chunks = min(MAP_CHUNKS, max(1, 16 * repeated.count() // CHUNK_BITS + 1))
+    at = F.pmod(F.xxhash64("digest"), F.lit(chunks * CHUNK_BITS))
+    chunk, bit = F.floor(at / CHUNK_BITS).alias("chunk"), F.pmod(at, F.lit(CHUNK_BITS))
+    bitmap = repeated.groupBy(chunk).agg(F.bitmap_construct_agg(bit).alias("bits"))
+    text = normalised("text")
+    rows = docs.select(digest(text).alias("digest"), text.alias("text")).select("*", chunk, bit.alias("bit"))
+    byte = F.conv(F.hex(F.expr("substring(bits, cast(bit div 8 as int) + 1, 1)")), 16, 10).cast("int")
+    is_set = F.expr("bit % 8").cast("int")
+    found = rows.join(F.broadcast(bitmap), "chunk").where(F.floor(byte / F.pow(F.lit(2), is_set)) % 2 == 1)
+    return found.select("digest", "text")
+
+
+def ambiguous_digests(docs: DataFrame, repeated: DataFrame, digest=text_digest) -> DataFrame:
+    """Which of the ``repeated`` digests several different texts share, by comparing full bytes.
 
     Copies collapse before the shuffle, so a text held by a third of all rows
     moves once for each task that read it.
     """
-    text = normalised("text")
-    different = docs.select(digest(text).alias("digest"), text.alias("text")).groupBy("digest", "text").agg(F.count("*"))
+    different = possible_copies(docs, repeated, digest).groupBy("digest", "text").agg(F.count("*"))
     return different.groupBy("digest").agg(F.count("*").alias("texts")).filter("texts > 1").select("digest")
 
 
@@ -105,7 +126,8 @@ def copy_groups(docs: DataFrame, digest=text_digest) -> DataFrame:
     fingerprints(docs, digest).write.parquet(f"{base}/log")
     log = spark.read.parquet(f"{base}/log")
     state = update_state(spark, f"{base}/log", f"{base}/state")
-    ambiguous = materialize(ambiguous_digests(docs, digest))
+    repeated = state.filter("group_size > 1").select("digest")
+    ambiguous = materialize(ambiguous_digests(docs, repeated, digest))
     groups = log.join(state, "digest")
     if not ambiguous.isEmpty():
         text = normalised("text")

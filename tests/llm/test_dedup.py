@@ -45,6 +45,15 @@ def test_equal_digests_are_settled_by_full_bytes(spark):
     assert groups == {(1, 3, 2), (3, 3, 2), (2, 2, 1), (4, 4, 1)}
 
 
+def test_only_repeated_texts_are_compared(spark):
+    """All copies are compared; of many single texts, hardly any."""
+    docs = stored(spark, [(i, f"text {i}") for i in range(3000)] + [(i, f"TEXT {i % 50}") for i in range(3000, 3200)])
+    repeated = spark.createDataFrame([(sha256(f"text {i}".encode()).hexdigest(),) for i in range(50)], "digest string")
+    found = [r.text for r in ex.possible_copies(docs, repeated).collect()]
+    assert all(found.count(f"text {i}") == 5 for i in range(50)) and len(found) < 250 + 30
+    assert ex.possible_copies(docs, repeated.limit(0)).count() == 0
+
+
 def test_state_goes_on_when_fingerprints_arrive_later(spark):
     base = tempfile.mkdtemp(prefix="stratum-state-")
     ex.fingerprints(stored(spark, [(1, "a"), (2, "b")])).write.parquet(f"{base}/log")
