@@ -14,7 +14,7 @@ from stratum.operators.matching import matched_gaps
 from stratum.operators.odds import has_finite_maximum, odds_ratios
 from stratum.plans import couples, imputation
 from stratum.plans import survey_weights as sw
-from stratum.plans.cross_section import build_cross_section
+from stratum.plans.cross_section import build_cross_section, decoded_cross_section
 
 
 @pytest.mark.parametrize("folder", ["data_dir", "odd_dir"])
@@ -87,10 +87,23 @@ def test_finite_maximum():
 @pytest.mark.parametrize("folder", ["data_dir", "odd_dir"])
 def test_risk_odds_solve_the_weighted_equations(spark, folder, request):
     """At the maximum, the fitted and the observed weighted number at risk agree for each level."""
-    found = {r.term: r for r in sw.risk_odds_ratios(spark, request.getfixturevalue(folder)).collect()}
+    directory = request.getfixturevalue(folder)
+    found = {r.term: r for r in sw.risk_odds_ratios(spark, directory).collect()}
     assert {"Intercept", "sex: male", "age: 75+", "distress: yes"} <= set(found)
-    if found["Intercept"].coef is not None:
-        assert all(r.se > 0 and r.ci_lower < r.odds_ratio < r.ci_upper and r.odds_ratio == pytest.approx(np.exp(r.coef)) for r in found.values())
+    assert all(r.se > 0 and r.ci_lower < r.odds_ratio < r.ci_upper and r.odds_ratio == pytest.approx(np.exp(r.coef)) for r in found.values())
+    gaps, total = Counter(), 0.0
+    for r in decoded_cross_section(spark, directory).collect():
+        if r.weight is None or r.weight <= 0 or None in (r.pgsi_score, r.sex, r.age_group):
+            continue
+        first = int(r.age_group[:2])
+        age = next(band for low, band in ((75, "75+"), (65, "65–74"), (55, "55–64"), (45, "45–54"), (35, "35–44"), (25, "25–34"), (0, "18–24")) if first >= low)
+        income = {"low": "1", "medium": "3", "high": "5"}.get(r.income_group, "missing")
+        distress = "missing" if r.ghq12_score is None else "yes" if r.ghq12_score >= 4 else "no"
+        terms = [t for t in ("Intercept", f"sex: {r.sex}", f"age: {age}", f"income: {income}", f"distress: {distress}") if t in found]
+        fitted = 1 / (1 + np.exp(-sum(found[t].coef for t in terms)))
+        gaps.update({t: r.weight * ((r.pgsi_score > 0) - fitted) for t in terms})
+        total += r.weight
+    assert set(gaps) == set(found) and all(abs(g) < 1e-8 * total for g in gaps.values())
 
 
 @pytest.mark.parametrize("folder", ["data_dir", "odd_dir"])
