@@ -9,9 +9,11 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from stratum.operators import models as md
 from stratum.plans import distress_models as dm
 from stratum.plans import risk_models as rm
 from stratum.plans.cross_section import decoded_cross_section
+from stratum.plans.harmonised import zscore_within
 
 
 def _design(pdf: pd.DataFrame, names: list[str]) -> np.ndarray:
@@ -190,3 +192,26 @@ def test_gee_matches_direct_iteration(spark, data_dir):
         b = nb
     np.testing.assert_allclose(out["coef"].to_numpy(), b, rtol=1e-6, atol=1e-8)
     assert out["exch_corr"].iloc[0] == pytest.approx(alpha, rel=1e-5)
+
+
+def test_tree_fits_work_on_blocks_of_equal_rows(spark):
+    rows = spark.range(3000).select((F.col("id") % 3 == 0).cast("double").alias("a"), (F.col("id") < 5).cast("int").alias("y"), F.lit(2.0).alias("weight"))
+    found = md.weighted_blocks(rows, ["a"], "y", 100).toPandas()
+    found["a"] = [v[0] for v in found.pop("features")]
+    sizes = found.groupby(["a", "y"])["weight"].agg(["size", "sum", "min", "max"])
+    # Few equal rows stay rows of their own; many become 100 even blocks that weigh as much as all rows together.
+    assert sizes.loc[(0.0, 1)].tolist() == [3, 6.0, 2.0, 2.0] and sizes.loc[(1.0, 1)].tolist() == [2, 4.0, 2.0, 2.0]
+    assert sizes.loc[(0.0, 0)].tolist() == [100, 2 * 1997.0, 38.0, 40.0] and sizes.loc[(1.0, 0)].tolist() == [100, 2 * 998.0, 18.0, 20.0]
+
+
+def test_small_tables_come_to_the_rows(spark):
+    """With a few classes or sources, rows dealt out by them would fill a few tasks."""
+    rows = spark.range(1000).select("id", (F.col("id") % 2).cast("int").alias("label"), F.rand(1).alias("x"))
+    size = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for joined in (md.stratified_split(rows, "label", "id", 0.3, 1), md.stratified_folds(rows, "label", "id", 5, 1), zscore_within(rows, "x", ["label"])):
+            plan = joined._jdf.queryExecution().executedPlan().toString()
+            assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", size)
