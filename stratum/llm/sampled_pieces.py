@@ -39,6 +39,48 @@ TOGETHER = 1024
 STEP_HASH = np.uint64(0x9E3779B97F4A7C15)
 
 
+class PieceTrie:
+    """Finds all pieces in a text, from every place at the same time."""
+
+    def __init__(self, pieces: dict[str, int]):
+        kinds = {char: k for k, char in enumerate(sorted(set().union(*pieces)), 1)}
+        self.size = len(kinds) + 1
+        self.kinds = np.zeros(0x110000, dtype=np.int64)  # 0: in no piece
+        self.kinds[[*map(ord, kinds)]] = [*kinds.values()]
+        steps: dict[int, int] = {}
+        ends = {}
+        for piece, number in pieces.items():
+            node = 0
+            for char in piece:
+                node = steps.setdefault(node * self.size + kinds[char], len(steps) + 1)
+            ends[node] = number
+        keys = sorted(steps)
+        self.keys, self.nodes = np.array([*keys, -1]), np.array([*map(steps.__getitem__, keys), 0])
+        self.piece = np.full(len(steps) + 1, -1)
+        self.piece[[*ends]] = [*ends.values()]
+
+    def find(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """The place where each piece ends, in order, and its number; the longest comes first."""
+        kinds = self.kinds[np.frombuffer(text.encode("utf-32-le", "surrogatepass") + bytes(4), dtype=np.uint32)]
+        last, node, found = np.arange(len(text)), np.zeros(len(text), dtype=np.int64), []
+        while len(last):
+            keys = node * self.size + kinds[last]
+            step = np.searchsorted(self.keys[:-1], keys)
+            going_on = self.keys[step] == keys
+            last, node = last[going_on], self.nodes[step[going_on]]
+            ends = np.flatnonzero(self.piece[node] >= 0)
+            found.append((last[ends], self.piece[node[ends]]))
+            last = last + 1
+        counts = np.zeros(len(text), dtype=np.int64)
+        for at, _ in found:
+            counts[at] += 1
+        free, numbers = np.cumsum(counts) - counts, np.zeros(counts.sum(), dtype=np.int64)
+        for at, piece in reversed(found):
+            numbers[free[at]] = piece
+            free[at] += 1
+        return np.repeat(np.arange(len(text)), counts), numbers
+
+
 def spread(x: np.ndarray) -> np.ndarray:
     """Well-mixed 64-bit hashes of 64-bit numbers."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -51,13 +93,13 @@ class PieceLattice(dict):
 
     Places are numbered through all words. A step ends at a place, and ``bounds``
     holds that place's number plus the share of its ways that end with this step
-    or an earlier one, so that a number drawn between a place and the next one
-    finds its step by binary search. ``back`` is where the step starts, or -1 at
-    the start of the word. The table is emptied when it has ``limit`` places.
+    or an earlier one, so a number drawn between a place and the next one belongs
+    to the first step with a larger bound. ``first`` is each place's first step.
+    ``back`` is where the step starts, or -1 at the start of the word. The table
+    is emptied when it has ``limit`` places.
     """
 
     def __init__(self, model: bytes, limit: int = 2_000_000):
-        from ahocorasick import Automaton
         from sentencepiece import SentencePieceProcessor
 
         super().__init__()
@@ -69,24 +111,24 @@ class PieceLattice(dict):
         self.ids: list[tuple[int, ...]] = [(i,) for i in range(self.vocabulary)]
         self.texts: dict[int, bytes] = {}
         self.lengths, self.weights = np.ones(self.vocabulary, dtype=np.int64), np.full(self.vocabulary, -PIECE_COST)
-        self.pieces = Automaton()
+        self.pieces: dict[str, int] = {}
         for i in range(self.vocabulary):
             piece = processor.id_to_piece(i)
             if processor.is_byte(i):
                 self.bytes[int(piece[3:5], 16)] = i
                 self.texts[i] = bytes([int(piece[3:5], 16)])
             elif not (processor.is_control(i) or processor.is_unknown(i)) and SPACE not in piece[1:]:
-                self.pieces.add_word(piece, i)
+                self.pieces[piece] = i
                 self.texts[i] = piece.replace(SPACE, " ").encode()
                 self.lengths[i] = len(piece)
                 self.weights[i] = max(SHARPNESS * processor.get_score(i), -20.0) - PIECE_COST
-        self.pieces.make_automaton()
+        self.trie = PieceTrie(self.pieces)
         self.clear()
 
     def clear(self) -> None:
         super().clear()
         self.places = self.steps = 0
-        self.bounds, self.back, self.piece = np.zeros(1024), np.zeros(1024, dtype=np.int64), np.zeros(1024, dtype=np.int64)
+        self.bounds, self.back, self.piece, self.first = np.zeros(1024), *(np.zeros(1024, dtype=np.int32) for _ in range(3))
 
     def learn(self, words: Sequence[str]) -> None:
         """The forward pass: the weight of all ways to each place of new words, and the share of each last step."""
@@ -96,21 +138,21 @@ class PieceLattice(dict):
         sizes = np.fromiter(map(len, words), dtype=np.int64, count=len(words))
         ends = np.cumsum(sizes + 1) - 1
         starts = np.repeat(ends - sizes, sizes + 1)  # of the word, for every place
-        at, piece = np.fromiter(chain.from_iterable(self.pieces.iter(text)), dtype=np.int64).reshape(-1, 2).T
+        at, piece = self.trie.find(text)
         reached = np.zeros(len(text), dtype=bool)
         reached[at] = reached[ends - sizes] = True
         if not reached.all():
             spelt = np.flatnonzero(~reached)
-            at, piece = np.concatenate([at, spelt]), np.concatenate([piece, [self._spelling(text[k]) for k in spelt]])
-            order = np.argsort(at, kind="stable")
-            at, piece = at[order], piece[order]
+            here = np.searchsorted(at, spelt)
+            at, piece = np.insert(at, here, spelt), np.insert(piece, here, [self._spelling(text[k]) for k in spelt])
         known = np.minimum(piece, self.vocabulary)
         back = at - np.append(self.lengths, 1)[known]
         ways = np.append(self.weights, -PIECE_COST)[known]  # logarithms, as long words have tiny weights
         total = np.zeros(len(text))
         depth = at - starts[at]
+        depth = depth.astype(np.min_scalar_type(depth.max()))  # small numbers are sorted faster
         order = np.argsort(depth, kind="stable")
-        for some in np.split(order, np.flatnonzero(np.diff(depth[order])) + 1):
+        for some in np.split(order, np.cumsum(np.bincount(depth))[:-1]):
             ways[some] += total[back[some]]
             first = np.flatnonzero(np.diff(at[some], prepend=-1))
             most = np.maximum.reduceat(ways[some], first)
@@ -121,20 +163,14 @@ class PieceLattice(dict):
         before = np.concatenate([[0.0], shares])[first]
         bounds = self.places + at + np.minimum(shares - np.repeat(before, np.diff(first, append=len(at))), 1.0)
         bounds[np.append(first[1:], len(at)) - 1] = self.places + at[first] + 1
-        self._append(bounds, np.where(back == starts[at], -1, self.places + back), piece)
+        firsts = self.steps + np.searchsorted(at, np.arange(len(text)))
+        self.first = _appended(self.first, self.places, firsts)
+        for name, new in (("bounds", bounds), ("back", np.where(back == starts[at], -1, self.places + back)), ("piece", piece)):
+            setattr(self, name, _appended(getattr(self, name), self.steps, new))
+        self.steps += len(at)
         self.update(zip(words, (self.places + ends).tolist()))
         self.places += len(text)
 
-    def _append(self, *columns: np.ndarray) -> None:
-        steps = self.steps + len(columns[0])
-        for name, new in zip(("bounds", "back", "piece"), columns):
-            table = getattr(self, name)
-            if steps > len(table):
-                table = np.concatenate([table[: self.steps], np.zeros(2 * steps - self.steps, dtype=table.dtype)])
-                setattr(self, name, table)
-            table[self.steps : steps] = new
-        self.steps = steps
-
     def _spelling(self, char: str) -> int:
         """Number of a character that no piece ends with, which is written as its bytes."""
         char = SPACE if char == WRITTEN_SPACE_MARK else char
@@ -148,21 +184,21 @@ class PieceLattice(dict):
         if self.places > self.limit:
             self.clear()
         words = [words_of(text.replace(SPACE, WRITTEN_SPACE_MARK)) for text in documents]
-        self.learn([*dict.fromkeys(w for some in words for w in some if w not in self)])
+        self.learn([w for w in dict.fromkeys(chain.from_iterable(words)) if w not in self])
         counts = np.array([len(some) for some in words])
         at = np.fromiter(map(self.__getitem__, chain.from_iterable(words)), dtype=np.int64, count=counts.sum())
         seeds = np.array([int.from_bytes(blake2b(key.encode(), digest_size=8).digest()) for key in keys], dtype=np.uint64)
         nth = np.arange(len(at)) - np.repeat(np.cumsum(counts) - counts, counts)
         state = spread(np.repeat(seeds, counts) + nth.astype(np.uint64) * STEP_HASH)
-        bounds, back, piece = (table[: self.steps] for table in (self.bounds, self.back, self.piece))
         active, rounds, taken = np.arange(len(at)), [], np.zeros(len(at), dtype=np.int64)
         while len(active):
             state = spread(state + STEP_HASH)
-            step = np.searchsorted(bounds, at + (state >> np.uint64(11)) * 2.0**-53, side="right")
-            rounds.append((active, piece[step]))
+            step = self._step(at, at + (state >> np.uint64(11)) * 2.0**-53)
+            rounds.append((active, self.piece[step]))
             taken[active] += 1
-            going_on = back[step] >= 0
-            active, at, state = active[going_on], back[step][going_on], state[going_on]
+            back = self.back[step]
+            going_on = np.flatnonzero(back >= 0)
+            active, at, state = active[going_on], back[going_on], state[going_on]
         # Steps were taken from each word's end, so the last one comes first.
         ends = np.cumsum(taken)
         found = np.zeros(int(ends[-1]) if len(ends) else 0, dtype=np.int64)
@@ -171,6 +207,15 @@ class PieceLattice(dict):
         cuts = np.concatenate([[0], ends])[np.cumsum(counts)]
         return [self._ids(part) for part in np.split(found, cuts[:-1])]
 
+    def _step(self, at: np.ndarray, drawn: np.ndarray) -> np.ndarray:
+        """The step that each drawn number belongs to."""
+        step = self.first[at]
+        beyond = np.flatnonzero(self.bounds[step] <= drawn)
+        while len(beyond):
+            step[beyond] += 1
+            beyond = beyond[self.bounds[step[beyond]] <= drawn[beyond]]
+        return step
+
     def _ids(self, pieces: np.ndarray) -> np.ndarray:
         if len(pieces) and pieces.max() >= self.vocabulary:  # a character is spelt as bytes
             return np.array([i for p in pieces.tolist() for i in self.ids[p]], dtype=np.int32)
@@ -180,6 +225,15 @@ class PieceLattice(dict):
         return b"".join(map(self.texts.__getitem__, ids.tolist())).decode()
 
 
+def _appended(table: np.ndarray, size: int, new: np.ndarray) -> np.ndarray:
+    """The table with new values after its first ``size`` ones, and room for more."""
+    end = size + len(new)
+    if end > len(table):
+        table = np.concatenate([table[:size], np.zeros(2 * end - size, dtype=table.dtype)])
+    table[size:end] = new
+    return table
+
+
 def words_of(text: str) -> list[str]:
     """The text cut before each space, a word's own space written as a piece's start mark."""
     first, *rest = text.split(" ")

@@ -314,3 +314,11 @@ def test_samples_do_not_depend_on_what_is_read_together():
     together = lattice.sample(documents, keys)
     for text, key, ids in zip(documents, keys, together):
         assert lattice.sample([text], [key])[0].tolist() == ids.tolist() and lattice.decode(ids) == text
+
+
+def test_pieces_are_found_at_every_place_longest_first():
+    pieces = {p: i for i, p in enumerate(["a", "b", "ab", "ba", "bab", "aba", "漢", "a漢"])}
+    text = "ababx\ud801bab漢a漢"
+    ends, numbers = sampled_pieces.PieceTrie(pieces).find(text)
+    expected = [(end, pieces[text[start : end + 1]]) for end in range(len(text)) for start in range(end + 1) if text[start : end + 1] in pieces]
+    assert [*zip(ends.tolist(), numbers.tolist())] == expected
