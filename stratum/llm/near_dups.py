@@ -38,6 +38,8 @@ from stratum.sources.io import materialize, read_table
 BAND_GROWTH = 1.2
 #: Sets of one group that a block holds: sketches are small, shingles are not.
 SKETCH_BLOCK, EXACT_BLOCK = 1024, 256
+#: Entries that a task hands over together; a text has hundreds of them, so those of a whole batch of texts fill its memory.
+ENTRIES_TOGETHER = 1 << 17
 #: Sketches have two to four bits a shingle, up to this many.
 MAX_SKETCH_BITS = 1 << 14
 #: How many times the allowed difference a set may lie from the first of its entry to be grouped with it.
@@ -231,29 +233,38 @@ def set_table(docs: DataFrame, size: int) -> DataFrame:
     return hashed.mapInArrow(describe, "doc_id long, text_hash long, n long, node long, sketch binary")
 
 
+def entries_of(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> Iterator[pa.RecordBatch]:
+    """``entry`` and ``node`` of the sets of some texts, a bounded number at a time; copies count once."""
+
+    def filed() -> pa.RecordBatch:
+        found = np.concatenate([np.zeros(0, np.uint64), *entries]).view(np.int64)
+        owners = np.repeat(np.array(nodes, dtype=np.int64), np.array([*map(len, entries)], dtype=np.int64))
+        return pa.RecordBatch.from_arrays([pa.array(found), pa.array(owners)], names=["entry", "node"])
+
+    seen, known = set(), {}
+    for batch in batches:
+        entries, nodes, waiting = [], [], 0
+        for text in utf8(batch):
+            shingles = shingle_set(text, size)
+            if not len(shingles) or (node := _set_id(shingles)) in seen:
+                continue
+            seen.add(node)
+            parts = mixed(shingles, 2)
+            if len(shingles) not in known:
+                known[len(shingles)] = schemes(len(shingles), percent)
+            for scheme in known[len(shingles)]:
+                entries.append(signatures(shingles, parts, scheme))
+                nodes.append(node)
+                waiting += len(entries[-1])
+            if waiting >= ENTRIES_TOGETHER:
+                yield filed()
+                entries, nodes, waiting = [], [], 0
+        yield filed()
+
+
 def entry_table(docs: DataFrame, size: int, percent: int) -> DataFrame:
     """``entry`` and ``node`` for every segment under which a set is filed; copies within a task count once."""
-
-    def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen, known = set(), {}
-        for batch in batches:
-            entries, nodes = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-            for text in utf8(batch):
-                shingles = shingle_set(text, size)
-                if not len(shingles) or (node := _set_id(shingles)) in seen:
-                    continue
-                seen.add(node)
-                parts = mixed(shingles, 2)
-                if len(shingles) not in known:
-                    known[len(shingles)] = schemes(len(shingles), percent)
-                for scheme in known[len(shingles)]:
-                    entries.append(signatures(shingles, parts, scheme))
-                    nodes.append(np.full(len(entries[-1]), node))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(entries).view(np.int64)), pa.array(np.concatenate(nodes))], names=["entry", "node"]
-            )
-
-    return keyed_texts(docs).mapInArrow(file, "entry long, node long")
+    return keyed_texts(docs).mapInArrow(lambda batches: entries_of(batches, size, percent), "entry long, node long")
 
 
 EDGES = pa.schema([("grp", pa.int64()), ("a", pa.int64()), ("b", pa.int64())])

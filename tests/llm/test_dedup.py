@@ -7,6 +7,7 @@ import tempfile
 from hashlib import sha256
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -136,3 +137,12 @@ def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 101)], "a long, b long")
     found = {r.node: r.component for r in connected_components(edges).collect()}
     assert found == {i: 0 for i in range(61)} | {100: 100, 101: 100}
+
+
+def test_entries_of_many_texts_are_handed_over_in_parts():
+    rng = random.Random(3)
+    texts = [" ".join(str(rng.randrange(10**6)) for _ in range(600)) for _ in range(1000)]
+    batch = pa.RecordBatch.from_pydict({"doc_id": range(1000), "text": texts})
+    sizes = [part.num_rows for part in nd.entries_of(iter([batch]), 5, 80)]
+    one = sum(part.num_rows for part in nd.entries_of(iter([batch.slice(0, 1)]), 5, 80))
+    assert sum(sizes) > 2 * nd.ENTRIES_TOGETHER and max(sizes) < nd.ENTRIES_TOGETHER + 2 * one
