@@ -32,7 +32,9 @@ class WordTokens(dict):
         self.tokenizer = Tokenizer.from_str(vocabulary)
         spelling = ByteLevel(add_prefix_space=False, use_regex=False)
         self.spelt = {c: spelling.pre_tokenize_str(chr(c))[0][0] for c in range(0x80, ord(LATIN_END)) if chr(c).isalpha()}
-        self.limit = limit
+        self.limit, self.merge = limit, self.tokenizer.model.tokenize
+        #: The bytes of each id, shared by all words that are a single token.
+        self.packed = [_packed([i]) for i in range(max(self.tokenizer.get_vocab().values()) + 1)]
         apart, whole = self._full("ab") + self._full("cd,"), self._full(" ab \n\t cd, ")
         if apart != whole:
             raise ValueError("this vocabulary has tokens that depend on white space")
@@ -44,10 +46,11 @@ class WordTokens(dict):
         if len(self) >= self.limit:
             self.clear()
         word = piece.lower()
-        if _latin(word):
+        if word.isalpha() and (word.isascii() or max(word) < LATIN_END):
             word = word if word.isascii() else word.translate(self.spelt)
-            ids = _packed([t.id for t in self.tokenizer.model.tokenize(word)])
-        elif word[-1:] in (".", ",") and _latin(word[:-1]):
+            packed = self.packed
+            ids = b"".join([packed[t.id] for t in self.merge(word)])
+        elif word.endswith((".", ",")) and _latin(word[:-1]):
             ids = self[piece[:-1]] + self[piece[-1]]
         else:
             ids = self._full(piece)

@@ -33,21 +33,22 @@ class WaveletMatrix:
     def build(cls, values: np.ndarray, bits: int) -> WaveletMatrix:
         planes = []
         for bit in reversed(range(bits)):
-            ones = (values >> bit & 1).astype(bool)
+            ones = (values & values.dtype.type(1 << bit)).astype(bool)
             planes.append(np.packbits(ones))
-            values = np.concatenate([values[~ones], values[ones]])
+            if bit:
+                values = values[np.concatenate([np.flatnonzero(~ones), np.flatnonzero(ones)])]
         return cls(len(values), planes)
 
     def values(self) -> np.ndarray:
         """The whole sequence, by undoing the partitions from the last plane up."""
-        found = np.zeros(self.length, dtype=np.uint32)
+        found = np.zeros(self.length, dtype=np.uint16 if len(self.planes) <= 16 else np.uint32)
         for bit, (plane, zeros) in enumerate(zip(reversed(self.planes), reversed(self.zeros))):
             ones = np.unpackbits(plane, count=self.length).astype(bool)
             above = np.empty_like(found)
-            above[~ones] = found[:zeros]
-            above[ones] = found[zeros:] | np.uint32(1 << bit)
+            above[np.flatnonzero(~ones)] = found[:zeros]
+            above[np.flatnonzero(ones)] = found[zeros:] | found.dtype.type(1 << bit)
             found = above
-        return found
+        return found.astype(np.uint32)
 
     def _ones(self, level: int, end: int) -> int:
         """Ones among the first ``end`` bits of a plane."""
