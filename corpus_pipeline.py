@@ -8,6 +8,8 @@ in the training sequences.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,7 +21,26 @@ from stratum.llm.secrets import mask_secrets
 from stratum.llm.tokens import read_vocabulary, vocabulary_path
 from stratum.sources.io import read_table, shared_dir
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+#: Bytes of rows that a task hands to Python at once. Executors and their Python workers keep memory of that size from stage to stage.
+BATCH_BYTES = "2m"
 
+
+def in_small_batches(stage: Stage) -> Stage:
+    """The stage, after setting the session to hand rows to Python in batches of ``BATCH_BYTES``.
+
+    The setting stays, because a stage's result is computed when it is written.
+    """
+
+    @wraps(stage)
+    def bounded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+        return stage(spark, docs, sf_dir)
+
+    return bounded
+
+
+@in_small_batches
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules, with ``labels`` naming good ones to compare with."""
     return keep_good_documents(docs, read_table(spark, sf_dir, "labels", ["doc_id", "quality", "toxic"]))
@@ -30,16 +51,19 @@ def exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     return drop_copies(docs)
 
 
+@in_small_batches
 def near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group that shares 80 percent or more of its 5-word shingles."""
     return keep_one_of_each(docs, size=5, percent=80)
 
 
+@in_small_batches
 def secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with their secrets masked."""
     return mask_secrets(docs)
 
 
+@in_small_batches
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The place of each document's tokens in training sequences."""
     return pack_documents(docs, read_vocabulary(vocabulary_path()))

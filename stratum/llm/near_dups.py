@@ -428,6 +428,32 @@ def _distances(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame
     return joined.mapInArrow(measure, "first long, scheme int, node long, near boolean, far boolean")
 
 
+def shared_entries(entries: DataFrame) -> DataFrame:
+    """``entry``, ``scheme``, ``first`` and ``node`` for each set that is not the first one of its entry.
+
+    Entries pass in order, so they are dealt out and sorted once, and a common one takes no more memory than a rare one.
+    """
+
+    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, first = None, None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            entry, node = (c.to_numpy() for c in batch.columns)
+            starts = np.flatnonzero(np.r_[True, entry[1:] != entry[:-1]])
+            firsts = node[starts]
+            if entry[0] == last:
+                firsts[0] = first
+            last, first = entry[-1], firsts[-1]
+            of_entry = np.repeat(firsts, np.diff(np.r_[starts, len(entry)]))
+            more = node != of_entry
+            found = [entry[more], (entry[more] & SCHEME_BITS).astype(np.int32), of_entry[more], node[more]]
+            yield pa.RecordBatch.from_arrays([*map(pa.array, found)], names=["entry", "scheme", "first", "node"])
+
+    dealt = entries.select("entry", "node").repartition("entry").sortWithinPartitions("entry", "node")
+    return dealt.mapInArrow(follow, "entry long, scheme int, first long, node long")
+
+
 def comparison_groups(entries: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     """``grp`` and ``node``: groups in which every two sets that may be linked meet at least once.
 
@@ -435,12 +461,7 @@ def comparison_groups(entries: DataFrame, sketches: DataFrame, percent: int) ->
     share many entries are compared a few times, not once for each. The others
     stay grouped by entry.
     """
-    entries = entries.repartition("entry")  # dealt out once for both uses; a common entry's rows pass one by one
-    firsts = entries.groupBy("entry").agg(F.min("node").alias("first"), F.max("node").alias("last")).filter("first < last")
-    shared = entries.join(firsts.drop("last"), "entry").filter("node > first").select(
-        "entry", F.col("entry").bitwiseAND(SCHEME_BITS).cast("int").alias("scheme"), "first", "node"
-    )
-    shared = materialize(shared)
+    shared = materialize(shared_entries(entries))
     measured = materialize(_distances(shared.select("first", "scheme", "node").distinct(), sketches, percent))
     near = measured.filter("near").select(F.col("first").alias("grp"), "node").distinct()
     around = near.unionByName(near.select("grp", F.col("grp").alias("node")).distinct())

@@ -146,3 +146,20 @@ def test_entries_of_many_texts_are_handed_over_in_parts():
     sizes = [part.num_rows for part in nd.entries_of(iter([batch]), 5, 80)]
     one = sum(part.num_rows for part in nd.entries_of(iter([batch.slice(0, 1)]), 5, 80))
     assert sum(sizes) > 2 * nd.ENTRIES_TOGETHER and max(sizes) < nd.ENTRIES_TOGETHER + 2 * one
+
+
+def test_entries_shared_by_sets_of_several_batches(spark):
+    rng = random.Random(5)
+    rows = [(rng.choice([-7, 300, 5 << 20]), rng.randrange(-40, 40)) for _ in range(200)] + [(99, 1), (98, 2), (98, 2)]
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, 7)
+    try:
+        shared = nd.shared_entries(spark.createDataFrame(rows, "entry long, node long"))
+        found = sorted(map(tuple, shared.collect()))
+        dealt = shared._jdf.queryExecution().optimizedPlan().toString().count("RepartitionByExpression")
+    finally:
+        spark.conf.set(setting, before)
+    firsts = {entry: min(n for e, n in rows if e == entry) for entry, _ in rows}
+    assert found == sorted((e, e & nd.SCHEME_BITS, firsts[e], n) for e, n in rows if n > firsts[e])
+    assert dealt == 1

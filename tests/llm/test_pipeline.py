@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
+import pytest
+
 import corpus_pipeline
 
 
@@ -24,3 +27,22 @@ def test_pipeline_keeps_one_of_each_text(spark, tmp_path):
     places = sorted((r.sequence_id, r.offset, r.length) for r in packed)
     for (a, start, length), (b, following, _) in zip(places, places[1:]):
         assert following == (start + length if a == b else 0)
+
+
+@pytest.mark.parametrize("name", ["quality", "near_copies", "secrets", "packing"])
+def test_long_texts_reach_python_a_few_at_a_time(spark, tmp_path, name):
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(setting)
+    spark.createDataFrame([(0, 1, 0)], "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    docs = spark.createDataFrame([(0, "one short text", "en", "s", 14)], "doc_id long, text string, lang string, source string, n_chars long")
+    try:
+        dict(corpus_pipeline.STAGES)[name](spark, docs, str(tmp_path))
+        long_texts = spark.range(0, 80, 1, 1).selectExpr("repeat('word ', 20000) AS text")  # 8 MB in one partition
+        sizes = long_texts.mapInArrow(
+            lambda batches: (pa.RecordBatch.from_pydict({"n": pa.array([b.num_rows], pa.int64())}) for b in batches), "n long"
+        )
+        found = [r.n for r in sizes.collect()]
+    finally:
+        spark.conf.set(setting, before)
+    assert sum(found) == 80
+    assert max(found) <= 25
